@@ -32,7 +32,7 @@ def _with_ids(columns: Sequence[str]) -> list[str]:
     for c in columns:
         if c not in cols:
             cols.append(c)
-    for c in ("observer_id", SEI, "group_identifier"):
+    for c in ("observer_id", SEI, "group_identifier", "observation_date"):
         if c not in cols:
             cols.append(c)
     return cols

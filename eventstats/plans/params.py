@@ -29,8 +29,9 @@ EVENT_UNIT = {
     "PBBC": "IN-WB",
 }
 
-# Species whose averaged frequency is tracked across editions.
+# Species whose averaged frequency is tracked across editions, from this edition on.
 TRACKED_SPECIES = ["Common Myna", "Rock Pigeon", "Red-vented Bulbul"]
+SERIES_FIRST_EDITION = 2016
 
 # National report regions. The tables carry invented state names, so each
 # region lists its states by ISO 3166-2 code and the names come from admin_units.
@@ -57,6 +58,8 @@ MOUNTAIN_REGION_COUNTRIES = {"Central Region": "Nepal", "Eastern Region": "Bhuta
 MOUNTAIN_STATES = ["IN-LA", "IN-JK", "IN-HP", "IN-UT", "IN-SK", "IN-AR"]
 # Countries whose every state is inside the mountain count.
 MOUNTAIN_COUNTRIES = ["Nepal", "Bhutan"]
+# Single districts inside the mountain count whose state is not (none by default).
+MOUNTAIN_DISTRICTS: tuple[str, ...] = ()
 
 
 def _code_table(spark: SparkSession, mapping: dict[str, list[str]], label: str) -> DataFrame:

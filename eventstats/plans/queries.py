@@ -1,7 +1,9 @@
 """Named queries: each takes a session and the folder of input tables.
 
 Every function reads the tables it needs from ``base`` and returns a lazy
-DataFrame; parameters default to the events of ``params`` and can be passed in.
+DataFrame; its event and other parameters default to those of ``params`` and
+can be passed in. Only query parameters (an event's dates, a handful of codes)
+are ever read to the driver.
 """
 
 from __future__ import annotations
@@ -12,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import GUID, SEI, migratory_month, migratory_year
-from ..operators import accounts, prepare, schedule, stats
+from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
+                         schedule, stats, trend)
 from ..operators.schedule import Event
+from ..sources import ingest
 from ..sources.tables import Tables
 from . import params
 
@@ -24,7 +28,24 @@ def _tables(spark: SparkSession, base: str) -> Tables:
     return Tables(spark, base)
 
 
-# ---------------------------------------------------------------- schedule, accounts
+def _rows(t: Tables, event: Event, extra: Sequence[str] = (), spare: bool = True) -> DataFrame:
+    cols = list(MC)
+    for c in extra:
+        if c not in cols:
+            cols.append(c)
+    return prepare.event_rows(t, event, cols, spare=spare)
+
+
+def _edition_rows(t: Tables, short_code: str, type_code: str | None, extra: Sequence[str] = (),
+                  min_edition: int | None = None) -> DataFrame:
+    cols = list(MC)
+    for c in extra:
+        if c not in cols:
+            cols.append(c)
+    return prepare.edition_rows(t, short_code, type_code, cols, min_edition=min_edition)
+
+
+# ---------------------------------------------------------------- schedule, accounts, admin units
 
 def active_events(spark: SparkSession, base: str, release_year: int = params.CURRENT_EDITION,
                   release_months: Sequence[int] = (2,)) -> DataFrame:
@@ -44,6 +65,14 @@ def group_account_exclusions(spark: SparkSession, base: str) -> DataFrame:
     return accounts.group_account_exclusions(_tables(spark, base).group_accounts)
 
 
+def admin_children(spark: SparkSession, base: str, unit: str = params.COUNTRY_CODE) -> DataFrame:
+    return regions.admin_children(_tables(spark, base).admin_units, unit)
+
+
+def region_names(spark: SparkSession, base: str, unit: str = params.COUNTRY_CODE) -> DataFrame:
+    return regions.region_names(_tables(spark, base).admin_units, unit)
+
+
 # ---------------------------------------------------------------- row frames
 
 def event_prepare(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
@@ -59,7 +88,7 @@ def edition_history(spark: SparkSession, base: str, short_code: str = params.NAT
     rows = prepare.latest_versions_where(t.observations, schedule.date_in_windows(bounds),
                                          [GUID, "last_edited_date", "observation_date"])
     tagged = rows.join(F.broadcast(days), rows["observation_date"] == days["day"])
-    return tagged.select(GUID, F.col("edition").cast("int"), "observation_date").distinct()
+    return tagged.select(GUID, F.col("edition").cast("int"), "observation_date")
 
 
 def migratory_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -73,44 +102,64 @@ def migratory_calendar(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def checklist_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per checklist of the whole snapshot with its effort and species count.
+
+    A checklist's rows share its attributes; the smallest value is taken so the
+    result is deterministic even where an export disagrees with itself.
+    """
+    cols = ["observation_date", "locality_id", "protocol_type", "duration_minutes", "number_observers",
+            "all_species_reported", "category", "common_name"]
+    rows = prepare.clean_rows(_tables(spark, base), cols).withColumn(
+        "group_id", F.coalesce("group_identifier", SEI))
+    return rows.groupBy(SEI).agg(
+        F.min("observer_id").alias("observer_id"),
+        F.min("observation_date").alias("observation_date"),
+        F.min("locality_id").alias("locality_id"),
+        F.min("protocol_type").alias("protocol_type"),
+        F.min("duration_minutes").alias("duration_minutes"),
+        F.min("number_observers").alias("number_observers"),
+        F.min("all_species_reported").alias("all_species_reported"),
+        F.min("group_id").alias("group_id"),
+        F.count_distinct(F.when(F.col("category").isin("species", "issf"), F.col("common_name")))
+        .cast("bigint").alias("species"),
+    )
+
+
 # ---------------------------------------------------------------- headline measures
 
 def overall_stats(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
-    rows = prepare.event_rows(_tables(spark, base), event, MC)
-    return stats.headline_measures(rows)
+    return stats.headline_measures(_rows(_tables(spark, base), event))
 
 
 def stats_by_state(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
-    rows = prepare.event_rows(_tables(spark, base), event, [*MC, "state_code"])
-    return stats.headline_measures(rows, ["state_code"])
+    return stats.headline_measures(_rows(_tables(spark, base), event, ["state_code"]), ["state_code"])
 
 
 def stats_by_district(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
-    rows = prepare.event_rows(_tables(spark, base), event, [*MC, "county_code"])
-    return stats.headline_measures(rows, ["county_code"])
+    return stats.headline_measures(_rows(_tables(spark, base), event, ["county_code"]), ["county_code"])
 
 
 def stats_by_country(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
-    rows = prepare.event_rows(_tables(spark, base), event, [*MC, "country"])
-    return stats.headline_measures(rows, ["country"])
+    return stats.headline_measures(_rows(_tables(spark, base), event, ["country"]), ["country"])
 
 
 def stats_by_year(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code,
                   type_code: str | None = None) -> DataFrame:
-    rows = prepare.edition_rows(_tables(spark, base), short_code, type_code, MC)
+    rows = _edition_rows(_tables(spark, base), short_code, type_code)
     return stats.headline_measures(rows, ["edition"])
 
 
 def stats_by_country_year(spark: SparkSession, base: str,
                           short_code: str = params.MULTIREGIONAL_EVENT.short_code,
                           type_code: str | None = None) -> DataFrame:
-    rows = prepare.edition_rows(_tables(spark, base), short_code, type_code, [*MC, "country"])
+    rows = _edition_rows(_tables(spark, base), short_code, type_code, ["country"])
     return stats.headline_measures(rows, ["country", "edition"])
 
 
 def stats_by_state_year(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code,
                         type_code: str | None = None) -> DataFrame:
-    rows = prepare.edition_rows(_tables(spark, base), short_code, type_code, [*MC, "state_code"])
+    rows = _edition_rows(_tables(spark, base), short_code, type_code, ["state_code"])
     return stats.headline_measures(rows, ["state_code", "edition"])
 
 
@@ -120,27 +169,343 @@ def all_events_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return stats.headline_measures(rows, schedule.SCHEDULE_KEY)
 
 
-# ---------------------------------------------------------------- checklists
+# ---------------------------------------------------------------- lists and birders
 
-def checklist_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One row per checklist of the whole snapshot with its effort and species count.
+def lists_birders_by_state(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                           country: str = params.COUNTRY_CODE) -> DataFrame:
+    t = _tables(spark, base)
+    keys = regions.child_codes(t.admin_units, country, 1)
+    return regions.lists_birders_by(_rows(t, event, ["state_code"]), "state_code", keys)
 
-    A checklist's rows share its attributes; the smallest value is taken so the
-    result is deterministic even where an export disagrees with itself.
+
+def lists_birders_by_district(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                              country: str = params.COUNTRY_CODE) -> DataFrame:
+    t = _tables(spark, base)
+    keys = regions.child_codes(t.admin_units, country, 2)
+    return regions.lists_birders_by(_rows(t, event, ["county_code"]), "county_code", keys)
+
+
+def _event_days(t: Tables, event: Event):
+    return schedule.window_days(schedule.event_windows(t.event_schedule, event))
+
+
+def lists_birders_by_day(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    days = spark.createDataFrame([(d,) for d in _event_days(t, event)], "day date")
+    return regions.lists_birders_by_day(_rows(t, event), days)
+
+
+def lists_by_state_day(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                       country: str = params.COUNTRY_CODE) -> DataFrame:
+    t = _tables(spark, base)
+    states = regions.child_codes(t.admin_units, country, 1)
+    return regions.lists_by_state_day(_rows(t, event, ["state_code"]), states, _event_days(t, event))
+
+
+def districts_per_year(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code,
+                       type_code: str | None = None) -> DataFrame:
+    rows = _edition_rows(_tables(spark, base), short_code, type_code, ["county_code"])
+    return trend.districts_per_year(rows)
+
+
+def active_subregions(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,
+                      unit: str | None = None, level: int | None = None) -> DataFrame:
+    t = _tables(spark, base)
+    unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
+    level = level if level is not None else unit.count("-") + 1
+    return regions.active_subregions(_rows(t, event, ["state_code", "county_code"]), t.admin_units, unit, level)
+
+
+# ---------------------------------------------------------------- frequency
+
+def reporting_frequency(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                        unit: str = "state_code") -> DataFrame:
+    return frequency.reporting_frequency(_rows(_tables(spark, base), event, [unit]), unit)
+
+
+def avg_frequency_overall(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    rows = _rows(_tables(spark, base), event, ["state_code"])
+    return frequency.averaged_frequency(rows, "state_code")
+
+
+def _region_rows(spark: SparkSession, t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFrame:
+    rows = _rows(t, event, ["locality_id", "latitude", "longitude", *extra])
+    located = geo.with_district(rows, t.district_shapes)
+    return regions.attach_region(located, params.national_region_table(spark, t.admin_units))
+
+
+def top_species_by_region(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                          n: int = 5) -> DataFrame:
+    t = _tables(spark, base)
+    rows = _region_rows(spark, t, event, ["county_code"])
+    avg = frequency.averaged_frequency(rows, "county_code", ["region"])
+    top = frequency.top_n(avg, ["region"], [F.col("avg_freq").desc(), F.col("common_name").asc()], n)
+    return top.select("region", "rank", "common_name", "avg_freq")
+
+
+def top_species_by_country(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT,
+                           n: int = 5) -> DataFrame:
+    rows = _rows(_tables(spark, base), event, ["county_code", "country"])
+    avg = frequency.averaged_frequency(rows, "county_code", ["country"])
+    top = frequency.top_n(avg, ["country"], [F.col("avg_freq").desc(), F.col("common_name").asc()], n)
+    return top.select("country", "rank", "common_name", "avg_freq")
+
+
+def species_frequency_series(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code,
+                             names: Sequence[str] = tuple(params.TRACKED_SPECIES),
+                             first_edition: int = params.SERIES_FIRST_EDITION) -> DataFrame:
+    rows = _edition_rows(_tables(spark, base), short_code, None, ["county_code"], min_edition=first_edition)
+    return frequency.frequency_series(rows, "county_code", names)
+
+
+# ---------------------------------------------------------------- rankings and names
+
+def top30_uploaders(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return ranking.top_uploaders(_rows(t, event, spare=False), t.observers)
+
+
+def top_birder_per_state(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                         country: str = params.COUNTRY_CODE) -> DataFrame:
+    t = _tables(spark, base)
+    states = regions.child_codes(t.admin_units, country, 1).select(F.col("code").alias("state_code"))
+    return ranking.top_birder_per(_rows(t, event, ["state_code"], spare=False), t.observers, ["state_code"],
+                                  states)
+
+
+def top_birder_per_country_state(spark: SparkSession, base: str,
+                                 event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    rows = _rows(t, event, ["country", "state_code"], spare=False)
+    return ranking.top_birder_per(rows, t.observers, ["country", "state_code"])
+
+
+def birder_names_by_state(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return ranking.birder_names_by(_rows(t, event, ["state_code"]), t.observers, "state_code")
+
+
+# ---------------------------------------------------------------- campus
+
+def campus_expand(spark: SparkSession, base: str) -> DataFrame:
+    return campus.campus_sites(_tables(spark, base).campus_registrations)
+
+
+def _campus_rows(t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFrame:
+    return campus.campus_rows(_rows(t, event, extra), t.campus_registrations, event.edition)
+
+
+def stats_by_campus(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    return stats.headline_measures(_campus_rows(_tables(spark, base), event), ["campus"])
+
+
+def stats_by_campus_year(spark: SparkSession, base: str,
+                         short_code: str = params.NATIONAL_EVENT.short_code) -> DataFrame:
+    t = _tables(spark, base)
+    rows = campus.campus_rows(_edition_rows(t, short_code, None), t.campus_registrations)
+    return stats.headline_measures(rows, ["campus", "edition"])
+
+
+def campus_participants(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return campus.campus_participants(_campus_rows(t, event), t.observers)
+
+
+def campus_most_common(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    return campus.campus_most_common(_campus_rows(_tables(spark, base), event))
+
+
+def campus_map_classes(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """Checklists per campus with the campus map class (no class below 200 checklists at the top)."""
+    tagged = _campus_rows(_tables(spark, base), event)
+    totals = tagged.select("campus", SEI).distinct().groupBy("campus").agg(
+        F.count("*").cast("bigint").alias("lists"))
+    return geo.map_classes(totals, geo.CAMPUS_BREAKS)
+
+
+# ---------------------------------------------------------------- trends
+
+def yearly_metrics_long(spark: SparkSession, base: str,
+                        short_code: str = params.NATIONAL_EVENT.short_code) -> DataFrame:
+    return trend.yearly_metrics_long(stats_by_year(spark, base, short_code))
+
+
+def year_on_year_overall(spark: SparkSession, base: str, short_code: str = params.MULTIREGIONAL_EVENT.short_code,
+                         current: int = params.CURRENT_EDITION) -> DataFrame:
+    t = _tables(spark, base)
+    rows = _edition_rows(t, short_code, None, min_edition=current - 1)
+    return trend.year_on_year(stats.headline_measures(rows, ["edition"]), current)
+
+
+def year_on_year_by_country(spark: SparkSession, base: str,
+                            short_code: str = params.MULTIREGIONAL_EVENT.short_code,
+                            current: int = params.CURRENT_EDITION) -> DataFrame:
+    t = _tables(spark, base)
+    rows = _edition_rows(t, short_code, None, ["country"], min_edition=current - 1)
+    return trend.year_on_year(stats.headline_measures(rows, ["country", "edition"]), current, ["country"])
+
+
+def axis_breaks(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code) -> DataFrame:
+    """Chart ticks for each yearly metric of the event."""
+    return trend.axis_breaks(yearly_metrics_long(spark, base, short_code))
+
+
+# ---------------------------------------------------------------- day tables and species lists
+
+def _unit_rows(t: Tables, event: Event, unit: str, child_level: int) -> DataFrame:
+    rows = _rows(t, event, ["country_code", "state_code", "county_code", "exotic_code"])
+    return presence.with_regions(rows, unit, child_level)
+
+
+def species_presence_by_day(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,
+                            unit: str | None = None, child_level: int | None = None) -> DataFrame:
+    t = _tables(spark, base)
+    unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
+    level = child_level if child_level is not None else unit.count("-") + 1
+    return presence.species_presence_by_day(_unit_rows(t, event, unit, level), t.taxonomy)
+
+
+def participation_by_day(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,
+                         unit: str | None = None, child_level: int | None = None) -> DataFrame:
+    t = _tables(spark, base)
+    unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
+    level = child_level if child_level is not None else unit.count("-") + 1
+    return presence.participation_by_day(_unit_rows(t, event, unit, level))
+
+
+def best_worst_day(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT) -> DataFrame:
+    return presence.best_worst_day(_rows(_tables(spark, base), event))
+
+
+def species_list(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return priority.species_list(_rows(t, event, ["exotic_code"]), t.taxonomy)
+
+
+def priority_species_list(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return priority.priority_species_list(_rows(t, event, ["exotic_code"]), t.priority_species, t.name_changes)
+
+
+def notable_top10(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT) -> DataFrame:
+    return priority.notable_species(priority_species_list(spark, base, event))
+
+
+def event_statements(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,
+                     unit: str | None = None) -> DataFrame:
+    """Summary sentences of a simple report for the event's admin unit."""
+    t = _tables(spark, base)
+    unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
+    level = unit.count("-")
+    rows = _rows(t, event, ["country_code", "state_code", "county_code", "exotic_code"])
+    mine = rows.where(F.col(regions.LEVEL_COLUMN[level]) == unit)
+    windows = schedule.event_windows(t.event_schedule, event)
+    multi = len(schedule.window_days(windows)) > 1
+    names = t.admin_units.where(F.col("code") == unit).select("name").collect()
+    unit_name = names[0]["name"] if names else unit
+    listed = priority.priority_species_list(mine, t.priority_species, t.name_changes)
+    return priority.event_statements(
+        stats.headline_measures(mine), presence.best_worst_day(mine),
+        regions.active_subregions(mine, t.admin_units, unit, level + 1),
+        priority.notable_species(listed), unit_name, multi)
+
+
+# ---------------------------------------------------------------- places and maps
+
+def point_in_district(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    rows = prepare.clean_rows(t, ["locality_id", "latitude", "longitude"])
+    return geo.point_in_district(rows, t.district_shapes)
+
+
+def unique_localities(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    return geo.unique_localities(_rows(_tables(spark, base), event, ["latitude", "longitude"]))
+
+
+def region_attach(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return _region_rows(spark, t, event).select(GUID, "state_name", "district_name", "region")
+
+
+def stats_by_region(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return stats.headline_measures(_region_rows(spark, t, event), ["region"])
+
+
+def region_geometry(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return geo.region_geometry(t.district_shapes, params.national_region_table(spark, t.admin_units))
+
+
+def district_map_classes(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    rows = _rows(t, event, ["locality_id", "latitude", "longitude"])
+    totals = geo.district_lists(rows, t.district_shapes)
+    return geo.map_classes(totals, geo.DISTRICT_BREAKS)
+
+
+def state_map_classes(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
+    """Checklists per (country, state) of the polygons with the multi-country state map class."""
+    t = _tables(spark, base)
+    rows = _rows(t, event, ["locality_id", "latitude", "longitude"])
+    totals = geo.district_lists(rows, t.district_shapes, ["country", "state_name"])
+    return geo.map_classes(totals, geo.STATE_BREAKS)
+
+
+def state_coverage(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
+    t = _tables(spark, base)
+    return geo.state_coverage(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes)
+
+
+def multiregional_scope(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT,
+                        states: Sequence[str] | None = None,
+                        districts: Sequence[str] = params.MOUNTAIN_DISTRICTS) -> DataFrame:
+    t = _tables(spark, base)
+    if states is None:
+        states = params.mountain_state_list(t.admin_units, t.district_shapes)
+    rows = geo.with_district(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes)
+    keep = (F.coalesce(F.col("state_name").isin(list(states)), F.lit(False))
+            | F.coalesce(F.col("district_name").isin(list(districts)), F.lit(False)))
+    return rows.where(keep).select(GUID, F.col("map_country").alias("country"), "state_name", "district_name")
+
+
+# ---------------------------------------------------------------- snapshot handling
+
+def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The clean observation table an ingest run writes, as a lazy frame."""
+    return ingest.snapshot_ingest_frame(_tables(spark, base).observations)
+
+
+def snapshot_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    t = _tables(spark, base)
+    return ingest.quality_report(t.observations, t.observers)
+
+
+def approx_participants_by_state(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimates of birders and checklists per state over the whole snapshot.
+
+    Copies and revisions of a record keep its checklist and observer, so they
+    cannot change a distinct count; the estimate reads the export directly and
+    skips the whole-export shuffle that picking latest versions would cost.
     """
-    cols = ["observation_date", "locality_id", "protocol_type", "duration_minutes", "number_observers",
-            "all_species_reported", "category", "common_name"]
-    rows = prepare.clean_rows(_tables(spark, base), cols).withColumn(
-        "group_id", F.coalesce("group_identifier", SEI))
-    return rows.groupBy(SEI).agg(
-        F.min("observer_id").alias("observer_id"),
-        F.min("observation_date").alias("observation_date"),
-        F.min("locality_id").alias("locality_id"),
-        F.min("protocol_type").alias("protocol_type"),
-        F.min("duration_minutes").alias("duration_minutes"),
-        F.min("number_observers").alias("number_observers"),
-        F.min("all_species_reported").alias("all_species_reported"),
-        F.min("group_id").alias("group_id"),
-        F.count_distinct(F.when(F.col("category").isin("species", "issf"), F.col("common_name")))
-        .cast("bigint").alias("species"),
-    )
+    rows = _tables(spark, base).observations
+    return rows.groupBy("state_code").agg(
+        F.approx_count_distinct("observer_id", rsd).cast("bigint").alias("participants"),
+        F.approx_count_distinct(SEI, rsd).cast("bigint").alias("lists"))
+
+
+def approx_species_frequency(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated share of complete outings reporting each species per state, whole snapshot.
+
+    Both distinct counts are HyperLogLog++ sketches merged map-side, so no
+    (state, species, outing) triple is ever shuffled. As for the birder
+    estimate, copies and revisions cannot change which outings report a name,
+    so the export is read directly.
+    """
+    rows = _tables(spark, base).observations
+    done = rows.where(F.col("all_species_reported") == 1).withColumn("group_id", F.coalesce("group_identifier", SEI))
+    per_name = done.groupBy("state_code", "common_name").agg(F.approx_count_distinct("group_id", rsd).alias("_n"))
+    per_state = done.groupBy("state_code").agg(F.approx_count_distinct("group_id", rsd).alias("_d"))
+    out = per_name.join(per_state, per_name["state_code"].eqNullSafe(per_state["state_code"]))
+    return out.select(per_name["state_code"], "common_name",
+                      F.least(F.lit(100.0), F.lit(100.0) * F.col("_n") / F.col("_d")).alias("rep_freq"))
