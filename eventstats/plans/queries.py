@@ -17,7 +17,9 @@ from ..functions.columns import GUID, SEI, migratory_month, migratory_year
 from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
                          schedule, stats, trend)
 from ..operators.schedule import Event
+from ..session import work_path
 from ..sources import ingest
+from ..streaming import jobs
 from ..sources.tables import Tables
 from . import params
 
@@ -509,3 +511,52 @@ def approx_species_frequency(spark: SparkSession, base: str, rsd: float = 0.01)
     out = per_name.join(per_state, per_name["state_code"].eqNullSafe(per_state["state_code"]))
     return out.select(per_name["state_code"], "common_name",
                       F.least(F.lit(100.0), F.lit(100.0) * F.col("_n") / F.col("_d")).alias("rep_freq"))
+
+
+# ---------------------------------------------------------------- whole reports and streams
+
+def _report(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> DataFrame:
+    from .reports import write_tables
+    out = write_tables(spark, tables, work_path(spark, "reports", name))
+    spark.catalog.clearCache()
+    return out
+
+
+def national_report(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """Write every national report table under the work folder; returns (table, rows)."""
+    from .reports import national_tables
+    return _report(spark, national_tables(spark, _tables(spark, base), event), "national")
+
+
+def multiregional_report(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
+    from .reports import multiregional_tables
+    return _report(spark, multiregional_tables(spark, _tables(spark, base), event), "multiregional")
+
+
+def simple_report(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT) -> DataFrame:
+    from .reports import simple_tables
+    return _report(spark, simple_tables(spark, _tables(spark, base), event), "simple")
+
+
+def event_report_run(spark: SparkSession, base: str, out: str | None = None,
+                     release_year: int = params.CURRENT_EDITION, release_months: Sequence[int] = (2,)) -> DataFrame:
+    """Reports of every event due in the release months, resumable (see ``reports.run_due_reports``)."""
+    from .reports import run_due_reports
+    return run_due_reports(spark, base, out or work_path(spark, "runs"), release_year, release_months)
+
+
+def live_event_tally(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """Checklists and birders per state from the observation table read as a stream."""
+    windows = schedule.event_windows(_tables(spark, base).event_schedule, event)
+    work = work_path(spark, "tally")
+    stream = jobs.observation_stream(spark, base, "observations.parquet")
+    jobs.live_tally(stream, windows, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
+    return jobs.tally_from_sink(spark, f"{work}/sink")
+
+
+def snapshot_stream_merge(spark: SparkSession, base: str) -> DataFrame:
+    """The record table kept by streaming the observation table through the upsert job."""
+    work = work_path(spark, "stream-merge")
+    stream = jobs.observation_stream(spark, base, "observations.parquet")
+    jobs.stream_merge(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)

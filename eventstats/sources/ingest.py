@@ -63,7 +63,7 @@ def clean_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -80,7 +80,7 @@ def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, tgt = _fs(spark, target)
+    fs, tgt = filesystem(spark, target)
     jvm = spark.sparkContext._jvm
     old = None
     if fs.exists(tgt):
@@ -188,7 +188,7 @@ def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=N
     before the swap leaves the old table untouched, a rerun merges again to the
     same result.
     """
-    fs, tgt = _fs(spark, table_path)
+    fs, tgt = filesystem(spark, table_path)
     if fs.exists(tgt):
         current = spark.read.parquet(table_path)
         merged = merge_versions(current, newer, columns)

@@ -27,9 +27,12 @@ from ..sources.ingest import MERGE_COLUMNS, merge_into
 from ..sources.tables import OBSERVATIONS
 
 
-def observation_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Observation files of ``folder`` as a stream, with the export's schema."""
+def observation_stream(spark: SparkSession, folder: str, pattern: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
+    """Observation files of ``folder`` (those matching ``pattern``) as a stream, with the export's schema."""
     reader = spark.readStream.schema(OBSERVATIONS)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
