@@ -559,4 +559,4 @@ def snapshot_stream_merge(spark: SparkSession, base: str) -> DataFrame:
     work = work_path(spark, "stream-merge")
     stream = jobs.observation_stream(spark, base, "observations.parquet")
     jobs.stream_merge(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)
+    return ingest.read_published(spark, f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)

@@ -3,7 +3,8 @@
 A report builds the event's window rows once with every column its tables
 read, persists them, and derives all tables from that one frame; the rows of
 earlier editions (for trends) are a second frame. Each table is written to its
-own folder with an atomic swap, so a rerun replaces a table whole.
+own folder as a new version (see ``sources.ingest.publish``), so a rerun
+replaces a table whole and readers never see half of one.
 
 ``run_due_reports`` runs every event due in a release month in one job and
 records each finished event with a marker file, so a run stopped midway
@@ -23,7 +24,7 @@ from ..functions.columns import SEI
 from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
                          schedule, stats, trend)
 from ..operators.schedule import Event
-from ..sources.ingest import filesystem, publish
+from ..sources.ingest import filesystem, publish, read_published
 from ..sources.tables import Tables
 from . import params
 
@@ -177,7 +178,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
     for name, df in tables.items():
         path = os.path.join(folder, name)
         publish(spark, df, path)
-        written.append((name, spark.read.parquet(path).count()))
+        written.append((name, read_published(spark, path).count()))
     return spark.createDataFrame(written, "table string, rows bigint")
 
 
@@ -207,7 +208,7 @@ def run_due_reports(spark: SparkSession, base: str, out: str, release_year: int,
             written = write_tables(spark, report_tables(spark, t, event, ev.report_kind), folder).collect()
             fs.create(marker, True).close()
         else:
-            written = [(name, spark.read.parquet(os.path.join(folder, name)).count())
+            written = [(name, read_published(spark, os.path.join(folder, name)).count())
                        for name in sorted(_children(spark, folder))]
         manifest.extend((ev.full_code, ev.report_kind, r[0], r[1]) for r in written)
     spark.catalog.clearCache()

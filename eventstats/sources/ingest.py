@@ -4,14 +4,17 @@ The clean table holds one row per record (``global_unique_identifier``), its
 latest edit, partitioned by observation year and month, so event reports prune
 to the months of their windows.
 
-Writes are idempotent: a table is written to a new folder and then published
-by renaming the folder into place (an atomic directory rename on HDFS-like
-stores), so a stopped run leaves no partial table and a rerun gives the same
-result.
+Tables are versioned folders. A write goes to a staging folder inside the
+table and is renamed into place as a new version (an atomic directory rename
+on HDFS-like stores); readers take the newest complete version. A stopped run
+leaves no partial version, a rerun gives the same result, and no earlier
+version is ever removed here: pruning old versions is a retention decision
+for whoever owns the table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -69,26 +72,46 @@ def filesystem(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None) -> None:
-    """Write ``df`` to a fresh sibling folder, then swap it in for ``target``.
+VERSION_PREFIX = "v_"
 
-    The previous table (if any) is moved aside under a name made in this call
-    and removed only after the new one is in place.
+
+def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None) -> str:
+    """Write ``df`` as the newest version of the table at ``target``; returns the version path.
+
+    The version is written to a staging folder inside ``target`` and renamed to
+    ``v_<time>_<id>`` once complete, so readers never see a partial version.
     """
-    staging = f"{target.rstrip('/')}._staging_{uuid.uuid4().hex}"
+    stamp = f"{VERSION_PREFIX}{time.time_ns():020d}_{uuid.uuid4().hex}"
+    root = target.rstrip("/")
+    staging = f"{root}/_staging_{stamp}"
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
-    fs, tgt = filesystem(spark, target)
+    fs, _ = filesystem(spark, root)
     jvm = spark.sparkContext._jvm
-    old = None
-    if fs.exists(tgt):
-        old = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}._previous_{uuid.uuid4().hex}")
-        fs.rename(tgt, old)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), tgt)
-    if old is not None:
-        fs.delete(old, True)
+    final = f"{root}/{stamp}"
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(final)):
+        raise OSError(f"could not publish {final}")
+    return final
+
+
+def current_version(spark: SparkSession, target: str) -> str | None:
+    """Path of the newest complete version of the table at ``target`` (None when there is none)."""
+    fs, path = filesystem(spark, target)
+    if not fs.exists(path):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
+    versions = sorted(n for n in names if n.startswith(VERSION_PREFIX))
+    return f"{target.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The newest version of a table written by ``publish``."""
+    version = current_version(spark, target)
+    if version is None:
+        raise FileNotFoundError(f"no published version under {target}")
+    return spark.read.parquet(version)
 
 
 def ingest_snapshot(spark: SparkSession, export_dir: str, target: str,
@@ -97,16 +120,16 @@ def ingest_snapshot(spark: SparkSession, export_dir: str, target: str,
 
     The export is read with its declared schema; rows missing a required field
     go to ``quarantine`` (when given); the clean table is partitioned by year
-    and month and replaces any earlier one in a single swap.
+    and month and becomes the table's newest version in one rename.
     """
     export = read_table(spark, export_dir, "observations")
     clean, bad = clean_export(export)
     publish(spark, clean, target, PARTITIONS)
     if quarantine:
         publish(spark, bad, quarantine)
-    table = spark.read.parquet(target)
+    table = read_published(spark, target)
     read_n = export.count()
-    dropped = spark.read.parquet(quarantine).count() if quarantine else bad.count()
+    dropped = read_published(spark, quarantine).count() if quarantine else bad.count()
     return IngestCounts(read=read_n, dropped=dropped, kept=table.count())
 
 
@@ -182,15 +205,15 @@ def merge_counts(current: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=None) -> dict:
-    """Upsert ``newer`` into the Parquet table at ``table_path`` with one atomic swap.
+    """Upsert ``newer`` into the versioned table at ``table_path`` with one atomic rename.
 
-    The merged result is written next to the table and swapped in; a stop
-    before the swap leaves the old table untouched, a rerun merges again to the
+    The merged result becomes the table's newest version; a stop before the
+    rename leaves the current version in place, and a rerun merges again to the
     same result.
     """
-    fs, tgt = filesystem(spark, table_path)
-    if fs.exists(tgt):
-        current = spark.read.parquet(table_path)
+    version = current_version(spark, table_path)
+    if version is not None:
+        current = spark.read.parquet(version)
         merged = merge_versions(current, newer, columns)
         counts = merge_counts(current, merged).first()
         result = {"inserted": counts["inserted"], "updated": counts["updated"]}
@@ -199,9 +222,9 @@ def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=N
         result = {"inserted": None, "updated": 0}
     publish(spark, merged, table_path)
     if result["inserted"] is None:
-        result["inserted"] = spark.read.parquet(table_path).count()
+        result["inserted"] = read_published(spark, table_path).count()
     return result
 
 
 __all__ = ["ingest_snapshot", "snapshot_ingest_frame", "quality_report", "merge_versions", "merge_into",
-           "publish", "clean_export", "IngestCounts"]
+           "publish", "current_version", "read_published", "clean_export", "IngestCounts"]

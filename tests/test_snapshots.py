@@ -35,7 +35,7 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     ingest.merge_into(spark, two, b, COLS)
     ingest.merge_into(spark, two, a, COLS)
     batch = ingest.merge_versions(obs, obs.limit(0), COLS)
-    assert _rows(spark.read.parquet(one)) == _rows(spark.read.parquet(two)) == _rows(batch)
+    assert _rows(ingest.read_published(spark, one)) == _rows(ingest.read_published(spark, two)) == _rows(batch)
     assert counts["inserted"] > 0 and counts["updated"] >= 0
 
 
@@ -45,7 +45,7 @@ def test_ingest_is_repeatable(spark, scratch):
     again = ingest.ingest_snapshot(spark, data_dir("odd"), target, bad)
     assert first == again
     assert first.kept + first.dropped <= first.read
-    table = spark.read.parquet(target)
+    table = ingest.read_published(spark, target)
     assert table.select("global_unique_identifier").distinct().count() == table.count() == first.kept
     assert set(table.columns) >= {"year", "month", "group_id"}
 
@@ -74,7 +74,7 @@ def test_stream_merge_restarts_without_doubling(spark, scratch):
     obs.where(F.col("last_edited_date") < F.lit(dt.datetime(2022, 1, 1))).write.parquet(os.path.join(src, "b2"))
     jobs.stream_merge(jobs.observation_stream(spark, src + "/*"), table, ckpt).awaitTermination()
     batch = ingest.merge_versions(obs.select(*COLS), obs.select(*COLS).limit(0), COLS)
-    assert _rows(spark.read.parquet(table).select(*COLS)) == _rows(batch)
+    assert _rows(ingest.read_published(spark, table).select(*COLS)) == _rows(batch)
 
 
 def test_live_tally_equals_batch_counts(spark):
@@ -98,3 +98,13 @@ def test_report_run_resumes(spark, scratch):
     second = _rows(run_due_reports(spark, folder, out, 2025, [2]))
     assert first == second
     assert os.path.getmtime(os.path.join(out, "GBBC", "2025", "GBBC_2025", "overall_stats")) == stamp
+
+
+def test_publish_adds_a_version_and_keeps_the_earlier_one(spark, scratch):
+    target = os.path.join(scratch, "table")
+    first = ingest.publish(spark, spark.range(3), target)
+    second = ingest.publish(spark, spark.range(5), target)
+    assert ingest.current_version(spark, target) == second
+    assert ingest.read_published(spark, target).count() == 5
+    assert os.path.isdir(first) and spark.read.parquet(first).count() == 3
+    assert not [n for n in os.listdir(target) if n.startswith("_staging")]
