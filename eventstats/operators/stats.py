@@ -8,19 +8,20 @@ participants    distinct observers
 locations       distinct localities
 person_hours    sum over distinct checklists of duration * observers / 60
 
-Plan: rather than one aggregation with seven distinct counts over every row
-(which Catalyst expands into seven copies of each row), the rows are first
-reduced to three small grains - checklist attributes, checklist effort, and
-(key, species) - each a map-side-combined distinct. Their union then feeds one
-aggregation. The big input is shuffled only in reduced form, and a key holding a
-third of all rows is combined on the map side before any shuffle.
+Plan: one pass over the rows. Each row emits one small token per measure
+(measure id, value, and for effort the checklist's duration and observers);
+the tokens are made distinct - combined on the map side, so the many rows of
+one checklist collapse before the shuffle - and one grouped aggregation counts
+them. The input is read once, however costly its plan, and the shuffles are
+keyed by (key, measure, value), so a key holding a third of all rows is spread
+over many tasks until the last, already reduced, aggregation.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import SEI, is_species_category
@@ -30,6 +31,24 @@ MEASURES = ["species", "lists_all", "lists_unique", "lists_complete", "participa
 COUNT_MEASURES = MEASURES[:-1]
 
 
+def _tokens() -> Column:
+    """The (m, v, d, n) tokens of one row; m indexes MEASURES, d and n carry effort."""
+    none_i = F.lit(None).cast("int")
+
+    def token(m: int, v: Column, d: Column = none_i, n: Column = none_i) -> Column:
+        return F.struct(F.lit(m).alias("m"), v.cast("string").alias("v"), d.alias("d"), n.alias("n"))
+
+    return F.array(
+        token(0, F.when(is_species_category(), F.col("common_name"))),
+        token(1, F.col(SEI)),
+        token(2, F.col("group_id")),
+        token(3, F.when(F.col("all_species_reported") == 1, F.col("group_id"))),
+        token(4, F.col("observer_id")),
+        token(5, F.col("locality_id")),
+        token(6, F.col(SEI), F.col("duration_minutes").cast("int"), F.col("number_observers").cast("int")),
+    )
+
+
 def headline_measures(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per key value (one row overall when ``keys`` is empty, zeros if no rows).
 
@@ -37,22 +56,11 @@ def headline_measures(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     value is a group of its own.
     """
     keys = list(keys)
-    lists = rows.select(*keys, F.col(SEI).alias("_sei"), F.col("group_id").alias("_gid"),
-                        F.when(F.col("all_species_reported") == 1, F.col("group_id")).alias("_cgid"),
-                        F.col("observer_id").alias("_obs"), F.col("locality_id").alias("_loc")).distinct()
-    effort = (rows.select(*keys, SEI, "duration_minutes", "number_observers").distinct()
-              .select(*keys, (F.col("duration_minutes") * F.col("number_observers") / F.lit(60.0)).alias("_ph")))
-    species = rows.where(is_species_category()).select(*keys, F.col("common_name").alias("_name")).distinct()
-    grains = lists.unionByName(effort, allowMissingColumns=True).unionByName(species, allowMissingColumns=True)
-    measures = [
-        F.count_distinct("_name").alias("species"),
-        F.count_distinct("_sei").alias("lists_all"),
-        F.count_distinct("_gid").alias("lists_unique"),
-        F.count_distinct("_cgid").alias("lists_complete"),
-        F.count_distinct("_obs").alias("participants"),
-        F.count_distinct("_loc").alias("locations"),
-        F.coalesce(F.sum("_ph"), F.lit(0.0)).alias("person_hours"),
-    ]
-    grouped = grains.groupBy(*keys).agg(*measures) if keys else grains.agg(*measures)
-    return grouped.select(*keys, *[F.col(m).cast("bigint").alias(m) for m in COUNT_MEASURES],
-                          F.col("person_hours").cast("double"))
+    tokens = (rows.select(*keys, F.inline(_tokens()))
+              .where(F.col("v").isNotNull())
+              .distinct())
+    counts = [F.count(F.when(F.col("m") == i, 1)).cast("bigint").alias(name)
+              for i, name in enumerate(COUNT_MEASURES)]
+    hours = F.coalesce(F.sum(F.when(F.col("m") == 6, F.col("d").cast("double") * F.col("n") / F.lit(60.0))),
+                       F.lit(0.0)).cast("double").alias("person_hours")
+    return tokens.groupBy(*keys).agg(*counts, hours) if keys else tokens.agg(*counts, hours)
