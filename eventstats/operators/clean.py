@@ -13,8 +13,8 @@ Two plans:
 * ``latest_versions_where`` is for reports that only need rows matching a
   predicate (an event's dates). It scans the wide columns only where the
   predicate holds (pushed to the Parquet scan), and settles "is this the latest
-  version" with one narrow (id, edit time, matches) aggregation over the export,
-  so the wide shuffle never covers the whole export. Rows equal in (id, edit
+  version" against a narrow (id, edit time) pass over the export restricted to
+  the matching ids, so the wide shuffle never covers the whole export. Rows equal in (id, edit
   time) are copies of one version, so the copies left after that test are
   removed with a hash distinct. A table made once by the ingest job is already
   clean; reports reading it skip this step (see ``sources.tables.Tables``).
@@ -51,18 +51,18 @@ def latest_versions_where(obs: DataFrame, predicate: Column,
     older version is dropped when a later version of the record exists anywhere
     in the export, matching or not.
 
-    One narrow aggregation over (id, edit time, predicate) finds, per record,
-    the newest edit and the newest matching edit; where they agree the record's
-    latest version matches. It is combined on the map side and shuffles three
-    small columns. Only then are the wide matching rows joined to it.
+    The ids of the matching rows restrict a narrow (id, edit time) pass over
+    the export. While those ids are few (one event's window) the planner
+    broadcasts them and the export is filtered before any shuffle; beyond that
+    both sides are shuffled by id and the newest-edit aggregation reuses that
+    partitioning. Only then are the wide matching rows joined to the result.
     """
     values = _value_columns(obs, columns)
-    versions = obs.select(GUID, EDITED, F.coalesce(predicate, F.lit(False)).alias("_in"))
-    newest = (versions.groupBy(GUID)
-              .agg(F.max(EDITED).alias("_last"), F.max(F.when(F.col("_in"), F.col(EDITED))).alias(EDITED))
-              .where(F.col(EDITED) == F.col("_last"))
-              .select(GUID, EDITED))
     candidates = obs.where(predicate).select(GUID, EDITED, *values)
+    ids = candidates.select(GUID).distinct()
+    newest = (obs.select(GUID, EDITED)
+              .join(ids, GUID, "left_semi")
+              .groupBy(GUID).agg(F.max(EDITED).alias(EDITED)))
     current = candidates.join(newest, [GUID, EDITED], "left_semi")
     # rows equal in (id, edit time) are copies, so after the semi join the
     # copies are whole-row duplicates: a hash distinct, no sort of wide rows

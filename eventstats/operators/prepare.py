@@ -18,7 +18,7 @@ from ..sources.tables import Tables
 from .accounts import drop_group_accounts, observer_names
 from .clean import latest_versions, latest_versions_where
 from .schedule import (Event, collect_window_bounds, date_in_windows, edition_days,
-                       event_windows, schedule_days)
+                       event_windows, schedule_days, window_days)
 
 # Columns the headline measures read.
 MEASURE_COLUMNS = [
@@ -38,6 +38,22 @@ def _with_ids(columns: Sequence[str]) -> list[str]:
     return cols
 
 
+def window_rows(tables: Tables, windows, columns: Sequence[str]) -> DataFrame:
+    """Clean rows dated inside the (start, end) windows, with ``columns``.
+
+    From the export, the latest version of each record is settled first. From
+    a clean table the rows are read as they are, and the (year, month)
+    partitions outside the windows are never listed or scanned.
+    """
+    windows = list(windows)
+    cols = _with_ids(columns)
+    if not tables.is_clean:
+        return latest_versions_where(tables.observations, date_in_windows(windows), cols)
+    months = sorted({d.year * 100 + d.month for d in window_days(windows)})
+    in_months = (F.col("year") * 100 + F.col("month")).isin(months)
+    return tables.observations.where(in_months & date_in_windows(windows)).select(*cols)
+
+
 def _finish(rows: DataFrame, tables: Tables, spare: bool) -> DataFrame:
     rows = drop_group_accounts(rows, tables.group_accounts, spare=spare)
     return rows.withColumn("group_id", group_id())
@@ -50,8 +66,7 @@ def event_rows(tables: Tables, event: Event, columns: Sequence[str] = MEASURE_CO
     ``spare=False`` drops every listed group account (tables about birders).
     """
     windows = event_windows(tables.event_schedule, event)
-    rows = latest_versions_where(tables.observations, date_in_windows(windows), _with_ids(columns))
-    return _finish(rows, tables, spare)
+    return _finish(window_rows(tables, windows, columns), tables, spare)
 
 
 def edition_rows(tables: Tables, short_code: str, type_code: str | None = None,
@@ -68,8 +83,7 @@ def edition_rows(tables: Tables, short_code: str, type_code: str | None = None,
     if min_edition is not None:
         days = days.where(F.col("edition") >= min_edition)
     bounds = collect_window_bounds(days)
-    rows = latest_versions_where(tables.observations, date_in_windows(bounds), _with_ids(columns))
-    rows = _finish(rows, tables, spare)
+    rows = _finish(window_rows(tables, bounds, columns), tables, spare)
     tagged = rows.join(F.broadcast(days), rows["observation_date"] == days["day"]).drop("day")
     return tagged
 
@@ -81,14 +95,15 @@ def scheduled_rows(tables: Tables, columns: Sequence[str] = MEASURE_COLUMNS, spa
     """
     days = schedule_days(tables.event_schedule)
     bounds = collect_window_bounds(days)
-    rows = latest_versions_where(tables.observations, date_in_windows(bounds), _with_ids(columns))
-    rows = _finish(rows, tables, spare)
+    rows = _finish(window_rows(tables, bounds, columns), tables, spare)
     return rows.join(F.broadcast(days), rows["observation_date"] == days["day"]).drop("day")
 
 
 def clean_rows(tables: Tables, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version of every record of the export (no date window)."""
     cols = _with_ids(columns) if columns is not None else None
+    if tables.is_clean:
+        return tables.observations.select(*cols) if cols else tables.observations
     return latest_versions(tables.observations, cols)
 
 

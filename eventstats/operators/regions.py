@@ -49,12 +49,13 @@ def child_codes(admin_units: DataFrame, unit: str, level: int) -> DataFrame:
 
 
 def _lists_birders(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """lists_all and participants per key: two distinct counts over a reduced grain."""
+    """lists_all and participants per key: one distinct over (key, kind, value) tokens, then one count."""
     keys = list(keys)
-    grain = rows.select(*keys, SEI, "observer_id").distinct()
-    lists = grain.select(*keys, SEI).distinct().groupBy(*keys).agg(F.count("*").alias("lists_all"))
-    birders = grain.select(*keys, "observer_id").distinct().groupBy(*keys).agg(F.count("*").alias("participants"))
-    return lists.join(birders, keys, "full")
+    tokens = F.array(F.struct(F.lit(0).alias("k"), F.col(SEI).alias("v")),
+                     F.struct(F.lit(1).alias("k"), F.col("observer_id").alias("v")))
+    distinct = rows.select(*keys, F.inline(tokens)).where(F.col("v").isNotNull()).distinct()
+    return distinct.groupBy(*keys).agg(F.count(F.when(F.col("k") == 0, 1)).alias("lists_all"),
+                                       F.count(F.when(F.col("k") == 1, 1)).alias("participants"))
 
 
 def zero_filled(counts: DataFrame, key_list: DataFrame, keys: Sequence[str],

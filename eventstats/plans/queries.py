@@ -26,8 +26,13 @@ from . import params
 MC = prepare.MEASURE_COLUMNS
 
 
+# Session setting naming a clean observation table (written by the ingest job)
+# that the event queries read instead of the raw export in ``base``.
+CLEAN_TABLE_SETTING = "spark.eventstats.cleanObservations"
+
+
 def _tables(spark: SparkSession, base: str) -> Tables:
-    return Tables(spark, base)
+    return Tables(spark, base, spark.conf.get(CLEAN_TABLE_SETTING, None) or None)
 
 
 def _rows(t: Tables, event: Event, extra: Sequence[str] = (), spare: bool = True) -> DataFrame:
@@ -87,8 +92,7 @@ def edition_history(spark: SparkSession, base: str, short_code: str = params.NAT
     t = _tables(spark, base)
     days = schedule.edition_days(t.event_schedule, short_code, type_code)
     bounds = schedule.collect_window_bounds(days)
-    rows = prepare.latest_versions_where(t.observations, schedule.date_in_windows(bounds),
-                                         [GUID, "last_edited_date", "observation_date"])
+    rows = prepare.window_rows(t, bounds, [GUID, "last_edited_date", "observation_date"])
     tagged = rows.join(F.broadcast(days), rows["observation_date"] == days["day"])
     return tagged.select(GUID, F.col("edition").cast("int"), "observation_date")
 

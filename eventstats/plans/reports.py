@@ -191,13 +191,15 @@ def report_tables(spark: SparkSession, t: Tables, event: Event, kind: str) -> di
 
 
 def run_due_reports(spark: SparkSession, base: str, out: str, release_year: int,
-                    release_months: Sequence[int]) -> DataFrame:
+                    release_months: Sequence[int], clean_observations: str | None = None) -> DataFrame:
     """Run the report of every event due in the release months; skip events already done.
 
+    With ``clean_observations`` (a table written by the ingest job) the event
+    rows come from that table instead of the raw export in ``base``.
     Returns (full_code, report_kind, table, rows) for the tables of this run and
     of earlier runs found complete.
     """
-    t = Tables(spark, base)
+    t = Tables(spark, base, clean_observations)
     due = schedule.active_events(t.event_schedule, release_year, release_months).collect()
     manifest = []
     for ev in sorted(due, key=lambda r: r.full_code):

@@ -73,16 +73,33 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the input tables of one folder: ``Tables(spark, base).observations``."""
+    """Lazy access to the input tables of one folder: ``Tables(spark, base).observations``.
 
-    def __init__(self, spark: SparkSession, base: str):
+    ``clean_observations`` names a clean observation table written by
+    ``sources.ingest.ingest_snapshot`` (one row per record, latest edit only,
+    partitioned by year and month). With it, event rows are read from that
+    table: no latest-version pass over the export, and only the partitions of
+    the event's months are scanned. This is how reports run on a large
+    snapshot: ingest once per export, report many times.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, clean_observations: str | None = None):
         self.spark = spark
         self.base = base
+        self.clean_observations = clean_observations
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def is_clean(self) -> bool:
+        return self.clean_observations is not None
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.base, name)
+            if name == "observations" and self.clean_observations is not None:
+                from .ingest import read_published
+                self._cache[name] = read_published(self.spark, self.clean_observations)
+            else:
+                self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]

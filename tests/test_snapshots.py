@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,18 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
+@pytest.fixture(scope="module")
+def clean_odd(spark):
+    """The odd tables' export, ingested once into a clean table for this module."""
+    clean = os.path.join(tempfile.mkdtemp(prefix="eventstats-clean-"), "clean")
+    ingest.ingest_snapshot(spark, data_dir("odd"), clean)
+    return clean
+
+
+def _rounded(df):
+    return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=str)
+
+
 def test_merge_is_order_free_and_idempotent(spark, scratch):
     obs = read_table(spark, data_dir("odd"), "observations").select(*COLS)
     a = obs.where(F.col("last_edited_date") < F.lit(dt.datetime(2022, 1, 1)))
@@ -108,3 +121,16 @@ def test_publish_adds_a_version_and_keeps_the_earlier_one(spark, scratch):
     assert ingest.read_published(spark, target).count() == 5
     assert os.path.isdir(first) and spark.read.parquet(first).count() == 3
     assert not [n for n in os.listdir(target) if n.startswith("_staging")]
+
+
+@pytest.mark.parametrize("name", ["overall_stats", "stats_by_state", "stats_by_year", "all_events_scorecard",
+                                  "lists_birders_by_district", "reporting_frequency", "edition_history",
+                                  "participation_by_day"])
+def test_queries_on_the_clean_table_match_the_export(spark, clean_odd, name):
+    folder, clean = data_dir("odd"), clean_odd
+    raw = _rounded(getattr(queries, name)(spark, folder))
+    spark.conf.set(queries.CLEAN_TABLE_SETTING, clean)
+    try:
+        assert _rounded(getattr(queries, name)(spark, folder)) == raw
+    finally:
+        spark.conf.unset(queries.CLEAN_TABLE_SETTING)
