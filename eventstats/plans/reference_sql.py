@@ -446,3 +446,52 @@ SELECT day_date, (row_number() OVER (ORDER BY day_date))::INTEGER AS day_no,
   CASE WHEN month(day_date) = 2 AND day(day_date) = 29 THEN NULL
        ELSE make_date(year(day_date) - 1, month(day_date), day(day_date)) END AS prev_year_date
 FROM days"""
+
+
+# Day tables of the simple event for its admin unit: the unit itself and each child code with rows.
+_UNIT = params.EVENT_UNIT.get(SIMPLE.short_code, params.COUNTRY_CODE)
+_TAGGED = f"""tagged AS (
+  SELECT '{_UNIT}' AS region, * FROM win WHERE country_code = '{_UNIT}'
+  UNION ALL
+  SELECT state_code AS region, * FROM win WHERE country_code = '{_UNIT}' AND state_code IS NOT NULL),
+days AS (
+  SELECT observation_date, dense_rank() OVER (ORDER BY observation_date)::INTEGER AS day_no
+  FROM (SELECT DISTINCT observation_date FROM tagged))"""
+
+_DAY_MEASURES = """count(DISTINCT CASE WHEN category IN ('species', 'issf') THEN common_name END) AS species,
+    count(DISTINCT sampling_event_identifier) AS lists_all,
+    count(DISTINCT group_id) AS lists_unique,
+    count(DISTINCT CASE WHEN all_species_reported = 1 THEN group_id END) AS lists_complete,
+    count(DISTINCT observer_id) AS participants"""
+
+PARTICIPATION_BY_DAY_SQL = f"""{_prefix(SIMPLE.short_code, SIMPLE.edition)},
+{_TAGGED},
+per AS (
+  SELECT region, d.day_no, {_DAY_MEASURES}
+  FROM tagged JOIN days d USING (observation_date) GROUP BY region, d.day_no
+  UNION ALL
+  SELECT region, 0 AS day_no, {_DAY_MEASURES}
+  FROM tagged GROUP BY region),
+long AS (
+  UNPIVOT per ON species, lists_all, lists_unique, lists_complete, participants INTO NAME metric VALUE value),
+grid AS (
+  SELECT r.region, g.day_no, m.metric
+  FROM (SELECT DISTINCT region FROM tagged) r,
+       (SELECT unnest(generate_series(0, (SELECT coalesce(max(day_no), 0) FROM days))) AS day_no) g,
+       (VALUES ('species'), ('lists_all'), ('lists_unique'), ('lists_complete'), ('participants')) m(metric))
+SELECT g.region, g.metric, g.day_no::INTEGER AS day_no, coalesce(l.value, 0)::BIGINT AS value
+FROM grid g LEFT JOIN long l ON l.region = g.region AND l.day_no = g.day_no AND l.metric = g.metric"""
+
+SPECIES_PRESENCE_BY_DAY_SQL = f"""{_prefix(SIMPLE.short_code, SIMPLE.edition)},
+{_TAGGED},
+sp AS (SELECT * FROM tagged WHERE {_COUNTABLE}),
+present AS (SELECT DISTINCT region, common_name, observation_date FROM sp),
+named AS (SELECT region, common_name, count(DISTINCT group_id) AS n FROM sp
+          WHERE all_species_reported = 1 GROUP BY region, common_name),
+outings AS (SELECT region, count(DISTINCT group_id) AS d FROM sp WHERE all_species_reported = 1 GROUP BY region)
+SELECT p.region, p.common_name, d.day_no, t.sort_order::INTEGER AS sort_order,
+       100.0 * n.n / o.d AS rep_freq
+FROM present p JOIN days d USING (observation_date)
+LEFT JOIN named n ON n.region = p.region AND n.common_name = p.common_name
+LEFT JOIN outings o ON o.region = p.region
+LEFT JOIN taxonomy t ON t.english_name = p.common_name"""
