@@ -48,7 +48,8 @@ def drop_group_accounts(rows: DataFrame, group_accounts: DataFrame, spare: bool
     planner, which broadcasts it while its measured size stays under the
     broadcast threshold and shuffles both sides beyond it.
     """
-    excluded = group_account_exclusions(group_accounts)
+    listed = group_accounts.where((F.col("ga_1") == 1) | (F.col("ga_2") == 1))
     if spare:
-        excluded = excluded.where(~F.col("spared"))
-    return rows.join(excluded.select("observer_id"), "observer_id", "left_anti")
+        listed = listed.where(~is_spared())
+    # an anti join ignores repeated ids, so the list needs no de-duplicating shuffle
+    return rows.join(listed.select("observer_id"), "observer_id", "left_anti")

@@ -120,13 +120,18 @@ def point_in_district(rows: DataFrame, shapes: DataFrame, cell: float = DEFAULT_
                          "locality_id", cell)
 
 
-def with_district(rows: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
+def with_district(rows: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL,
+                  places: DataFrame | None = None) -> DataFrame:
     """Rows with district_name, state_name and country of their locality's polygon.
 
     The locality map has one row per place; the planner broadcasts it while it is
     small and otherwise shuffles, with adaptive skew splitting for busy places.
+    ``places`` (locality_id, latitude, longitude) may be any superset of the
+    rows' places, such as a plain scan of the event's dates; the rows are then
+    read once instead of once more for their places.
     """
-    located = point_in_district(rows, shapes, cell).withColumnRenamed("country", "map_country")
+    source = rows if places is None else places
+    located = point_in_district(source, shapes, cell).withColumnRenamed("country", "map_country")
     return rows.join(located, "locality_id", "left")
 
 
@@ -162,15 +167,16 @@ def map_classes(totals: DataFrame, table, measure: str = "lists") -> DataFrame:
 
 
 def district_lists(rows: DataFrame, shapes: DataFrame, keys: Sequence[str] = DISTRICT_KEY,
-                   cell: float = DEFAULT_CELL) -> DataFrame:
+                   cell: float = DEFAULT_CELL, places: DataFrame | None = None) -> DataFrame:
     """Checklists per polygon key, zero for polygons without rows.
 
     Rows are first reduced to (locality, checklist), then matched to polygons,
-    so the fact side shrinks before any join.
+    so the fact side shrinks before any join. ``places`` is as for
+    ``with_district``: only the rows' own checklists are counted either way.
     """
     keys = list(keys)
     lists = rows.select("locality_id", SEI).distinct()
-    located = point_in_district(rows, shapes, cell)
+    located = point_in_district(rows if places is None else places, shapes, cell)
     per_key = (lists.join(located, "locality_id").where(F.col("district_name").isNotNull())
                .select(*keys, SEI).distinct().groupBy(*keys).agg(F.count("*").alias("lists")))
     all_keys = shapes.select(*keys).distinct()

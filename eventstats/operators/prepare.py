@@ -54,6 +54,22 @@ def window_rows(tables: Tables, windows, columns: Sequence[str]) -> DataFrame:
     return tables.observations.where(in_months & date_in_windows(windows)).select(*cols)
 
 
+def window_places(tables: Tables, windows) -> DataFrame:
+    """(locality_id, latitude, longitude) of every export row dated inside the windows.
+
+    A plain filtered scan of three columns: it may include places of rows that
+    later steps drop (older versions, group accounts), so it serves lookups that
+    are joined back from the event rows, never counts.
+    """
+    windows = list(windows)
+    obs = tables.observations
+    cond = date_in_windows(windows)
+    if tables.is_clean:
+        months = sorted({d.year * 100 + d.month for d in window_days(windows)})
+        cond = (F.col("year") * 100 + F.col("month")).isin(months) & cond
+    return obs.where(cond).select("locality_id", "latitude", "longitude")
+
+
 def _finish(rows: DataFrame, tables: Tables, spare: bool) -> DataFrame:
     rows = drop_group_accounts(rows, tables.group_accounts, spare=spare)
     return rows.withColumn("group_id", group_id())

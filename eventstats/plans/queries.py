@@ -234,9 +234,13 @@ def avg_frequency_overall(spark: SparkSession, base: str, event: Event = params.
     return frequency.averaged_frequency(rows, "state_code")
 
 
+def _places(t: Tables, event: Event) -> DataFrame:
+    return prepare.window_places(t, schedule.event_windows(t.event_schedule, event))
+
+
 def _region_rows(spark: SparkSession, t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFrame:
     rows = _rows(t, event, ["locality_id", "latitude", "longitude", *extra])
-    located = geo.with_district(rows, t.district_shapes)
+    located = geo.with_district(rows, t.district_shapes, places=_places(t, event))
     return regions.attach_region(located, params.national_region_table(spark, t.admin_units))
 
 
@@ -446,7 +450,7 @@ def region_geometry(spark: SparkSession, base: str) -> DataFrame:
 def district_map_classes(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     t = _tables(spark, base)
     rows = _rows(t, event, ["locality_id", "latitude", "longitude"])
-    totals = geo.district_lists(rows, t.district_shapes)
+    totals = geo.district_lists(rows, t.district_shapes, places=_places(t, event))
     return geo.map_classes(totals, geo.DISTRICT_BREAKS)
 
 
@@ -454,7 +458,7 @@ def state_map_classes(spark: SparkSession, base: str, event: Event = params.MULT
     """Checklists per (country, state) of the polygons with the multi-country state map class."""
     t = _tables(spark, base)
     rows = _rows(t, event, ["locality_id", "latitude", "longitude"])
-    totals = geo.district_lists(rows, t.district_shapes, ["country", "state_name"])
+    totals = geo.district_lists(rows, t.district_shapes, ["country", "state_name"], places=_places(t, event))
     return geo.map_classes(totals, geo.STATE_BREAKS)
 
 
@@ -469,7 +473,8 @@ def multiregional_scope(spark: SparkSession, base: str, event: Event = params.MU
     t = _tables(spark, base)
     if states is None:
         states = params.mountain_state_list(t.admin_units, t.district_shapes)
-    rows = geo.with_district(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes)
+    rows = geo.with_district(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes,
+                             places=_places(t, event))
     keep = (F.coalesce(F.col("state_name").isin(list(states)), F.lit(False))
             | F.coalesce(F.col("district_name").isin(list(districts)), F.lit(False)))
     return rows.where(keep).select(GUID, F.col("map_country").alias("country"), "state_name", "district_name")

@@ -35,8 +35,7 @@ DONE_MARKER = "_REPORT_DONE"
 
 def _birders_only(rows: DataFrame, t: Tables) -> DataFrame:
     """Rows without any group account, spared ones included (tables about birders)."""
-    listed = accounts.group_account_exclusions(t.group_accounts).select("observer_id")
-    return rows.join(listed, "observer_id", "left_anti")
+    return accounts.drop_group_accounts(rows, t.group_accounts, spare=False)
 
 
 def _frame(t: Tables, event: Event) -> DataFrame:
