@@ -38,6 +38,11 @@ def _with_ids(columns: Sequence[str]) -> list[str]:
     return cols
 
 
+def windows_of(tables: Tables, event: Event):
+    """The event's (start, end) windows, read from the schedule once per ``Tables``."""
+    return tables.remember(("windows", event), lambda: event_windows(tables.event_schedule, event))
+
+
 def window_rows(tables: Tables, windows, columns: Sequence[str]) -> DataFrame:
     """Clean rows dated inside the (start, end) windows, with ``columns``.
 
@@ -81,7 +86,7 @@ def event_rows(tables: Tables, event: Event, columns: Sequence[str] = MEASURE_CO
 
     ``spare=False`` drops every listed group account (tables about birders).
     """
-    windows = event_windows(tables.event_schedule, event)
+    windows = windows_of(tables, event)
     return _finish(window_rows(tables, windows, columns), tables, spare)
 
 

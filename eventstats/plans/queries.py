@@ -192,7 +192,7 @@ def lists_birders_by_district(spark: SparkSession, base: str, event: Event = par
 
 
 def _event_days(t: Tables, event: Event):
-    return schedule.window_days(schedule.event_windows(t.event_schedule, event))
+    return schedule.window_days(prepare.windows_of(t, event))
 
 
 def lists_birders_by_day(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
@@ -235,7 +235,7 @@ def avg_frequency_overall(spark: SparkSession, base: str, event: Event = params.
 
 
 def _places(t: Tables, event: Event) -> DataFrame:
-    return prepare.window_places(t, schedule.event_windows(t.event_schedule, event))
+    return prepare.window_places(t, prepare.windows_of(t, event))
 
 
 def _region_rows(spark: SparkSession, t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFrame:
@@ -409,7 +409,7 @@ def event_statements(spark: SparkSession, base: str, event: Event = params.SIMPL
     level = unit.count("-")
     rows = _rows(t, event, ["country_code", "state_code", "county_code", "exotic_code"])
     mine = rows.where(F.col(regions.LEVEL_COLUMN[level]) == unit)
-    windows = schedule.event_windows(t.event_schedule, event)
+    windows = prepare.windows_of(t, event)
     multi = len(schedule.window_days(windows)) > 1
     names = t.admin_units.where(F.col("code") == unit).select("name").collect()
     unit_name = names[0]["name"] if names else unit

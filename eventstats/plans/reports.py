@@ -58,7 +58,7 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
     by_year = stats.headline_measures(history, ["edition"])
     yearly = trend.yearly_metrics_long(by_year)
     states = regions.child_codes(t.admin_units, params.COUNTRY_CODE, 1)
-    days = schedule.window_days(schedule.event_windows(t.event_schedule, event))
+    days = schedule.window_days(prepare.windows_of(t, event))
     tagged = campus.campus_rows(rows, t.campus_registrations, event.edition)
     campus_totals = tagged.select("campus", SEI).distinct().groupBy("campus").agg(
         F.count("*").cast("bigint").alias("lists"))
@@ -152,7 +152,7 @@ def simple_tables(spark: SparkSession, t: Tables, event: Event = params.SIMPLE_E
     rows = _frame(t, event)
     mine = rows.where(F.col(regions.LEVEL_COLUMN[level]) == unit)
     tagged = presence.with_regions(rows, unit, level + 1)
-    multi = len(schedule.window_days(schedule.event_windows(t.event_schedule, event))) > 1
+    multi = len(schedule.window_days(prepare.windows_of(t, event))) > 1
     listed = priority.priority_species_list(mine, t.priority_species, t.name_changes)
     notable = priority.notable_species(listed)
     names = t.admin_units.where(F.col("code") == unit).select("name").collect()

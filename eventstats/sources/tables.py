@@ -88,6 +88,13 @@ class Tables:
         self.base = base
         self.clean_observations = clean_observations
         self._cache: dict[str, DataFrame] = {}
+        self._params: dict = {}
+
+    def remember(self, key, compute):
+        """A query parameter read once per ``Tables`` (an event's dates, say), then reused."""
+        if key not in self._params:
+            self._params[key] = compute()
+        return self._params[key]
 
     @property
     def is_clean(self) -> bool:
