@@ -171,13 +171,21 @@ def simple_tables(spark: SparkSession, t: Tables, event: Event = params.SIMPLE_E
     }
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
-    """Write every table under ``folder``/<name> and return (table, rows) of what was written."""
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
+                 fmt: str = "parquet") -> DataFrame:
+    """Write every table under ``folder``/<name> and return (table, rows) of what was written.
+
+    ``fmt`` "csv" writes header-first CSV part files (tables with array
+    columns, such as axis breaks, are written as their text form).
+    """
     written = []
     for name, df in tables.items():
         path = os.path.join(folder, name)
-        publish(spark, df, path)
-        written.append((name, read_published(spark, path).count()))
+        if fmt == "csv":
+            df = df.select([F.col(c).cast("string").alias(c) if t.startswith(("array", "struct", "map"))
+                            else F.col(c) for c, t in df.dtypes])
+        publish(spark, df, path, fmt=fmt)
+        written.append((name, read_published(spark, path, fmt).count()))
     return spark.createDataFrame(written, "table string, rows bigint")
 
 

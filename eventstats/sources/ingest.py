@@ -75,7 +75,7 @@ def filesystem(spark: SparkSession, path: str):
 VERSION_PREFIX = "v_"
 
 
-def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None) -> str:
+def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None, fmt: str = "parquet") -> str:
     """Write ``df`` as the newest version of the table at ``target``; returns the version path.
 
     The version is written to a staging folder inside ``target`` and renamed to
@@ -84,7 +84,11 @@ def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None)
     stamp = f"{VERSION_PREFIX}{time.time_ns():020d}_{uuid.uuid4().hex}"
     root = target.rstrip("/")
     staging = f"{root}/_staging_{stamp}"
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = df.write.mode("errorifexists").format(fmt)
+    if fmt == "csv":
+        # values are written as they are (no trimming); text with commas is quoted
+        writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                  .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
@@ -106,11 +110,13 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/{versions[-1]}" if versions else None
 
 
-def read_published(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of a table written by ``publish``."""
+def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The newest version of a table written by ``publish`` (``fmt`` as written)."""
     version = current_version(spark, target)
     if version is None:
         raise FileNotFoundError(f"no published version under {target}")
+    if fmt == "csv":
+        return spark.read.option("header", True).csv(version)
     return spark.read.parquet(version)
 
 
