@@ -48,10 +48,6 @@ def not_in(c: str | Column, values: Iterable) -> Column:
     return c.isNull() | ~c.isin(list(values))
 
 
-def in_list(c: str | Column, values: Iterable) -> Column:
-    """True when the value is in ``values``; never null (a null is in no list)."""
-    return F.coalesce(col(c).isin(list(values)), F.lit(False))
-
 
 def is_species_category(category: str | Column = "category") -> Column:
     return col(category).isin(COUNTABLE_CATEGORIES)
@@ -85,18 +81,3 @@ def migratory_month(date: str | Column = "observation_date") -> Column:
     """Month within the June-to-May season: June is 1, May is 12."""
     d = col(date)
     return F.when(F.month(d) > 5, F.month(d) - 5).otherwise(F.month(d) + 7).cast("int")
-
-
-def ratio_percent(num: str | Column, den: str | Column) -> Column:
-    """100 * num / den as double, null when den is 0 or null."""
-    n, d = col(num), col(den)
-    return F.when(d.isNull() | (d == 0), F.lit(None).cast("double")).otherwise(
-        F.lit(100.0) * n.cast("double") / d.cast("double"))
-
-
-def null_safe_keys(left, right, keys: list[str]) -> Column:
-    """Join condition that also matches null with null on every key."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond

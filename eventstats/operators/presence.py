@@ -36,11 +36,6 @@ def with_regions(rows: DataFrame, unit: str, child_level: int) -> DataFrame:
     return tagged.where(F.col("region").isNotNull())
 
 
-def day_numbers(rows: DataFrame) -> DataFrame:
-    """(observation_date, day_no): dense rank of the dates present in ``rows``."""
-    dates = rows.select("observation_date").distinct()
-    return dates.withColumn("day_no", F.dense_rank().over(Window.orderBy("observation_date")).cast("int"))
-
 
 def _number_days(table: DataFrame) -> DataFrame:
     """Add ``day_no`` to an aggregated table with ``observation_date`` (null date = all days, 0).
