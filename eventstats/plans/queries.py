@@ -524,27 +524,29 @@ def approx_species_frequency(spark: SparkSession, base: str, rsd: float = 0.01)
 
 # ---------------------------------------------------------------- whole reports and streams
 
-def _report(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> DataFrame:
+def _report(spark: SparkSession, t: Tables, build, name: str) -> DataFrame:
+    """Write the tables ``build(t)`` defines under the work folder; free the frames they held."""
     from .reports import write_tables
-    out = write_tables(spark, tables, work_path(spark, "reports", name))
-    spark.catalog.clearCache()
-    return out
+    try:
+        return write_tables(spark, build(t), work_path(spark, "reports", name))
+    finally:
+        t.release()
 
 
 def national_report(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     """Write every national report table under the work folder; returns (table, rows)."""
     from .reports import national_tables
-    return _report(spark, national_tables(spark, _tables(spark, base), event), "national")
+    return _report(spark, _tables(spark, base), lambda t: national_tables(spark, t, event), "national")
 
 
 def multiregional_report(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
     from .reports import multiregional_tables
-    return _report(spark, multiregional_tables(spark, _tables(spark, base), event), "multiregional")
+    return _report(spark, _tables(spark, base), lambda t: multiregional_tables(spark, t, event), "multiregional")
 
 
 def simple_report(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT) -> DataFrame:
     from .reports import simple_tables
-    return _report(spark, simple_tables(spark, _tables(spark, base), event), "simple")
+    return _report(spark, _tables(spark, base), lambda t: simple_tables(spark, t, event), "simple")
 
 
 def event_report_run(spark: SparkSession, base: str, out: str | None = None,

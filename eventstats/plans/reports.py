@@ -1,8 +1,9 @@
 """Whole event reports: every table of one report, written under the event's code.
 
 A report builds the event's window rows once with every column its tables
-read, persists them, and derives all tables from that one frame; the rows of
-earlier editions (for trends) are a second frame. Each table is written to its
+read, persists them (``Tables.hold``, released once its tables are written)
+and derives all tables from that one frame; the rows of earlier editions (for
+trends) are a second frame. Each table is written to its
 own folder as a new version (see ``sources.ingest.publish``), so a rerun
 replaces a table whole and readers never see half of one.
 
@@ -16,7 +17,6 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,13 +39,12 @@ def _birders_only(rows: DataFrame, t: Tables) -> DataFrame:
 
 
 def _frame(t: Tables, event: Event) -> DataFrame:
-    rows = prepare.event_rows(t, event, REPORT_COLUMNS)
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return t.hold(prepare.event_rows(t, event, REPORT_COLUMNS))
 
 
 def _history(t: Tables, short_code: str, extra: Sequence[str] = ()) -> DataFrame:
     cols = [*prepare.MEASURE_COLUMNS, *extra]
-    return prepare.edition_rows(t, short_code, None, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    return t.hold(prepare.edition_rows(t, short_code, None, cols))
 
 
 def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATIONAL_EVENT) -> dict[str, DataFrame]:
@@ -108,7 +107,7 @@ def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.M
     located = geo.with_district(_frame(t, event), t.district_shapes)
     inside = (F.coalesce(F.col("state_name").isin(list(states)), F.lit(False))
               | F.coalesce(F.col("district_name").isin(list(districts)), F.lit(False)))
-    rows = located.where(inside).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = t.hold(located.where(inside))
     birders = _birders_only(rows, t)
     regioned = regions.attach_region(rows, params.mountain_region_table(spark, t.admin_units, t.district_shapes))
     history = _history(t, event.short_code, ["country", "county_code"])
@@ -214,13 +213,15 @@ def run_due_reports(spark: SparkSession, base: str, out: str, release_year: int,
         fs, marker = filesystem(spark, os.path.join(folder, DONE_MARKER))
         if not fs.exists(marker):
             event = Event(ev.short_code, ev.edition, ev.type_code)
-            written = write_tables(spark, report_tables(spark, t, event, ev.report_kind), folder).collect()
+            try:
+                written = write_tables(spark, report_tables(spark, t, event, ev.report_kind), folder).collect()
+            finally:
+                t.release()
             fs.create(marker, True).close()
         else:
             written = [(name, read_published(spark, os.path.join(folder, name)).count())
                        for name in sorted(_children(spark, folder))]
         manifest.extend((ev.full_code, ev.report_kind, r[0], r[1]) for r in written)
-    spark.catalog.clearCache()
     return spark.createDataFrame(manifest, "full_code string, report_kind string, table string, rows bigint")
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,6 +90,7 @@ class Tables:
         self.clean_observations = clean_observations
         self._cache: dict[str, DataFrame] = {}
         self._params: dict = {}
+        self._held: list[DataFrame] = []
 
     def remember(self, key, compute):
         """A query parameter read once per ``Tables`` (an event's dates, say), then reused."""
@@ -96,6 +98,18 @@ class Tables:
             self._params[key] = compute()
         return self._params[key]
 
+    def hold(self, df: DataFrame) -> DataFrame:
+        """Persist a frame many tables are built from; ``release`` frees it."""
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(held)
+        return held
+
+    def release(self) -> None:
+        """Unpersist every frame held through this ``Tables``, and only those."""
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
+
     @property
     def is_clean(self) -> bool:
         return self.clean_observations is not None

@@ -134,3 +134,12 @@ def test_queries_on_the_clean_table_match_the_export(spark, clean_odd, name):
         assert _rounded(getattr(queries, name)(spark, folder)) == raw
     finally:
         spark.conf.unset(queries.CLEAN_TABLE_SETTING)
+
+
+def test_report_frees_only_its_own_frames(spark):
+    mine = spark.range(10).persist()
+    mine.count()
+    queries.simple_report(spark, data_dir("sf0.001"))
+    assert mine.storageLevel.useMemory
+    mine.unpersist()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
