@@ -495,3 +495,78 @@ FROM present p JOIN days d USING (observation_date)
 LEFT JOIN named n ON n.region = p.region AND n.common_name = p.common_name
 LEFT JOIN outings o ON o.region = p.region
 LEFT JOIN taxonomy t ON t.english_name = p.common_name"""
+
+
+# Places and polygons: a point is covered by a district when it lies on an edge
+# of one of its rings or inside one by the even-odd rule (x = longitude,
+# y = latitude); a point covered twice takes the first (country, state, district).
+_EDGES = """rings AS (
+  SELECT country, state_name, district_name, ring, row_number() OVER () AS ring_no
+  FROM (SELECT country, state_name, district_name, unnest(rings) AS ring FROM district_shapes)),
+edges AS (
+  SELECT country, state_name, district_name, ring_no,
+         ring[i].x AS x1, ring[i].y AS y1, ring[i + 1].x AS x2, ring[i + 1].y AS y2
+  FROM (SELECT *, unnest(generate_series(1, len(ring) - 1)) AS i FROM rings))"""
+
+
+def _located(points: str) -> str:
+    """CTE ``located`` (locality_id, country, state_name, district_name) for the points CTE ``points``."""
+    return f"""hits AS (
+  SELECT p.locality_id, e.country, e.state_name, e.district_name, e.ring_no,
+    bool_or((p.px - e.x1) * (e.y2 - e.y1) = (p.py - e.y1) * (e.x2 - e.x1)
+            AND p.px BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+            AND p.py BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge,
+    count(*) FILTER (WHERE (e.y1 > p.py) <> (e.y2 > p.py)
+            AND p.px < (e.x2 - e.x1) * (p.py - e.y1) / (e.y2 - e.y1) + e.x1) AS crossings
+  FROM {points} p, edges e
+  GROUP BY p.locality_id, e.country, e.state_name, e.district_name, e.ring_no),
+covered AS (
+  SELECT DISTINCT locality_id, country, state_name, district_name FROM hits WHERE on_edge OR crossings % 2 = 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY locality_id ORDER BY country, state_name, district_name) AS rn
+  FROM covered),
+located AS (
+  SELECT p.locality_id, r.country, r.state_name, r.district_name
+  FROM {points} p LEFT JOIN ranked r ON r.locality_id = p.locality_id AND r.rn = 1)"""
+
+
+POINT_IN_DISTRICT_SQL = f"""WITH {CLEAN},
+pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM clean GROUP BY locality_id),
+{_EDGES},
+{_located('pts')}
+SELECT locality_id, district_name, state_name, country FROM located"""
+
+_REGION_CODES = ", ".join(f"('{code}', '{region}')" for region, codes in params.NATIONAL_REGIONS.items()
+                          for code in codes)
+_REGIONED = f"""pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+codes AS (SELECT * FROM (VALUES {_REGION_CODES}) c(code, region)),
+regions AS (
+  SELECT a.name AS state_name, min(c.region) AS region
+  FROM admin_units a LEFT JOIN codes c ON c.code = a.code
+  WHERE length(a.code) - length(replace(a.code, '-', '')) = 1
+  GROUP BY a.name),
+rr AS (
+  SELECT w.*, l.state_name, l.district_name, r.region
+  FROM win w JOIN located l USING (locality_id)
+  LEFT JOIN regions r ON r.state_name IS NOT DISTINCT FROM l.state_name)"""
+
+REGION_ATTACH_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+{_REGIONED}
+SELECT global_unique_identifier, state_name, district_name, region FROM rr"""
+
+STATS_BY_REGION_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+{_REGIONED},
+{_measures('rr', ['region'])}"""
+
+STATE_COVERAGE_SQL = f"""{_prefix(MULTI.short_code, MULTI.edition)},
+pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+total AS (SELECT country, count(DISTINCT state_name) AS total FROM district_shapes GROUP BY country),
+reported AS (SELECT country, count(DISTINCT state_name) AS reported FROM located
+             WHERE state_name IS NOT NULL GROUP BY country)
+SELECT t.country, coalesce(r.reported, 0)::BIGINT AS reported, t.total::BIGINT AS total,
+       100.0 * coalesce(r.reported, 0) / t.total AS share
+FROM total t LEFT JOIN reported r USING (country)"""
