@@ -570,3 +570,32 @@ reported AS (SELECT country, count(DISTINCT state_name) AS reported FROM located
 SELECT t.country, coalesce(r.reported, 0)::BIGINT AS reported, t.total::BIGINT AS total,
        100.0 * coalesce(r.reported, 0) / t.total AS share
 FROM total t LEFT JOIN reported r USING (country)"""
+
+# Checklists per district polygon (0 without rows) with the map class: the break
+# list is chosen by the largest total m (first fitting row, ends inclusive), m appended.
+DISTRICT_MAP_CLASSES_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+per AS (
+  SELECT l.country, l.state_name, l.district_name, count(DISTINCT w.sampling_event_identifier) AS lists
+  FROM win w JOIN located l USING (locality_id) WHERE l.district_name IS NOT NULL
+  GROUP BY l.country, l.state_name, l.district_name),
+tot AS (
+  SELECT d.country, d.state_name, d.district_name, coalesce(p.lists, 0) AS lists
+  FROM (SELECT DISTINCT country, state_name, district_name FROM district_shapes) d
+  LEFT JOIN per p USING (country, state_name, district_name)),
+top AS (SELECT max(lists) AS m FROM tot),
+breaks AS (
+  SELECT list_append(CASE
+    WHEN m BETWEEN 0 AND 200 THEN [0, 1, 10, 40, 100]
+    WHEN m BETWEEN 200 AND 500 THEN [0, 1, 20, 50, 150]
+    WHEN m BETWEEN 500 AND 1000 THEN [0, 1, 30, 100, 200, 400]
+    WHEN m BETWEEN 1000 AND 2000 THEN [0, 1, 10, 50, 100, 250, 1000]
+    WHEN m BETWEEN 2000 AND 4000 THEN [0, 1, 30, 80, 200, 500, 1000, 2000]
+    WHEN m BETWEEN 4000 AND 8000 THEN [0, 1, 30, 100, 200, 500, 1000, 2000, 4000]
+    ELSE [0, 1, 50, 200, 500, 1000, 3000, 6000] END, m) AS b
+  FROM top)
+SELECT t.country, t.state_name, t.district_name, t.lists::BIGINT AS lists,
+       list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
+FROM tot t, breaks b"""
