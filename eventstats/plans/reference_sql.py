@@ -244,13 +244,13 @@ FROM (SELECT state_code, common_name, count(DISTINCT group_id) AS n FROM done GR
 JOIN d USING (state_code)"""
 
 
-def _avg_freq(unit: str, outer: str | None) -> str:
+def _avg_freq(unit: str, outer: str | None, source: str = "win") -> str:
     """Averaged frequency of every name over qualifying units (more than 10 outings).
 
     Without ``outer`` all qualifying units form one group.
     """
     o = outer or "'all'"
-    return f"""done AS (SELECT *, {o} AS grp FROM win WHERE all_species_reported = 1),
+    return f"""done AS (SELECT *, {o} AS grp FROM {source} WHERE all_species_reported = 1),
 qual AS (SELECT {unit}, count(DISTINCT group_id) AS d FROM done GROUP BY {unit} HAVING count(DISTINCT group_id) > 10),
 freq AS (SELECT n.{unit}, n.common_name, 100.0 * n.n / q.d AS f
          FROM (SELECT {unit}, common_name, count(DISTINCT group_id) AS n FROM done GROUP BY 1, 2) n
@@ -599,3 +599,12 @@ breaks AS (
 SELECT t.country, t.state_name, t.district_name, t.lists::BIGINT AS lists,
        list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
 FROM tot t, breaks b"""
+
+# Top five names per report region (region of the polygon state of each place)
+# by frequency averaged over the region's qualifying districts.
+TOP_SPECIES_BY_REGION_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+{_REGIONED},
+{_avg_freq('county_code', 'region', 'rr')},
+top5 AS (SELECT grp AS region, common_name, avg_freq,
+  row_number() OVER (PARTITION BY grp ORDER BY avg_freq DESC, common_name COLLATE "C") AS rank FROM avg)
+SELECT region, rank::INTEGER AS rank, common_name, avg_freq FROM top5 WHERE rank <= 5"""
