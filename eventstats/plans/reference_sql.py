@@ -608,3 +608,57 @@ TOP_SPECIES_BY_REGION_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)}
 top5 AS (SELECT grp AS region, common_name, avg_freq,
   row_number() OVER (PARTITION BY grp ORDER BY avg_freq DESC, common_name COLLATE "C") AS rank FROM avg)
 SELECT region, rank::INTEGER AS rank, common_name, avg_freq FROM top5 WHERE rank <= 5"""
+
+# Running tally of the national event: per state, checklists and birders of the
+# clean rows dated in the window (no account is left out of a live count).
+LIVE_EVENT_TALLY_SQL = f"""WITH {CLEAN}
+SELECT state_code, count(DISTINCT sampling_event_identifier)::BIGINT AS lists_all,
+       count(DISTINCT observer_id)::BIGINT AS participants
+FROM clean c
+WHERE state_code IS NOT NULL AND EXISTS (
+  SELECT 1 FROM event_schedule s WHERE s.short_code = '{NATIONAL.short_code}' AND s.edition = {NATIONAL.edition}
+    AND c.observation_date BETWEEN s.start_date AND s.end_date)
+GROUP BY state_code"""
+
+# Rows of the mountain event whose place lies in a listed Indian state or in
+# Nepal or Bhutan (state names from the admin list and the polygons).
+_MOUNTAIN_CODES = ", ".join(f"'{c}'" for c in params.MOUNTAIN_STATES)
+_MOUNTAIN_COUNTRIES = ", ".join(f"'{c}'" for c in params.MOUNTAIN_COUNTRIES)
+MULTIREGIONAL_SCOPE_SQL = f"""{_prefix(MULTI.short_code, MULTI.edition)},
+pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+scope AS (
+  SELECT name AS state_name FROM admin_units WHERE code IN ({_MOUNTAIN_CODES})
+  UNION SELECT state_name FROM district_shapes WHERE country IN ({_MOUNTAIN_COUNTRIES}))
+SELECT w.global_unique_identifier, l.country, l.state_name, l.district_name
+FROM win w JOIN located l USING (locality_id)
+WHERE l.state_name IN (SELECT state_name FROM scope)"""
+
+_TEXT = ["global_unique_identifier", "sampling_event_identifier", "observer_id", "common_name", "category",
+         "observation_count", "county", "time_observations_started", "group_identifier"]
+_BLANK_FREE = ",\n    ".join(f"CASE WHEN trim({c}) = '' THEN NULL ELSE {c} END AS {c}" for c in _TEXT)
+
+# The clean table an ingest writes: blank text as null, breeding codes trimmed,
+# rows with every required field, latest edit per record.
+SNAPSHOT_INGEST_SQL = f"""WITH norm AS (
+  SELECT {_BLANK_FREE},
+    trim(CASE WHEN trim(breeding_code) = '' THEN NULL ELSE breeding_code END) AS breeding_code,
+    last_edited_date, observation_date
+  FROM observations),
+kept AS (
+  SELECT * FROM norm WHERE global_unique_identifier IS NOT NULL AND sampling_event_identifier IS NOT NULL
+    AND observer_id IS NOT NULL AND observation_date IS NOT NULL),
+latest AS (
+  SELECT DISTINCT k.* FROM kept k
+  JOIN (SELECT global_unique_identifier AS g, max(last_edited_date) AS m FROM kept GROUP BY 1) x
+    ON k.global_unique_identifier = x.g AND k.last_edited_date = x.m)
+SELECT global_unique_identifier, sampling_event_identifier, observer_id, common_name, category, observation_count,
+  breeding_code, county, time_observations_started, last_edited_date, observation_date,
+  year(observation_date)::INTEGER AS year, month(observation_date)::INTEGER AS month,
+  coalesce(group_identifier, sampling_event_identifier) AS group_id
+FROM latest"""
+
+# The record table after streaming every row through the upsert: latest edit per record.
+SNAPSHOT_STREAM_MERGE_SQL = f"""WITH {CLEAN}
+SELECT DISTINCT global_unique_identifier, last_edited_date, observation_count, sampling_event_identifier FROM clean"""
