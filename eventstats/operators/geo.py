@@ -185,11 +185,16 @@ def district_lists(rows: DataFrame, shapes: DataFrame, keys: Sequence[str] = DIS
 
 
 def region_geometry(shapes: DataFrame, regions: DataFrame) -> DataFrame:
-    """All rings of each region's districts in (country, state, district) order, ring order kept."""
+    """All rings of each region's districts in (country, state, district) order, ring order kept.
+
+    Copies of a polygon row count once; a district listed twice with different
+    rings keeps both sets (ordered by the rings themselves) and counts once.
+    """
     reg = regions.select(F.col("state_name").alias("_rs"), "region")
-    tagged = shapes.join(F.broadcast(reg), shapes["state_name"].eqNullSafe(reg["_rs"]), "left")
+    rows = shapes.select(*DISTRICT_KEY, "rings").distinct()
+    tagged = rows.join(F.broadcast(reg), rows["state_name"].eqNullSafe(reg["_rs"]), "left")
     grouped = tagged.groupBy("region").agg(
-        F.count("*").cast("bigint").alias("districts"),
+        F.count_distinct(*DISTRICT_KEY).cast("bigint").alias("districts"),
         F.array_sort(F.collect_list(F.struct(*DISTRICT_KEY, "rings"))).alias("_m"))
     return grouped.select("region", "districts",
                           F.flatten(F.transform("_m", lambda s: s["rings"])).alias("rings"))

@@ -538,15 +538,16 @@ SELECT locality_id, district_name, state_name, country FROM located"""
 
 _REGION_CODES = ", ".join(f"('{code}', '{region}')" for region, codes in params.NATIONAL_REGIONS.items()
                           for code in codes)
-_REGIONED = f"""pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
-{_EDGES},
-{_located('pts')},
-codes AS (SELECT * FROM (VALUES {_REGION_CODES}) c(code, region)),
+_REGION_TABLE = f"""codes AS (SELECT * FROM (VALUES {_REGION_CODES}) c(code, region)),
 regions AS (
   SELECT a.name AS state_name, min(c.region) AS region
   FROM admin_units a LEFT JOIN codes c ON c.code = a.code
   WHERE length(a.code) - length(replace(a.code, '-', '')) = 1
-  GROUP BY a.name),
+  GROUP BY a.name)"""
+_REGIONED = f"""pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+{_REGION_TABLE},
 rr AS (
   SELECT w.*, l.state_name, l.district_name, r.region
   FROM win w JOIN located l USING (locality_id)
@@ -662,3 +663,13 @@ FROM latest"""
 # The record table after streaming every row through the upsert: latest edit per record.
 SNAPSHOT_STREAM_MERGE_SQL = f"""WITH {CLEAN}
 SELECT DISTINCT global_unique_identifier, last_edited_date, observation_count, sampling_event_identifier FROM clean"""
+
+# Each national report region with its member districts (copies of a polygon
+# row once) and all their rings in (country, state, district) order.
+REGION_GEOMETRY_SQL = f"""WITH {_REGION_TABLE},
+tagged AS (
+  SELECT DISTINCT d.country, d.state_name, d.district_name, d.rings, r.region
+  FROM district_shapes d LEFT JOIN regions r ON r.state_name = d.state_name)
+SELECT region, count(DISTINCT (country, state_name, district_name))::BIGINT AS districts,
+       flatten(list(rings ORDER BY country, state_name, district_name, rings)) AS rings
+FROM tagged GROUP BY region"""

@@ -29,10 +29,23 @@ def _norm(v):
             return "nan"
         return round(v, 6)
     if hasattr(v, "asDict"):
-        return str(v.asDict(recursive=True))
+        return _canon(v.asDict(recursive=True))
+    if isinstance(v, (dict, list, tuple)):
+        return _canon(v)
     return v
 
 
+def _canon(v) -> str:
+    """Nested values as one text, the same for Spark rows and DuckDB structs and lists."""
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return "{" + ", ".join(f"{k}: {_canon(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, (list, tuple)):
+        return "[" + ", ".join(_canon(x) for x in v) + "]"
+    return repr(v)
+
+
 def _key(row):
     return tuple((x is None, str(x)) for x in row)
 
