@@ -673,3 +673,32 @@ tagged AS (
 SELECT region, count(DISTINCT (country, state_name, district_name))::BIGINT AS districts,
        flatten(list(rings ORDER BY country, state_name, district_name, rings)) AS rings
 FROM tagged GROUP BY region"""
+
+# Checklists per polygon state of the mountain event (0 without rows) with the
+# multi-country state map class from the second break table.
+STATE_MAP_CLASSES_SQL = f"""{_prefix(MULTI.short_code, MULTI.edition)},
+pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+per AS (
+  SELECT l.country, l.state_name, count(DISTINCT w.sampling_event_identifier) AS lists
+  FROM win w JOIN located l USING (locality_id) WHERE l.district_name IS NOT NULL
+  GROUP BY l.country, l.state_name),
+tot AS (
+  SELECT d.country, d.state_name, coalesce(p.lists, 0) AS lists
+  FROM (SELECT DISTINCT country, state_name FROM district_shapes) d
+  LEFT JOIN per p USING (country, state_name)),
+top AS (SELECT max(lists) AS m FROM tot),
+breaks AS (
+  SELECT list_append(CASE
+    WHEN m BETWEEN 0 AND 200 THEN [0, 1, 10, 40, 100]
+    WHEN m BETWEEN 200 AND 500 THEN [0, 1, 20, 50, 150]
+    WHEN m BETWEEN 500 AND 1000 THEN [0, 30, 100, 200, 400]
+    WHEN m BETWEEN 1000 AND 2000 THEN [0, 10, 50, 100, 250, 1000]
+    WHEN m BETWEEN 2000 AND 4000 THEN [0, 30, 80, 200, 500, 1000, 2000]
+    WHEN m BETWEEN 4000 AND 8000 THEN [0, 30, 100, 200, 500, 1000, 2000, 4000]
+    ELSE [0, 50, 200, 500, 1000, 3000, 6000] END, m) AS b
+  FROM top)
+SELECT t.country, t.state_name, t.lists::BIGINT AS lists,
+       list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
+FROM tot t, breaks b"""
