@@ -702,3 +702,23 @@ breaks AS (
 SELECT t.country, t.state_name, t.lists::BIGINT AS lists,
        list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
 FROM tot t, breaks b"""
+
+# Checklists per registered campus with rows, with the campus map class: no
+# class while the largest campus total is below 200.
+CAMPUS_MAP_CLASSES_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+{_CAMPUS_WIN},
+tot AS (SELECT campus, count(DISTINCT sampling_event_identifier) AS lists FROM cw GROUP BY campus),
+top AS (SELECT max(lists) AS m FROM tot),
+breaks AS (
+  SELECT CASE WHEN m >= 200 THEN list_append(CASE
+    WHEN m BETWEEN 200 AND 300 THEN [0, 20, 50, 90, 150]
+    WHEN m BETWEEN 300 AND 500 THEN [0, 30, 80, 150, 250]
+    WHEN m BETWEEN 500 AND 1000 THEN [0, 30, 100, 200, 400]
+    WHEN m BETWEEN 1000 AND 2000 THEN [0, 10, 50, 100, 250, 1000]
+    WHEN m BETWEEN 2000 AND 4000 THEN [0, 30, 80, 200, 500, 1000, 2000]
+    WHEN m BETWEEN 4000 AND 8000 THEN [0, 30, 100, 200, 500, 1000, 2000, 4000]
+    WHEN m >= 8000 THEN [0, 50, 200, 500, 1000, 3000, 6000] END, m) END AS b
+  FROM top)
+SELECT t.campus, t.lists::BIGINT AS lists,
+       list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
+FROM tot t, breaks b"""
