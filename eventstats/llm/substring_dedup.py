@@ -140,8 +140,9 @@ def repeated_spans(spark: SparkSession, rows: DataFrame, window: int, kmer: int)
     edges = stored(spark, known.join(opened, ["doc_id", "text_hash"]).mapInArrow(
         lambda batches: (edges_of(part, text, window) for part, text in slices(batches)),
         "doc_id long, text_hash long, start long, edge long, edge_check long"))
-    firsts = edges.groupBy("edge", "edge_check").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
+    # stored, so that the join below can split an edge that very many documents hold
+    firsts = stored(spark, edges.groupBy("edge", "edge_check").agg(
+        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc"))
     single = edges.join(firsts, ["edge", "edge_check"]).where("doc_id > first_doc").select(
         "doc_id", "text_hash", "start", F.lit(1).cast("long").alias("edges"))
     return _spans(met.where("repeated").drop("repeated").unionByName(single))
