@@ -90,11 +90,14 @@ def tokenised(docs: DataFrame, tokenizer: str, bounds: list[int]) -> DataFrame:
 
 
 def range_bounds(docs: DataFrame, tokenizer: str, partitions: int) -> list[int]:
-    """Curve positions that split the documents evenly, from a sample whose size follows the partitions."""
+    """Curve positions with about as many tokens between each two, from a sample whose size follows the partitions."""
     share = min(1.0, SAMPLES_PER_PARTITION * partitions / max(1, docs.count()))
     sample = docs.sample(share, seed=11) if share < 1 else docs
-    seen = np.sort([r.curve for r in tokenised(sample, tokenizer, []).select("curve").collect()])
-    return seen[[len(seen) * i // partitions for i in range(1, partitions)]].tolist() if len(seen) else []
+    seen = sorted(tokenised(sample, tokenizer, []).select("curve", F.length("ids")).collect())
+    if not seen:
+        return []
+    curve, tokens = np.array(seen, np.int64).T
+    return curve[np.searchsorted(np.cumsum(tokens), tokens.sum() * np.arange(1, partitions) / partitions)].tolist()
 
 
 def fill_sequences(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
