@@ -115,6 +115,8 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     names = document_names(spark, rows)
     digests = rows.select("row", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
     named = stored(spark, digests.join(names, "row")).withColumn("doc_id", F.col("row.doc_id"))
-    groups = named.groupBy("rounds", "name").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # stored, so that the join below can split a text that very many documents have
+    groups = stored(spark, named.groupBy("rounds", "name").agg(
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     return named.join(groups, ["rounds", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
