@@ -129,12 +129,15 @@ def near_links(classes: DataFrame, max_bits: int, block: int = LIST_BLOCK) -> Da
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     index = classes.select("doc_id", "fingerprint", F.posexplode(
         F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("place", "shared"))
-    long_lists = index.groupBy("place", "shared").count().where(F.col("count") > block).select(
-        "place", "shared", F.ceil(F.col("count") / block).alias("blocks"))
+    # lists are counted in buckets, of which there are few; a bucket that is too full has all its lists split
+    buckets = max(1, 16 * len(masks) * classes.count() // block)
+    index = index.withColumn("bucket", F.pmod(F.xxhash64("place", "shared"), F.lit(buckets)))
+    full = stored(classes.sparkSession, index.groupBy("bucket").count().where(F.col("count") > block).select(
+        "bucket", F.ceil(F.col("count") / block).alias("blocks")))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
     pair = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                        lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
-    dealt = index.join(long_lists, ["place", "shared"], "left").select(
+    dealt = index.join(full, "bucket", "left").select(
         "place", "shared", "fingerprint", "doc_id",
         F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pair)).alias("part"))
     ordered = dealt.repartition("place", "shared", "part").sortWithinPartitions("place", "shared", "part")

@@ -16,7 +16,7 @@ import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 2
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 600_000
 
 
 def default_tokenizer() -> str:
@@ -66,9 +66,10 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without an end mark."""
-        if len(self.words) > CACHE_WORDS:
-            self.words, self.stems = {}, {"": b""}
         words = [t.split() for t in texts]
+        if len(self.words) > CACHE_WORDS:  # start anew with the words that are in use
+            in_use = set(chain.from_iterable(words)).intersection(self.words)
+            self.words, self.stems = {w: self.words[w] for w in in_use}, {"": b""}
         new = set(chain.from_iterable(words)).difference(self.words)
         if new:
             self._learn(list(new))
