@@ -22,7 +22,7 @@ from eventstats.llm.batches import as_bytes, carried, slices, stored
 
 MIN_CHARS = 10
 SHARD_KEYS = 250_000
-PROBES_PER_COPY = 1_000_000
+PROBES_PER_COPY = 200_000
 BITS_PER_KEY = 1.6
 
 
