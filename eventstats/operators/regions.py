@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.columns import SEI, dash_count
 
@@ -106,6 +107,31 @@ def active_subregions(rows: DataFrame, admin_units: DataFrame, unit: str, level:
         F.lit(LEVEL_NAME[level]).alias("level"), F.col("active").cast("bigint"), F.col("total").cast("bigint"))
 
 
+def region_ranking(rows: DataFrame, admin_units: DataFrame, unit: str) -> DataFrame:
+    """The unit's children with rows, ranked by complete outings and by species, with the counts of every day.
+
+    Each row gives tokens (child, metric, day, value); their distinct counts
+    spread over many tasks, and what is ranked is one row per child and metric.
+    """
+    kids = admin_children(admin_units, unit).select(F.col("code").alias("region"), F.col("name").alias("region_name"))
+    mine = rows.withColumn("region", F.col(LEVEL_COLUMN[min(unit_level(unit) + 1, 2)])).join(F.broadcast(kids), "region")
+    outing = F.when(F.col("all_species_reported") == 1, F.coalesce("group_identifier", SEI))
+    species = F.when(F.col("category").isin("species", "issf"), F.col("common_name"))
+    tokens = mine.select("region", "region_name", "observation_date", F.inline(F.array(
+        F.struct(F.lit("checklists").alias("metric"), outing.alias("item")),
+        F.struct(F.lit("species").alias("metric"), species.alias("item"))))).distinct()
+    keys = ["metric", "region", "region_name"]
+    daily = tokens.groupBy(*keys, "observation_date").agg(F.count("item").alias("n"))
+    totals = tokens.select(*keys, "item").distinct().groupBy(*keys).agg(F.count("item").alias("value"))
+    # an event has a few days, and a unit a few hundred children
+    days = daily.groupBy("metric").agg(F.sort_array(F.collect_set("observation_date")).alias("days"))
+    counts = daily.groupBy("metric", "region").agg(F.map_from_entries(F.collect_list(F.struct("observation_date", "n"))).alias("on"))
+    order = Window.partitionBy("metric").orderBy(F.desc("value"), "region")
+    by_day = F.transform("days", lambda day: F.coalesce(F.col("on")[day], F.lit(0).cast("long")))
+    return totals.join(counts, ["metric", "region"]).join(days, "metric").select(
+        "metric", F.row_number().over(order).alias("rank"), "region", "region_name", "value", by_day.alias("by_day"))
+
+
 def attach_region(rows: DataFrame, regions: DataFrame, state_col: str = "state_name") -> DataFrame:
     """Add ``region`` from a (state_name, region) table; a null state matches a null entry.
 

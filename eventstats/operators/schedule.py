@@ -90,27 +90,16 @@ def window_days(windows: Iterable[tuple[dt.date, dt.date]]) -> list[dt.date]:
     return sorted(days)
 
 
-# Above this many windows, a date test is a set lookup rather than a chain of ranges.
-MAX_RANGE_CHAIN = 4
-
-
 def date_in_windows(windows: Iterable[tuple[dt.date, dt.date]], date_col: str = "observation_date") -> Column:
     """Literal date predicate; Catalyst pushes its range part into the Parquet scan.
 
-    A few windows are a chain of ranges. Many windows (every edition of an
-    event, a whole schedule) become the overall first..last range, which prunes
-    Parquet row groups, and a hash-set lookup of the window days: a long OR
-    chain is evaluated term by term for every row.
+    The overall first..last range prunes Parquet row groups, and a set lookup of
+    the window days decides, however many windows there are.
     """
     windows = list(windows)
     c = F.col(date_col)
     if not windows:
         return F.lit(False)
-    if len(windows) <= MAX_RANGE_CHAIN:
-        cond = F.lit(False)
-        for start, end in windows:
-            cond = cond | c.between(F.lit(start), F.lit(end))
-        return cond
     first = min(start for start, _ in windows)
     last = max(end for _, end in windows)
     return c.between(F.lit(first), F.lit(last)) & c.isin(window_days(windows))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..functions.columns import count_distinct_with_null
 from .stats import MEASURES
@@ -62,7 +63,7 @@ def _axis_rule(span: Column, low: Column) -> tuple[Column, Column]:
     """(step, digits) for a value range: the larger the range, the coarser the ticks."""
     step = (F.when(span <= 100, 20.0).when(span <= 500, 100.0).when(span <= 1000, 200.0)
             .when(span <= 2000, 500.0).when(span <= 10000, 1000.0)
-            .otherwise(low * F.floor(F.floor(F.col("_max") / low) / 5)))
+            .otherwise(low * F.floor(F.floor(F.try_divide(F.col("_max"), low)) / 5)))
     digits = (F.when(span <= 100, -1).when(span <= 2000, -2).otherwise(-3))
     return step, digits
 
@@ -72,7 +73,8 @@ def axis_breaks(long: DataFrame, key: str = "metric", value: str = "value") -> D
 
     Ticks run from a rounded low to a rounded high end by a step chosen from the
     range; rounding is half-to-even at tens, hundreds or thousands. When the
-    step is not positive or the ends cross, there are no ticks (null).
+    step is not positive or unknown (a wide range from 0) or the ends cross, there
+    are no ticks (null).
     """
     span = long.groupBy(key).agg(F.min(value).cast("double").alias("_min"),
                                  F.max(value).cast("double").alias("_max"))
@@ -97,3 +99,22 @@ def axis_breaks(long: DataFrame, key: str = "metric", value: str = "value") -> D
                                    lambda k: F.col("_low") + k * F.col("_step")))
     return ends.select(key, F.col("_min").alias("min_value"), F.col("_max").alias("max_value"),
                        F.col("_step").alias("step"), ticks.alias("breaks"))
+
+
+def birder_retention(rows: DataFrame) -> DataFrame:
+    """(edition, participants, newcomers, stayed, came_back) from rows with edition and observer_id.
+
+    A birder who took part before either stayed, from the latest earlier edition
+    with rows, or came back after missing it.
+    """
+    seen = rows.select("edition", "observer_id").distinct()
+    turn = F.dense_rank().over(Window.orderBy("edition"))
+    # one row per edition of the schedule
+    turns = seen.select("edition").distinct().withColumn("turn", turn)
+    own = Window.partitionBy("observer_id").orderBy("turn")
+    last = seen.join(F.broadcast(turns), "edition").withColumn("last", F.lag("turn").over(own))
+    count = lambda when: F.count(F.when(when, 1)).cast("bigint")
+    return last.groupBy("edition").agg(
+        F.count("*").cast("bigint").alias("participants"), count(F.col("last").isNull()).alias("newcomers"),
+        count(F.col("last") == F.col("turn") - 1).alias("stayed"),
+        count(F.col("last") < F.col("turn") - 1).alias("came_back"))

@@ -7,7 +7,9 @@ simple count; every query function takes its event as an argument.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import dash_count
@@ -44,8 +46,6 @@ NATIONAL_REGIONS = {
     "East": ["IN-AR", "IN-NL", "IN-MN", "IN-TR", "IN-MZ", "IN-SK", "IN-WB", "IN-AS", "IN-ML"],
     "A&N": ["IN-AN", "IN-LD"],
 }
-# Display order of the national regions.
-NATIONAL_REGION_ORDER = ["A&N", "Central", "East", "Himalaya", "North", "South", "West"]
 
 # Multi-country mountain report: regions by Indian state code, or by whole country.
 MOUNTAIN_REGIONS = {
@@ -54,12 +54,6 @@ MOUNTAIN_REGIONS = {
     "Eastern Region": ["IN-AR", "IN-SK", "IN-WB", "IN-AS"],
 }
 MOUNTAIN_REGION_COUNTRIES = {"Central Region": "Nepal", "Eastern Region": "Bhutan"}
-# Indian states inside the mountain count as a whole.
-MOUNTAIN_STATES = ["IN-LA", "IN-JK", "IN-HP", "IN-UT", "IN-SK", "IN-AR"]
-# Countries whose every state is inside the mountain count.
-MOUNTAIN_COUNTRIES = ["Nepal", "Bhutan"]
-# Single districts inside the mountain count whose state is not (none by default).
-MOUNTAIN_DISTRICTS: tuple[str, ...] = ()
 
 
 def _code_table(spark: SparkSession, mapping: dict[str, list[str]], label: str) -> DataFrame:
@@ -90,8 +84,16 @@ def mountain_region_table(spark: SparkSession, admin_units: DataFrame, shapes: D
     return indian.unionByName(foreign).groupBy("state_name").agg(F.min("region").alias("region"))
 
 
-def mountain_state_list(admin_units: DataFrame, shapes: DataFrame) -> list[str]:
-    """Names of the states inside the mountain count: listed Indian states and all of Nepal and Bhutan."""
-    indian = state_names(admin_units).where(F.col("code").isin(MOUNTAIN_STATES)).select("state_name")
-    foreign = shapes.where(F.col("country").isin(MOUNTAIN_COUNTRIES)).select("state_name")
-    return sorted({r.state_name for r in indian.unionByName(foreign).distinct().collect()})
+def in_mountain_scope(mountain_districts: DataFrame, states: Sequence[str] | None = None,
+                      districts: Sequence[str] | None = None) -> Column:
+    """Whether a located row lies in a state or district of the mountain count.
+
+    The lists default to the states that take part as a whole and the single
+    districts of others, a few hundred names from the count's own table.
+    """
+    listed = mountain_districts.select("state_name", "district_name", "whole_state").distinct().collect() \
+        if states is None or districts is None else []
+    states = {r.state_name for r in listed if r.whole_state} if states is None else states
+    districts = {r.district_name for r in listed if not r.whole_state} if districts is None else districts
+    return (F.coalesce(F.col("state_name").isin(sorted(states)), F.lit(False))
+            | F.coalesce(F.col("district_name").isin(sorted(districts)), F.lit(False)))

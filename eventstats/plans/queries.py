@@ -8,6 +8,7 @@ are ever read to the driver.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ from ..functions.columns import GUID, SEI, migratory_month, migratory_year
 from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
                          schedule, stats, trend)
 from ..operators.schedule import Event
-from ..session import work_path
+from ..session import checkpoint_root, work_path
 from ..sources import ingest
 from ..streaming import jobs
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 from . import params
 
 MC = prepare.MEASURE_COLUMNS
@@ -469,27 +470,60 @@ def state_coverage(spark: SparkSession, base: str, event: Event = params.MULTIRE
 
 def multiregional_scope(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT,
                         states: Sequence[str] | None = None,
-                        districts: Sequence[str] = params.MOUNTAIN_DISTRICTS) -> DataFrame:
+                        districts: Sequence[str] | None = None) -> DataFrame:
+    """Event rows inside the mountain count; by default the states and districts of its table of districts."""
     t = _tables(spark, base)
-    if states is None:
-        states = params.mountain_state_list(t.admin_units, t.district_shapes)
     rows = geo.with_district(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes,
                              places=_places(t, event))
-    keep = (F.coalesce(F.col("state_name").isin(list(states)), F.lit(False))
-            | F.coalesce(F.col("district_name").isin(list(districts)), F.lit(False)))
-    return rows.where(keep).select(GUID, F.col("map_country").alias("country"), "state_name", "district_name")
+    return rows.where(params.in_mountain_scope(t.mountain_districts, states, districts)).select(GUID, F.col("map_country").alias("country"), "state_name", "district_name")
+
+
+def region_ranking(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,
+                   unit: str | None = None) -> DataFrame:
+    """A unit's states or districts ranked by checklists and by species; each list is also written as CSV."""
+    t = _tables(spark, base)
+    unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
+    rows = _rows(t, event, [regions.LEVEL_COLUMN[min(regions.unit_level(unit) + 1, 2)], "observation_date"])
+    ranked = regions.region_ranking(rows, t.admin_units, unit)
+    folder = f"{work_path(spark, 'ranking')}/{event.short_code}/{event.edition}"
+    for metric in ("checklists", "species"):
+        listed = ranked.where(F.col("metric") == metric).withColumn("by_day", F.col("by_day").cast("string"))
+        ingest.publish(spark, listed.orderBy("rank").coalesce(1), f"{folder}/{metric}", fmt="csv")
+    return ranked
+
+
+def birder_retention(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code) -> DataFrame:
+    """Per edition: birders who are new, stayed from the last edition with rows, or came back after a gap."""
+    seen = _edition_rows_of_birders(_tables(spark, base), short_code)
+    return trend.birder_retention(seen)
+
+
+def _edition_rows_of_birders(t: Tables, short_code: str) -> DataFrame:
+    return prepare.edition_rows(t, short_code, None, ["observer_id"], spare=False)
+
+
+def state_first_records(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """Species that the event found in a state with no record there before the event began."""
+    t = _tables(spark, base)
+    columns = ["state_code", "common_name", "category", "exotic_code", "observation_date"]
+    rows = prepare.event_rows(t, event, columns)
+    begins = min((start for start, _ in prepare.windows_of(t, event)), default=None)
+    earlier = prepare.clean_rows(t, columns).where(F.col("observation_date") < F.lit(begins).cast("date"))
+    return frequency.first_records(rows, earlier)
 
 
 # ---------------------------------------------------------------- snapshot handling
 
 def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """The clean observation table an ingest run writes, as a lazy frame."""
-    return ingest.snapshot_ingest_frame(_tables(spark, base).observations)
+    """Load the export into a new clean table, rows without a required field into quarantine; returns the table."""
+    work = work_path(spark, "ingest")
+    ingest.ingest_snapshot(spark, base, f"{work}/observations", f"{work}/quarantine")
+    return ingest.read_published(spark, f"{work}/observations").select(*ingest.INGEST_COLUMNS)
 
 
 def snapshot_quality_report(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return ingest.quality_report(t.observations, t.observers)
+    return ingest.quality_report(t.observations, t.observers, fail_on_missing=True)
 
 
 def approx_participants_by_state(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
@@ -505,7 +539,7 @@ def approx_participants_by_state(spark: SparkSession, base: str, rsd: float = 0.
         F.approx_count_distinct(SEI, rsd).cast("bigint").alias("lists"))
 
 
-def approx_species_frequency(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_species_frequency(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
     """Estimated share of complete outings reporting each species per state, whole snapshot.
 
     Both distinct counts are HyperLogLog++ sketches merged map-side, so no
@@ -553,14 +587,16 @@ def event_report_run(spark: SparkSession, base: str, out: str | None = None,
                      release_year: int = params.CURRENT_EDITION, release_months: Sequence[int] = (2,)) -> DataFrame:
     """Reports of every event due in the release months, resumable (see ``reports.run_due_reports``)."""
     from .reports import run_due_reports
-    return run_due_reports(spark, base, out or work_path(spark, "runs"), release_year, release_months)
+    # the same folder for the same tables, so that a run called again goes on where the last one stopped
+    default_out = f"{checkpoint_root(spark)}/eventstats/runs/{hashlib.sha256(base.encode()).hexdigest()[:16]}"
+    return run_due_reports(spark, base, out or default_out, release_year, release_months)
 
 
 def live_event_tally(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     """Checklists and birders per state from the observation table read as a stream."""
     windows = schedule.event_windows(_tables(spark, base).event_schedule, event)
     work = work_path(spark, "tally")
-    stream = jobs.observation_stream(spark, base, "observations.parquet")
+    stream = jobs.observation_stream(spark, table_path(base, "observations"))
     jobs.live_tally(stream, windows, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
     return jobs.tally_from_sink(spark, f"{work}/sink")
 
@@ -568,6 +604,6 @@ def live_event_tally(spark: SparkSession, base: str, event: Event = params.NATIO
 def snapshot_stream_merge(spark: SparkSession, base: str) -> DataFrame:
     """The record table kept by streaming the observation table through the upsert job."""
     work = work_path(spark, "stream-merge")
-    stream = jobs.observation_stream(spark, base, "observations.parquet")
+    stream = jobs.observation_stream(spark, table_path(base, "observations"))
     jobs.stream_merge(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return ingest.read_published(spark, f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)

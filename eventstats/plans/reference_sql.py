@@ -621,20 +621,16 @@ WHERE state_code IS NOT NULL AND EXISTS (
     AND c.observation_date BETWEEN s.start_date AND s.end_date)
 GROUP BY state_code"""
 
-# Rows of the mountain event whose place lies in a listed Indian state or in
-# Nepal or Bhutan (state names from the admin list and the polygons).
-_MOUNTAIN_CODES = ", ".join(f"'{c}'" for c in params.MOUNTAIN_STATES)
-_MOUNTAIN_COUNTRIES = ", ".join(f"'{c}'" for c in params.MOUNTAIN_COUNTRIES)
+# Rows of the mountain event whose place lies in a state that takes part as a
+# whole, or in a listed district.
 MULTIREGIONAL_SCOPE_SQL = f"""{_prefix(MULTI.short_code, MULTI.edition)},
 pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
 {_EDGES},
-{_located('pts')},
-scope AS (
-  SELECT name AS state_name FROM admin_units WHERE code IN ({_MOUNTAIN_CODES})
-  UNION SELECT state_name FROM district_shapes WHERE country IN ({_MOUNTAIN_COUNTRIES}))
+{_located('pts')}
 SELECT w.global_unique_identifier, l.country, l.state_name, l.district_name
 FROM win w JOIN located l USING (locality_id)
-WHERE l.state_name IN (SELECT state_name FROM scope)"""
+WHERE l.state_name IN (SELECT state_name FROM mountain_districts WHERE whole_state = 1)
+  OR l.district_name IN (SELECT district_name FROM mountain_districts WHERE whole_state = 0)"""
 
 _TEXT = ["global_unique_identifier", "sampling_event_identifier", "observer_id", "common_name", "category",
          "observation_count", "county", "time_observations_started", "group_identifier"]
@@ -722,3 +718,48 @@ breaks AS (
 SELECT t.campus, t.lists::BIGINT AS lists,
        list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
 FROM tot t, breaks b"""
+
+# The children of the simple event's unit (states of the country) ranked by
+# complete outings and by species, with the counts of every day that has rows.
+REGION_RANKING_SQL = f"""{_prefix(SIMPLE.short_code, SIMPLE.edition)},
+mine AS (SELECT w.*, u.code, u.name FROM win w JOIN admin_units u ON u.code = w.state_code AND u.code LIKE 'IN-%'),
+items AS (
+  SELECT 'checklists' AS metric, code, name, observation_date AS day,
+    CASE WHEN all_species_reported = 1 THEN group_id END AS item FROM mine
+  UNION ALL
+  SELECT 'species', code, name, observation_date,
+    CASE WHEN category IN ('species', 'issf') THEN common_name END FROM mine),
+days AS (SELECT DISTINCT day FROM items),
+daily AS (
+  SELECT i.metric, i.code, d.day, count(DISTINCT CASE WHEN i.day = d.day THEN i.item END) AS n
+  FROM items i CROSS JOIN days d GROUP BY ALL),
+totals AS (SELECT metric, code, name, count(DISTINCT item) AS value FROM items GROUP BY ALL)
+SELECT t.metric, row_number() OVER (PARTITION BY t.metric ORDER BY t.value DESC, t.code)::INTEGER AS rank,
+  t.code AS region, t.name AS region_name, t.value,
+  (SELECT list(n ORDER BY day) FROM daily d WHERE d.metric = t.metric AND d.code = t.code) AS by_day
+FROM totals t"""
+
+# New, staying and returning birders per edition of the national count.
+BIRDER_RETENTION_SQL = f"""WITH {CLEAN},
+{EXCLUDED_ALL},
+{_editions(NATIONAL.short_code)},
+seen AS (SELECT DISTINCT edition, observer_id FROM win),
+last AS (SELECT edition, (SELECT max(edition) FROM seen p WHERE p.edition < s.edition) AS previous
+         FROM (SELECT DISTINCT edition FROM seen) s),
+marked AS (
+  SELECT s.edition, (SELECT min(edition) FROM seen f WHERE f.observer_id = s.observer_id) = s.edition AS is_new,
+    EXISTS (SELECT 1 FROM seen p WHERE p.observer_id = s.observer_id AND p.edition = l.previous) AS was_there
+  FROM seen s JOIN last l USING (edition))
+SELECT edition, count(*) AS participants, count(*) FILTER (is_new) AS newcomers, count(*) FILTER (was_there) AS stayed,
+  count(*) FILTER (NOT is_new AND NOT was_there) AS came_back
+FROM marked GROUP BY edition"""
+
+# Species that the national count found in a state with no earlier record there.
+STATE_FIRST_RECORDS_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)}
+SELECT state_code, common_name, min(observation_date) AS first_date, count(DISTINCT sampling_event_identifier) AS lists
+FROM win w
+WHERE category = 'species' AND exotic_code IS DISTINCT FROM 'X' AND NOT EXISTS (
+  SELECT 1 FROM clean c WHERE c.state_code = w.state_code AND c.common_name = w.common_name AND c.category = 'species'
+    AND c.exotic_code IS DISTINCT FROM 'X' AND c.observation_date < (
+      SELECT min(start_date) FROM event_schedule WHERE short_code = '{NATIONAL.short_code}' AND edition = {NATIONAL.edition}))
+GROUP BY state_code, common_name"""

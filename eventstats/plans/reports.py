@@ -100,17 +100,14 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
 
 def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.MULTIREGIONAL_EVENT,
                          states: Sequence[str] | None = None,
-                         districts: Sequence[str] = params.MOUNTAIN_DISTRICTS) -> dict[str, DataFrame]:
-    """All tables of the multi-country mountain report, over the rows inside its scope."""
-    if states is None:
-        states = params.mountain_state_list(t.admin_units, t.district_shapes)
-    located = geo.with_district(_frame(t, event), t.district_shapes)
-    inside = (F.coalesce(F.col("state_name").isin(list(states)), F.lit(False))
-              | F.coalesce(F.col("district_name").isin(list(districts)), F.lit(False)))
-    rows = t.hold(located.where(inside))
+                         districts: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """All tables of the multi-country mountain report, over the rows inside its scope, earlier editions too."""
+    inside = params.in_mountain_scope(t.mountain_districts, states, districts)
+    rows = t.hold(geo.with_district(_frame(t, event), t.district_shapes).where(inside))
     birders = _birders_only(rows, t)
     regioned = regions.attach_region(rows, params.mountain_region_table(spark, t.admin_units, t.district_shapes))
-    history = _history(t, event.short_code, ["country", "county_code"])
+    past = _history(t, event.short_code, ["country", "county_code", "latitude", "longitude"])
+    history = t.hold(geo.with_district(past, t.district_shapes).where(inside))
     by_country_year = stats.headline_measures(history, ["country", "edition"])
     by_year = stats.headline_measures(history, ["edition"])
     yearly = trend.yearly_metrics_long(by_year)
@@ -164,6 +161,8 @@ def simple_tables(spark: SparkSession, t: Tables, event: Event = params.SIMPLE_E
         "notable_top10": notable,
         "best_worst_day": presence.best_worst_day(mine),
         "active_subregions": subregions,
+        "species_list": priority.species_list(mine, t.taxonomy),
+        "region_ranking": regions.region_ranking(rows, t.admin_units, unit),
         "event_statements": priority.event_statements(
             stats.headline_measures(mine), presence.best_worst_day(mine), subregions, notable,
             names[0]["name"] if names else unit, multi),

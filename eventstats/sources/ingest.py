@@ -90,6 +90,8 @@ def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None,
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
     if partition_by:
+        # a partition's rows come from few tasks, so it gets few files however many tasks there are
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").format(fmt)
         writer = writer.partitionBy(*partition_by)
     writer.save(staging)
     fs, _ = filesystem(spark, root)
@@ -139,12 +141,6 @@ def ingest_snapshot(spark: SparkSession, export_dir: str, target: str,
     return IngestCounts(read=read_n, dropped=dropped, kept=table.count())
 
 
-def snapshot_ingest_frame(export: DataFrame) -> DataFrame:
-    """The clean table's content for an export, as the columns a report reads."""
-    clean, _ = clean_export(export)
-    return clean.select(*INGEST_COLUMNS)
-
-
 # ---------------------------------------------------------------- quality report
 
 QUALITY_ISSUES = ["exact_repeat", "revised", "blank_county", "null_county", "null_time", "x_count",
@@ -213,24 +209,23 @@ def merge_counts(current: DataFrame, merged: DataFrame) -> DataFrame:
 def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=None) -> dict:
     """Upsert ``newer`` into the versioned table at ``table_path`` with one atomic rename.
 
-    The merged result becomes the table's newest version; a stop before the
-    rename leaves the current version in place, and a rerun merges again to the
-    same result.
+    The merged result becomes the table's newest version, partitioned as before;
+    a stop before the rename leaves the current version in place, and a rerun
+    merges again to the same result.
     """
     version = current_version(spark, table_path)
-    if version is not None:
-        current = spark.read.parquet(version)
-        merged = merge_versions(current, newer, columns)
-        counts = merge_counts(current, merged).first()
-        result = {"inserted": counts["inserted"], "updated": counts["updated"]}
-    else:
-        merged = merge_versions(newer, newer.limit(0), columns)
-        result = {"inserted": None, "updated": 0}
-    publish(spark, merged, table_path)
-    if result["inserted"] is None:
-        result["inserted"] = read_published(spark, table_path).count()
-    return result
-
-
-__all__ = ["ingest_snapshot", "snapshot_ingest_frame", "quality_report", "merge_versions", "merge_into",
+    current = newer.limit(0) if version is None else spark.read.parquet(version)
+    merged = merge_versions(current, newer, columns)
+    publish(spark, merged, table_path, PARTITIONS if set(PARTITIONS) <= set(merged.columns) else None)
+    counts = merge_counts(current, read_published(spark, table_path)).first()
+    return {"inserted": counts["inserted"], "updated": counts["updated"]}
+
+
+def merge_export(spark: SparkSession, table_path: str, export: DataFrame) -> dict:
+    """Clean a newer export as ``ingest_snapshot`` does and upsert it into the clean table, with every column."""
+    clean, _ = clean_export(export)
+    return merge_into(spark, table_path, clean)
+
+
+__all__ = ["ingest_snapshot", "quality_report", "merge_versions", "merge_into", "merge_export",
            "publish", "current_version", "read_published", "clean_export", "IngestCounts"]

@@ -23,19 +23,19 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import SEI
 from ..operators.schedule import date_in_windows
-from ..sources.ingest import MERGE_COLUMNS, merge_into
+from ..sources.ingest import MERGE_COLUMNS, filesystem, merge_into
 from ..sources.tables import OBSERVATIONS
 
 
-def observation_stream(spark: SparkSession, folder: str, pattern: str | None = None,
-                       max_files: int | None = None) -> DataFrame:
-    """Observation files of ``folder`` (those matching ``pattern``) as a stream, with the export's schema."""
+def observation_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """The observation files at ``path``, a folder or a single file, as a stream with the export's schema."""
     reader = spark.readStream.schema(OBSERVATIONS)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    fs, place = filesystem(spark, path)
+    if fs.exists(place) and fs.getFileStatus(place).isFile():  # a stream watches folders
+        reader, path = reader.option("pathGlobFilter", place.getName()), place.getParent().toString()
+    return reader.parquet(path)
 
 
 def stream_merge(stream: DataFrame, table_path: str, checkpoint: str, columns=MERGE_COLUMNS,

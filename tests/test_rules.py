@@ -132,3 +132,10 @@ def test_year_on_year_zero_previous_gives_null(spark):
     by_edition = spark.createDataFrame([(2025, 4)], "edition int, lists_all bigint")
     r = trend.year_on_year(by_edition, 2025, metrics=["lists_all"]).first()
     assert (r.prev, r.cur, r.yoy) == (0.0, 4.0, None)
+
+
+def test_axis_without_ticks_when_a_wide_range_starts_at_zero(spark):
+    from eventstats.operators.trend import axis_breaks
+    rows = spark.createDataFrame([("person_hours", 0.0), ("person_hours", 20000.0)], "metric string, value double")
+    found = axis_breaks(rows).first()
+    assert (found.min_value, found.max_value, found.step, found.breaks) == (0.0, 20000.0, None, None)

@@ -49,7 +49,8 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     ingest.merge_into(spark, two, a, COLS)
     batch = ingest.merge_versions(obs, obs.limit(0), COLS)
     assert _rows(ingest.read_published(spark, one)) == _rows(ingest.read_published(spark, two)) == _rows(batch)
-    assert counts["inserted"] > 0 and counts["updated"] >= 0
+    old, new = ({r[0] for r in x.select("global_unique_identifier").collect()} for x in (a, b))
+    assert counts == {"inserted": len(new - old), "updated": len(new & old)}
 
 
 def test_ingest_is_repeatable(spark, scratch):
@@ -79,6 +80,39 @@ def test_stream_merge_equals_batch_merge(spark):
     assert _rows(streamed) == _rows(batch)
 
 
+def test_streams_read_a_folder_of_part_files_like_a_single_file(spark, scratch):
+    for name in ("observations", "event_schedule"):
+        read_table(spark, data_dir("odd"), name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for query in (queries.snapshot_stream_merge, queries.live_event_tally):
+        assert _rows(query(spark, scratch)) == _rows(query(spark, data_dir("odd")))
+
+
+def test_reports_run_on_a_merged_clean_table(spark, scratch):
+    """An export taken in two parts, the second merged into the first's clean table, reports like the whole."""
+    obs, cut = read_table(spark, data_dir("odd"), "observations"), F.lit(dt.datetime(2022, 1, 1))
+    table = os.path.join(scratch, "clean")
+    for part in (obs.where(F.col("last_edited_date") < cut), obs.where(F.col("last_edited_date") >= cut)):
+        ingest.merge_export(spark, table, part)
+    version = ingest.current_version(spark, table)
+    assert any(n.startswith("year=") for n in os.listdir(version))
+    raw = [_rounded(q(spark, data_dir("odd"))) for q in (queries.overall_stats, queries.stats_by_year)]
+    spark.conf.set(queries.CLEAN_TABLE_SETTING, table)
+    try:
+        assert [_rounded(q(spark, data_dir("odd"))) for q in (queries.overall_stats, queries.stats_by_year)] == raw
+    finally:
+        spark.conf.unset(queries.CLEAN_TABLE_SETTING)
+
+
+def test_mountain_report_history_has_the_scope_of_its_edition(spark):
+    from eventstats.plans.reports import multiregional_tables
+    from eventstats.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    tables = multiregional_tables(spark, t)
+    now, past = tables["overall_stats"].first(), tables["stats_by_country_year"].where("edition = 2025").collect()
+    assert now.lists_all == sum(r.lists_all for r in past) > 0
+    t.release()
+
+
 def test_stream_merge_restarts_without_doubling(spark, scratch):
     src, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
     obs = read_table(spark, data_dir("odd"), "observations")
