@@ -16,7 +16,7 @@ import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 2
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_000_000
 
 
 def default_tokenizer() -> str:
@@ -34,7 +34,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {"": b""}
 
     @classmethod
     def shared(cls, path: str) -> "WordEncoder":
@@ -58,18 +57,18 @@ class WordEncoder:
 
     def _learn(self, new: list[bytes]) -> None:
         parts = [self._parts(w) for w in new]
-        unknown = list({p for pair in parts for p in pair if p not in self.stems})
-        for stem, found in zip(unknown, self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)):
-            self.stems[stem] = np.array(found.ids, "<u2").tobytes()
+        stems = list({p for pair in parts for p in pair})
+        found = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
+        ids = {stem: np.array(x.ids, "<u2").tobytes() for stem, x in zip(stems, found)}
         for word, (stem, tail) in zip(new, parts):
-            self.words[word] = self.stems[stem] + self.stems[tail]
+            self.words[word] = ids[stem] + ids[tail]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without an end mark."""
         words = [t.split() for t in texts]
         if len(self.words) > CACHE_WORDS:  # start anew with the words that are in use
             in_use = set(chain.from_iterable(words)).intersection(self.words)
-            self.words, self.stems = {w: self.words[w] for w in in_use}, {"": b""}
+            self.words = {w: self.words[w] for w in in_use}
         new = set(chain.from_iterable(words)).difference(self.words)
         if new:
             self._learn(list(new))
