@@ -43,6 +43,24 @@ def latest_versions(obs: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return latest.select(GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]])
 
 
+def versions_then_and_now(obs: DataFrame, predicate: Column, columns: Sequence[str], moment: Column) -> DataFrame:
+    """Matching rows that are their record's latest version now, or were at ``moment``.
+
+    The flags ``is_now`` and ``was_then`` tell which; both are settled in the same
+    narrow pass over the export as in ``latest_versions_where``.
+    """
+    candidates = obs.where(predicate).select(GUID, EDITED, *_value_columns(obs, columns))
+    newest = (obs.select(GUID, EDITED)
+              .join(candidates.select(GUID).distinct(), GUID, "left_semi")
+              .groupBy(GUID).agg(F.max(EDITED).alias("_now"),
+                                 F.max(F.when(F.col(EDITED) <= moment, F.col(EDITED))).alias("_then")))
+    flagged = (candidates.join(newest, GUID)
+               .withColumn("is_now", F.col(EDITED) == F.col("_now"))
+               .withColumn("was_then", F.coalesce(F.col(EDITED) == F.col("_then"), F.lit(False)))
+               .drop("_now", "_then"))
+    return flagged.where("is_now or was_then").distinct()
+
+
 def latest_versions_where(obs: DataFrame, predicate: Column,
                           columns: Sequence[str] | None = None) -> DataFrame:
     """Latest versions of the records whose latest version satisfies ``predicate``.

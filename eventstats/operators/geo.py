@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import SEI
+from ..functions.columns import SEI, is_species_category
 
 # Grid cell edge in degrees; districts span a fraction of a degree to a few degrees.
 DEFAULT_CELL = 1.0
@@ -141,12 +141,13 @@ def unique_localities(rows: DataFrame) -> DataFrame:
             .groupBy("locality_id", "latitude", "longitude").agg(F.count("*").cast("bigint").alias("lists")))
 
 
-def class_breaks(m: Column, table) -> Column:
-    """The break array for the largest total ``m``, with ``m`` appended; null when no row fits."""
+def class_breaks(m: Column, table, with_top: bool = True) -> Column:
+    """The break array for the largest total ``m``, ``m`` appended unless told not to; null when no row fits."""
     expr = None
     for low, high, breaks in table:
         fits = (m >= low) if high is None else m.between(low, high)
-        value = F.array_append(F.array(*[F.lit(b).cast("bigint") for b in breaks]), m.cast("bigint"))
+        value = F.array(*[F.lit(b).cast("bigint") for b in breaks])
+        value = F.array_append(value, m.cast("bigint")) if with_top else value
         expr = F.when(fits, value) if expr is None else expr.when(fits, value)
     return expr
 
@@ -184,6 +185,49 @@ def district_lists(rows: DataFrame, shapes: DataFrame, keys: Sequence[str] = DIS
         *keys, F.coalesce("lists", F.lit(0)).cast("bigint").alias("lists"))
 
 
+LAYER_FIGURES = ["species", "lists", "participants", "locations"]
+
+
+def map_layers(located: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Every district and every state of the polygons with the event's figures, map class and rings.
+
+    ``located`` holds event rows with their place's district (``with_district``).
+    Units without rows have zeros; state rows have no district name.
+    """
+    keys = ["level", "country", "state_name", "district_name"]
+    levels = F.inline(F.array(
+        F.struct(F.lit("district").alias("level"), F.col("_d").alias("district_name")),
+        F.struct(F.lit("state").alias("level"), F.lit(None).cast("string").alias("district_name"))))
+    values = [F.when(is_species_category(), F.col("common_name")), F.col(SEI), F.col("observer_id"), F.col("locality_id")]
+    figures = F.array(*[F.struct(F.lit(name).alias("figure"), value.alias("value"))
+                        for name, value in zip(LAYER_FIGURES, values)])
+    # distinct per district first, so that few values are repeated for the state
+    seen = (located.where(F.col("district_name").isNotNull())
+            .select(F.col("map_country").alias("country"), "state_name", F.col("district_name").alias("_d"), F.inline(figures))
+            .where("value is not null").distinct()
+            .select("country", "state_name", "figure", "value", levels).distinct())
+    counts = seen.groupBy(*keys).agg(*[F.count(F.when(F.col("figure") == name, 1)).alias(name) for name in LAYER_FIGURES])
+    units = (shapes.select("country", "state_name", F.col("district_name").alias("_d"), F.explode_outer("rings").alias("ring"))
+             .select("country", "state_name", "ring", levels)
+             .groupBy(*keys).agg(F.array_sort(F.collect_set("ring")).alias("rings")))
+    joined = units.join(counts, [units[k].eqNullSafe(counts[k]) for k in keys], "left").select(
+        *[units[k] for k in keys], *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in LAYER_FIGURES], "rings")
+    # one row per polygon unit, so a window per level stays small
+    top = F.max("lists").over(Window.partitionBy("level"))
+    low = class_low(F.col("lists"), class_breaks(F.col("_top"), DISTRICT_BREAKS, with_top=False))
+    return joined.withColumn("_top", top).select(*keys, *LAYER_FIGURES, low.alias("class_low"), "rings")
+
+
+def geojson_features(layer: DataFrame) -> DataFrame:
+    """One GeoJSON feature as text per row: ``rings`` as a multi-polygon, all other columns as properties."""
+    polygons = F.transform("rings", lambda ring: F.array(F.transform(ring, lambda p: F.array(p["x"], p["y"]))))
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(*[c for c in layer.columns if c != "rings"]).alias("properties"),
+        F.struct(F.lit("MultiPolygon").alias("type"), polygons.alias("coordinates")).alias("geometry"))
+    return layer.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
+
+
 def region_geometry(shapes: DataFrame, regions: DataFrame) -> DataFrame:
     """All rings of each region's districts in (country, state, district) order, ring order kept.
 

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import dash_count
 from ..operators.schedule import Event
 
 NATIONAL_EVENT = Event("GBBC", 2025)
@@ -35,65 +34,32 @@ EVENT_UNIT = {
 TRACKED_SPECIES = ["Common Myna", "Rock Pigeon", "Red-vented Bulbul"]
 SERIES_FIRST_EDITION = 2016
 
-# National report regions. The tables carry invented state names, so each
-# region lists its states by ISO 3166-2 code and the names come from admin_units.
-NATIONAL_REGIONS = {
-    "North": ["IN-PB", "IN-HR", "IN-UP", "IN-DL", "IN-BR", "IN-CH"],
-    "West": ["IN-GJ", "IN-RJ", "IN-DN", "IN-DD"],
-    "Himalaya": ["IN-JK", "IN-LA", "IN-UT", "IN-HP"],
-    "Central": ["IN-MP", "IN-CT", "IN-MH", "IN-JH", "IN-OR"],
-    "South": ["IN-AP", "IN-TG", "IN-KA", "IN-KL", "IN-TN", "IN-GA", "IN-PY"],
-    "East": ["IN-AR", "IN-NL", "IN-MN", "IN-TR", "IN-MZ", "IN-SK", "IN-WB", "IN-AS", "IN-ML"],
-    "A&N": ["IN-AN", "IN-LD"],
-}
-
-# Multi-country mountain report: regions by Indian state code, or by whole country.
-MOUNTAIN_REGIONS = {
-    "Western Region": ["IN-JK", "IN-LA", "IN-HP", "IN-PB", "IN-HR"],
-    "Central Region": ["IN-UT", "IN-UP", "IN-BR"],
-    "Eastern Region": ["IN-AR", "IN-SK", "IN-WB", "IN-AS"],
-}
-MOUNTAIN_REGION_COUNTRIES = {"Central Region": "Nepal", "Eastern Region": "Bhutan"}
-
-
-def _code_table(spark: SparkSession, mapping: dict[str, list[str]], label: str) -> DataFrame:
-    rows = [(code, name) for name, codes in mapping.items() for code in codes]
-    return spark.createDataFrame(rows, f"code string, {label} string")
-
-
-def state_names(admin_units: DataFrame) -> DataFrame:
-    """State-level admin codes with their names."""
-    return admin_units.where(dash_count("code") == 1).select("code", F.col("name").alias("state_name"))
-
-
-def national_region_table(spark: SparkSession, admin_units: DataFrame) -> DataFrame:
-    """(state_name, region) for the national report, one row per state name."""
-    codes = _code_table(spark, NATIONAL_REGIONS, "region")
-    states = state_names(admin_units)
-    return states.join(F.broadcast(codes), "code", "left").groupBy("state_name").agg(
-        F.min("region").alias("region"))
+# Reports count rows edited up to here as already published (UTC): the release after the national count.
+LAST_RELEASE = "2025-03-01 00:00:00"
 
 
-def mountain_region_table(spark: SparkSession, admin_units: DataFrame, shapes: DataFrame) -> DataFrame:
-    """(state_name, region) for the multi-country report, one row per state name."""
-    codes = _code_table(spark, MOUNTAIN_REGIONS, "region")
-    indian = state_names(admin_units).join(F.broadcast(codes), "code", "inner").select("state_name", "region")
-    by_country = spark.createDataFrame(list(MOUNTAIN_REGION_COUNTRIES.items()), "region string, country string")
-    foreign = shapes.select("state_name", "country").distinct().join(F.broadcast(by_country), "country") \
-        .select("state_name", "region")
-    return indian.unionByName(foreign).groupBy("state_name").agg(F.min("region").alias("region"))
+def region_table(members: DataFrame) -> DataFrame:
+    """(state_name, region) of a table that lists the states or districts of each report region, one row per state."""
+    return members.groupBy("state_name").agg(F.min("region").alias("region"))
 
 
 def in_mountain_scope(mountain_districts: DataFrame, states: Sequence[str] | None = None,
                       districts: Sequence[str] | None = None) -> Column:
     """Whether a located row lies in a state or district of the mountain count.
 
-    The lists default to the states that take part as a whole and the single
-    districts of others, a few hundred names from the count's own table.
+    The defaults come from the count's own table, a few hundred rows: the states
+    that take part as a whole, and the single districts of other states. Those
+    count in their own state only; districts passed in count by name alone.
     """
     listed = mountain_districts.select("state_name", "district_name", "whole_state").distinct().collect() \
         if states is None or districts is None else []
     states = {r.state_name for r in listed if r.whole_state} if states is None else states
-    districts = {r.district_name for r in listed if not r.whole_state} if districts is None else districts
-    return (F.coalesce(F.col("state_name").isin(sorted(states)), F.lit(False))
-            | F.coalesce(F.col("district_name").isin(sorted(districts)), F.lit(False)))
+    inside = F.col("state_name").isin(sorted(states))
+    if districts is not None:
+        inside = inside | F.col("district_name").isin(sorted(districts))
+    else:
+        single = [r for r in listed if not r.whole_state]
+        for state in sorted({r.state_name for r in single}):
+            names = sorted(r.district_name for r in single if r.state_name == state)
+            inside = inside | ((F.col("state_name") == state) & F.col("district_name").isin(names))
+    return F.coalesce(inside, F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import GUID, SEI, migratory_month, migratory_year
 from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
-                         schedule, stats, trend)
+                         restatement, schedule, stats, trend)
 from ..operators.schedule import Event
 from ..session import checkpoint_root, work_path
 from ..sources import ingest
@@ -176,6 +176,12 @@ def all_events_scorecard(spark: SparkSession, base: str) -> DataFrame:
     return stats.headline_measures(rows, schedule.SCHEDULE_KEY)
 
 
+def report_restatement(spark: SparkSession, base: str, last_release: str = params.LAST_RELEASE) -> DataFrame:
+    """Events whose figures changed since the last release (UTC), from the export with all its versions."""
+    released = F.lit(f"{last_release}+00:00").cast("timestamp")
+    return restatement.event_restatements(Tables(spark, base), released)
+
+
 # ---------------------------------------------------------------- lists and birders
 
 def lists_birders_by_state(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
@@ -239,16 +245,16 @@ def _places(t: Tables, event: Event) -> DataFrame:
     return prepare.window_places(t, prepare.windows_of(t, event))
 
 
-def _region_rows(spark: SparkSession, t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFrame:
+def _region_rows(t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFrame:
     rows = _rows(t, event, ["locality_id", "latitude", "longitude", *extra])
     located = geo.with_district(rows, t.district_shapes, places=_places(t, event))
-    return regions.attach_region(located, params.national_region_table(spark, t.admin_units))
+    return regions.attach_region(located, params.region_table(t.national_regions))
 
 
 def top_species_by_region(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
                           n: int = 5) -> DataFrame:
     t = _tables(spark, base)
-    rows = _region_rows(spark, t, event, ["county_code"])
+    rows = _region_rows(t, event, ["county_code"])
     avg = frequency.averaged_frequency(rows, "county_code", ["region"])
     top = frequency.top_n(avg, ["region"], [F.col("avg_freq").desc(), F.col("common_name").asc()], n)
     return top.select("region", "rank", "common_name", "avg_freq")
@@ -435,17 +441,17 @@ def unique_localities(spark: SparkSession, base: str, event: Event = params.NATI
 
 def region_attach(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     t = _tables(spark, base)
-    return _region_rows(spark, t, event).select(GUID, "state_name", "district_name", "region")
+    return _region_rows(t, event).select(GUID, "state_name", "district_name", "region")
 
 
 def stats_by_region(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     t = _tables(spark, base)
-    return stats.headline_measures(_region_rows(spark, t, event), ["region"])
+    return stats.headline_measures(_region_rows(t, event), ["region"])
 
 
 def region_geometry(spark: SparkSession, base: str) -> DataFrame:
     t = _tables(spark, base)
-    return geo.region_geometry(t.district_shapes, params.national_region_table(spark, t.admin_units))
+    return geo.region_geometry(t.district_shapes, params.region_table(t.national_regions))
 
 
 def district_map_classes(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
@@ -463,6 +469,20 @@ def state_map_classes(spark: SparkSession, base: str, event: Event = params.MULT
     return geo.map_classes(totals, geo.STATE_BREAKS)
 
 
+def map_layers(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """District and state map layers of the event, each also written as GeoJSON, one feature per line."""
+    t = _tables(spark, base)
+    rows = _rows(t, event, ["latitude", "longitude"])
+    layers = geo.map_layers(geo.with_district(rows, t.district_shapes, places=_places(t, event)), t.district_shapes)
+    folder = f"{work_path(spark, 'maps')}/{event.short_code}/{event.edition}"
+    ingest.publish(spark, layers, f"{folder}/layers")
+    written = ingest.read_published(spark, f"{folder}/layers")
+    for level in ("district", "state"):
+        features = geo.geojson_features(written.where(F.col("level") == level))
+        ingest.publish(spark, features, f"{folder}/{level}", fmt="text")
+    return written
+
+
 def state_coverage(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT) -> DataFrame:
     t = _tables(spark, base)
     return geo.state_coverage(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes)
@@ -475,7 +495,8 @@ def multiregional_scope(spark: SparkSession, base: str, event: Event = params.MU
     t = _tables(spark, base)
     rows = geo.with_district(_rows(t, event, ["locality_id", "latitude", "longitude"]), t.district_shapes,
                              places=_places(t, event))
-    return rows.where(params.in_mountain_scope(t.mountain_districts, states, districts)).select(GUID, F.col("map_country").alias("country"), "state_name", "district_name")
+    inside = params.in_mountain_scope(t.mountain_districts, states, districts)
+    return rows.where(inside).select(GUID, F.col("map_country").alias("country"), "state_name", "district_name")
 
 
 def region_ranking(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,

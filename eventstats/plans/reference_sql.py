@@ -536,14 +536,7 @@ pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM clean
 {_located('pts')}
 SELECT locality_id, district_name, state_name, country FROM located"""
 
-_REGION_CODES = ", ".join(f"('{code}', '{region}')" for region, codes in params.NATIONAL_REGIONS.items()
-                          for code in codes)
-_REGION_TABLE = f"""codes AS (SELECT * FROM (VALUES {_REGION_CODES}) c(code, region)),
-regions AS (
-  SELECT a.name AS state_name, min(c.region) AS region
-  FROM admin_units a LEFT JOIN codes c ON c.code = a.code
-  WHERE length(a.code) - length(replace(a.code, '-', '')) = 1
-  GROUP BY a.name)"""
+_REGION_TABLE = "regions AS (SELECT state_name, min(region) AS region FROM national_regions GROUP BY state_name)"
 _REGIONED = f"""pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
 {_EDGES},
 {_located('pts')},
@@ -572,6 +565,15 @@ SELECT t.country, coalesce(r.reported, 0)::BIGINT AS reported, t.total::BIGINT A
        100.0 * coalesce(r.reported, 0) / t.total AS share
 FROM total t LEFT JOIN reported r USING (country)"""
 
+_DISTRICT_BREAKS = """CASE
+    WHEN m BETWEEN 0 AND 200 THEN [0, 1, 10, 40, 100]
+    WHEN m BETWEEN 200 AND 500 THEN [0, 1, 20, 50, 150]
+    WHEN m BETWEEN 500 AND 1000 THEN [0, 1, 30, 100, 200, 400]
+    WHEN m BETWEEN 1000 AND 2000 THEN [0, 1, 10, 50, 100, 250, 1000]
+    WHEN m BETWEEN 2000 AND 4000 THEN [0, 1, 30, 80, 200, 500, 1000, 2000]
+    WHEN m BETWEEN 4000 AND 8000 THEN [0, 1, 30, 100, 200, 500, 1000, 2000, 4000]
+    ELSE [0, 1, 50, 200, 500, 1000, 3000, 6000] END"""
+
 # Checklists per district polygon (0 without rows) with the map class: the break
 # list is chosen by the largest total m (first fitting row, ends inclusive), m appended.
 DISTRICT_MAP_CLASSES_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
@@ -588,14 +590,7 @@ tot AS (
   LEFT JOIN per p USING (country, state_name, district_name)),
 top AS (SELECT max(lists) AS m FROM tot),
 breaks AS (
-  SELECT list_append(CASE
-    WHEN m BETWEEN 0 AND 200 THEN [0, 1, 10, 40, 100]
-    WHEN m BETWEEN 200 AND 500 THEN [0, 1, 20, 50, 150]
-    WHEN m BETWEEN 500 AND 1000 THEN [0, 1, 30, 100, 200, 400]
-    WHEN m BETWEEN 1000 AND 2000 THEN [0, 1, 10, 50, 100, 250, 1000]
-    WHEN m BETWEEN 2000 AND 4000 THEN [0, 1, 30, 80, 200, 500, 1000, 2000]
-    WHEN m BETWEEN 4000 AND 8000 THEN [0, 1, 30, 100, 200, 500, 1000, 2000, 4000]
-    ELSE [0, 1, 50, 200, 500, 1000, 3000, 6000] END, m) AS b
+  SELECT list_append({_DISTRICT_BREAKS}, m) AS b
   FROM top)
 SELECT t.country, t.state_name, t.district_name, t.lists::BIGINT AS lists,
        list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low
@@ -630,7 +625,7 @@ pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win G
 SELECT w.global_unique_identifier, l.country, l.state_name, l.district_name
 FROM win w JOIN located l USING (locality_id)
 WHERE l.state_name IN (SELECT state_name FROM mountain_districts WHERE whole_state = 1)
-  OR l.district_name IN (SELECT district_name FROM mountain_districts WHERE whole_state = 0)"""
+  OR (l.state_name, l.district_name) IN (SELECT (state_name, district_name) FROM mountain_districts WHERE whole_state = 0)"""
 
 _TEXT = ["global_unique_identifier", "sampling_event_identifier", "observer_id", "common_name", "category",
          "observation_count", "county", "time_observations_started", "group_identifier"]
@@ -763,3 +758,62 @@ WHERE category = 'species' AND exotic_code IS DISTINCT FROM 'X' AND NOT EXISTS (
     AND c.exotic_code IS DISTINCT FROM 'X' AND c.observation_date < (
       SELECT min(start_date) FROM event_schedule WHERE short_code = '{NATIONAL.short_code}' AND edition = {NATIONAL.edition}))
 GROUP BY state_code, common_name"""
+
+# Species, checklists and birders of each event, from the versions current at the last release and now.
+_MOMENTS = f"""versions AS (
+  SELECT DISTINCT o.*, x.now, x.before FROM observations o
+  JOIN (SELECT global_unique_identifier AS g, max(last_edited_date) AS now,
+               max(last_edited_date) FILTER (last_edited_date <= TIMESTAMPTZ '{params.LAST_RELEASE}+00') AS before
+        FROM observations GROUP BY 1) x ON o.global_unique_identifier = x.g)"""
+
+
+def _figures(moment: str, flag: str) -> str:
+    return f"""{moment} AS (
+  SELECT s.short_code, s.type_code, s.edition,
+         count(DISTINCT CASE WHEN category IN ('species', 'issf') THEN common_name END) AS species,
+         count(DISTINCT sampling_event_identifier) AS lists, count(DISTINCT observer_id) AS participants
+  FROM versions v JOIN event_schedule s ON v.observation_date BETWEEN s.start_date AND s.end_date
+  WHERE v.last_edited_date = v.{flag} AND v.observer_id NOT IN (SELECT observer_id FROM excluded)
+  GROUP BY 1, 2, 3)"""
+
+
+REPORT_RESTATEMENT_SQL = f"""WITH {EXCLUDED},
+{_MOMENTS},
+{_figures('past', 'before')},
+{_figures('present', 'now')}
+SELECT n.short_code, n.type_code, n.edition::INTEGER AS edition,
+       coalesce(p.species, 0) AS species_then, n.species AS species_now,
+       coalesce(p.lists, 0) AS lists_then, n.lists AS lists_now,
+       coalesce(p.participants, 0) AS participants_then, n.participants AS participants_now,
+       (coalesce(p.species, 0), coalesce(p.lists, 0), coalesce(p.participants, 0))
+         <> (n.species, n.lists, n.participants) AS changed
+FROM present n LEFT JOIN past p ON p.short_code = n.short_code AND p.edition = n.edition
+  AND p.type_code IS NOT DISTINCT FROM n.type_code"""
+
+# Districts and states of the polygons with the national event's figures, map class and sorted distinct rings.
+MAP_LAYERS_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
+{_EDGES},
+{_located('pts')},
+levels AS (SELECT unnest(['district', 'state']) AS level),
+units AS (
+  SELECT level, country, state_name, CASE level WHEN 'district' THEN district_name END AS district_name,
+         list_sort(list(DISTINCT ring)) AS rings
+  FROM (SELECT country, state_name, district_name, unnest(rings) AS ring FROM district_shapes), levels
+  GROUP BY 1, 2, 3, 4),
+per AS (
+  SELECT level, l.country, l.state_name, CASE level WHEN 'district' THEN l.district_name END AS district_name,
+         count(DISTINCT CASE WHEN category IN ('species', 'issf') THEN common_name END) AS species,
+         count(DISTINCT sampling_event_identifier) AS lists, count(DISTINCT observer_id) AS participants,
+         count(DISTINCT locality_id) AS locations
+  FROM win w JOIN located l USING (locality_id), levels WHERE l.district_name IS NOT NULL
+  GROUP BY 1, 2, 3, 4),
+tot AS (
+  SELECT u.*, coalesce(species, 0) AS species, coalesce(lists, 0) AS lists,
+         coalesce(participants, 0) AS participants, coalesce(locations, 0) AS locations
+  FROM units u LEFT JOIN per p ON p.level = u.level AND p.country = u.country AND p.state_name = u.state_name
+   AND p.district_name IS NOT DISTINCT FROM u.district_name),
+breaks AS (SELECT level, {_DISTRICT_BREAKS} AS b FROM (SELECT level, max(lists) AS m FROM tot GROUP BY level))
+SELECT t.level, t.country, t.state_name, t.district_name, t.species, t.lists, t.participants, t.locations,
+       list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low, t.rings
+FROM tot t JOIN breaks b USING (level)"""

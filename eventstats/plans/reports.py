@@ -51,8 +51,8 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
     """All tables of the national report, lazily defined over two persisted frames."""
     rows = _frame(t, event)
     birders = _birders_only(rows, t)
-    located = geo.with_district(rows, t.district_shapes)
-    regioned = regions.attach_region(located, params.national_region_table(spark, t.admin_units))
+    located = t.hold(geo.with_district(rows, t.district_shapes))
+    regioned = regions.attach_region(located, params.region_table(t.national_regions))
     history = _history(t, event.short_code, ["county_code"])
     by_year = stats.headline_measures(history, ["edition"])
     yearly = trend.yearly_metrics_long(by_year)
@@ -84,6 +84,7 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
         "district_map_classes": geo.map_classes(geo.district_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
         "state_map_classes": geo.map_classes(
             geo.district_lists(rows, t.district_shapes, ["country", "state_name"]), geo.DISTRICT_BREAKS),
+        "map_layers": geo.map_layers(located, t.district_shapes),
         "unique_localities": geo.unique_localities(rows),
         "stats_by_year": by_year,
         "yearly_metrics_long": yearly,
@@ -105,7 +106,7 @@ def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.M
     inside = params.in_mountain_scope(t.mountain_districts, states, districts)
     rows = t.hold(geo.with_district(_frame(t, event), t.district_shapes).where(inside))
     birders = _birders_only(rows, t)
-    regioned = regions.attach_region(rows, params.mountain_region_table(spark, t.admin_units, t.district_shapes))
+    regioned = regions.attach_region(rows, params.region_table(t.mountain_districts))
     past = _history(t, event.short_code, ["country", "county_code", "latitude", "longitude"])
     history = t.hold(geo.with_district(past, t.district_shapes).where(inside))
     by_country_year = stats.headline_measures(history, ["country", "edition"])
@@ -130,6 +131,7 @@ def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.M
         "district_map_classes": geo.map_classes(geo.district_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
         "state_map_classes": geo.map_classes(
             geo.district_lists(rows, t.district_shapes, ["country", "state_name"]), geo.STATE_BREAKS),
+        "map_layers": geo.map_layers(rows, t.district_shapes),
         "unique_localities": geo.unique_localities(rows),
         "stats_by_country_year": by_country_year,
         "yearly_metrics_long": yearly,

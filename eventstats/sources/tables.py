@@ -49,6 +49,9 @@ RINGS = T.ArrayType(T.ArrayType(POINT, True), True)
 DISTRICT_SHAPES = _schema(
     ("district_name", S), ("state_name", S), ("country", S), ("area_km2", D), ("rings", RINGS),
 )
+NATIONAL_REGIONS = _schema(
+    ("state_code", S), ("state_name", S), ("country", S), ("region", S), ("region_order", I),
+)
 MOUNTAIN_DISTRICTS = _schema(
     ("district_code", S), ("district_name", S), ("state_code", S), ("state_name", S), ("country", S),
     ("whole_state", I), ("region", S), ("region_order", I),
@@ -65,6 +68,7 @@ SCHEMAS = {
     "priority_species": PRIORITY_SPECIES,
     "admin_units": ADMIN_UNITS,
     "district_shapes": DISTRICT_SHAPES,
+    "national_regions": NATIONAL_REGIONS,
     "mountain_districts": MOUNTAIN_DISTRICTS,
 }
 

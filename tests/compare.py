@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["observations", "observers", "group_accounts", "campus_registrations", "event_schedule", "taxonomy",
-          "name_changes", "priority_species", "admin_units", "district_shapes", "mountain_districts"]
+          "name_changes", "priority_species", "admin_units", "district_shapes", "national_regions",
+          "mountain_districts"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
