@@ -5,12 +5,15 @@ Shapes and points in the small cases are made up for the tests.
 
 from __future__ import annotations
 
+import json
+
 import duckdb
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from eventstats.operators import geo
 from eventstats.plans import queries
+from eventstats.sources.tables import read_table
 
 
 def _on_edge(px, py, a, b):
@@ -76,3 +79,22 @@ def test_map_class_breaks(spark):
     assert got == {"a": 0, "b": 1, "c": 150, "d": 300}
     small = totals.where(F.col("lists") < 200)
     assert {r.class_low for r in geo.map_classes(small, geo.CAMPUS_BREAKS).collect()} == {None}
+
+
+def test_map_layers_as_geojson(spark):
+    shapes = read_table(spark, data_dir("sf0.01"), "district_shapes")
+    # one made-up outing in the first district
+    home = shapes.orderBy("country", "state_name", "district_name").first()
+    row = (home.country, home.state_name, home.district_name, "species", "Common Myna", "S1", "obsr1", "L1")
+    located = spark.createDataFrame([row], "map_country string, state_name string, district_name string, category string, "
+                                    "common_name string, sampling_event_identifier string, observer_id string, locality_id string")
+    layers = geo.map_layers(located, shapes)
+    features = [json.loads(r.value) for r in geo.geojson_features(layers).collect()]
+    units = shapes.select("country", "state_name", "district_name").distinct()
+    assert len(features) == units.count() + units.select("country", "state_name").distinct().count()
+    assert all(f["type"] == "Feature" and f["geometry"]["type"] == "MultiPolygon" for f in features)
+    assert all(ring[0] == ring[-1] for f in features for (ring,) in f["geometry"]["coordinates"])
+    seen = [f["properties"] for f in features if f["properties"]["lists"]]
+    assert [(p["level"], p["district_name"]) for p in sorted(seen, key=lambda p: p["level"])] == [
+        ("district", home.district_name), ("state", None)]
+    assert all(p["class_low"] == 1 for p in seen)

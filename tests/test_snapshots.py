@@ -15,7 +15,7 @@ from eventstats.plans import queries
 from eventstats.plans.params import NATIONAL_EVENT
 from eventstats.plans.reports import DONE_MARKER, run_due_reports
 from eventstats.sources import ingest
-from eventstats.sources.tables import read_table
+from eventstats.sources.tables import SCHEMAS, read_table
 from eventstats.streaming import jobs
 
 COLS = ingest.MERGE_COLUMNS
@@ -113,6 +113,22 @@ def test_mountain_report_history_has_the_scope_of_its_edition(spark):
     t.release()
 
 
+def test_late_checklist_and_edit_restate_their_event_only(spark, scratch):
+    # made-up records: one entered late, one edited late, one untouched; account g1 belongs to a group
+    day, other = dt.date(2025, 2, 15), dt.date(2024, 2, 15)
+    early, late = dt.datetime(2025, 2, 20), dt.datetime(2025, 6, 1)
+    rows = [("a", early, day, "S1", "o1", "Myna"), ("a", late, day, "S1", "o1", "Crow"), ("a", late, day, "S1", "o1", "Crow"),
+            ("b", late, day, "S2", "o2", "Crow"), ("c", early, other, "S3", "o1", "Myna"), ("d", late, other, "S4", "g1", "Crow")]
+    names = ["global_unique_identifier", "last_edited_date", "observation_date", "sampling_event_identifier",
+             "observer_id", "common_name"]
+    spark.createDataFrame(rows, names).withColumn("category", F.lit("species")).write.parquet(f"{scratch}/observations.parquet")
+    spark.createDataFrame([("Count", "GBBC", None, d.year, d, d) for d in (day, other)],
+                          SCHEMAS["event_schedule"]).write.parquet(f"{scratch}/event_schedule.parquet")
+    spark.createDataFrame([("g1", "A club", 1, 0)], SCHEMAS["group_accounts"]).write.parquet(f"{scratch}/group_accounts.parquet")
+    found = {r.edition: tuple(r)[3:] for r in queries.report_restatement(spark, scratch).collect()}
+    assert found == {2025: (1, 1, 1, 2, 1, 2, True), 2024: (1, 1, 1, 1, 1, 1, False)}
+
+
 def test_stream_merge_restarts_without_doubling(spark, scratch):
     src, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
     obs = read_table(spark, data_dir("odd"), "observations")
