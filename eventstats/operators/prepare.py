@@ -121,8 +121,8 @@ def scheduled_rows(tables: Tables, columns: Sequence[str] = MEASURE_COLUMNS, spa
 
 
 def clean_rows(tables: Tables, columns: Sequence[str] | None = None) -> DataFrame:
-    """Latest version of every record of the export (no date window)."""
-    cols = _with_ids(columns) if columns is not None else None
+    """Latest version of every record of the export (no date window), with its id, edit time and ``columns`` only."""
+    cols = list(dict.fromkeys([GUID, EDITED, *columns])) if columns is not None else None
     if tables.is_clean:
         return tables.observations.select(*cols) if cols else tables.observations
     return latest_versions(tables.observations, cols)

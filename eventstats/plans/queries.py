@@ -115,7 +115,7 @@ def checklist_summary(spark: SparkSession, base: str) -> DataFrame:
     A checklist's rows share its attributes; the smallest value is taken so the
     result is deterministic even where an export disagrees with itself.
     """
-    cols = ["observation_date", "locality_id", "protocol_type", "duration_minutes", "number_observers",
+    cols = [SEI, "observer_id", "group_identifier", "observation_date", "locality_id", "protocol_type", "duration_minutes", "number_observers",
             "all_species_reported", "category", "common_name"]
     rows = prepare.clean_rows(_tables(spark, base), cols).withColumn(
         "group_id", F.coalesce("group_identifier", SEI))
