@@ -539,7 +539,7 @@ def snapshot_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Load the export into a new clean table, rows without a required field into quarantine; returns the table."""
     work = work_path(spark, "ingest")
     ingest.ingest_snapshot(spark, base, f"{work}/observations", f"{work}/quarantine")
-    return ingest.read_published(spark, f"{work}/observations").select(*ingest.INGEST_COLUMNS)
+    return ingest.read_records(spark, f"{work}/observations").select(*ingest.INGEST_COLUMNS)
 
 
 def snapshot_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -627,4 +627,4 @@ def snapshot_stream_merge(spark: SparkSession, base: str) -> DataFrame:
     work = work_path(spark, "stream-merge")
     stream = jobs.observation_stream(spark, table_path(base, "observations"))
     jobs.stream_merge(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
-    return ingest.read_published(spark, f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)
+    return ingest.read_records(spark, f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)

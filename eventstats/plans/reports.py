@@ -24,7 +24,8 @@ from ..functions.columns import SEI
 from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
                          schedule, stats, trend)
 from ..operators.schedule import Event
-from ..sources.ingest import filesystem, publish, read_published
+from ..session import filesystem
+from ..sources.ingest import publish, read_published
 from ..sources.tables import Tables
 from . import params
 

@@ -68,3 +68,9 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A new path under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark)
     return os.path.join(root, "eventstats", *parts, uuid.uuid4().hex)
+
+
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its object."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place

@@ -2,9 +2,10 @@
 
 The clean table holds one row per record (``global_unique_identifier``), its
 latest edit, partitioned by observation year and month, so event reports prune
-to the months of their windows.
+to the months of their windows. It is a record table (see ``records``): a merge
+rewrites only the buckets that its records fall in.
 
-Tables are versioned folders. A write goes to a staging folder inside the
+Other tables are versioned folders. A write goes to a staging folder inside the
 table and is renamed into place as a new version (an atomic directory rename
 on HDFS-like stores); readers take the newest complete version. A stopped run
 leaves no partial version, a rerun gives the same result, and no earlier
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import EDITED, GUID, SEI
 from ..operators.clean import latest_versions
+from ..session import filesystem
+from .records import bucket_of, read_records, snapshot, write_records
 from .tables import OBSERVATIONS, read_table
 
 # Fields a row cannot be used without.
 REQUIRED = [GUID, SEI, "observer_id", "observation_date"]
 TEXT_FIELDS = [f.name for f in OBSERVATIONS.fields if f.dataType.simpleString() == "string"]
-PARTITIONS = ["year", "month"]
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+ROWS_PER_BUCKET = 100_000_000  # of the clean table
+RECORD_BUCKETS = 16  # of a table that begins with a merge
 INGEST_COLUMNS = [GUID, SEI, "observer_id", "common_name", "category", "observation_count", "breeding_code",
                   "county", "time_observations_started", EDITED, "observation_date", "year", "month", "group_id"]
 
@@ -40,12 +45,15 @@ class IngestCounts:
     kept: int
 
 
+def stripped(column: str) -> Column:
+    """Text without white space at its ends."""
+    return F.trim(F.col(column), F.lit(WHITE_SPACE))
+
+
 def normalise(export: DataFrame) -> DataFrame:
     """Blank text becomes null; breeding codes are trimmed. Nothing else changes."""
-    out = export
-    for c in TEXT_FIELDS:
-        out = out.withColumn(c, F.when(F.trim(F.col(c)) == "", F.lit(None).cast("string")).otherwise(F.col(c)))
-    return out.withColumn("breeding_code", F.trim("breeding_code"))
+    text = {c: F.when(stripped(c) != "", stripped(c) if c == "breeding_code" else F.col(c)) for c in TEXT_FIELDS}
+    return export.withColumns(text)
 
 
 def has_required() -> Column:
@@ -66,16 +74,10 @@ def clean_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
-def filesystem(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 VERSION_PREFIX = "v_"
 
 
-def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None, fmt: str = "parquet") -> str:
+def publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the newest version of the table at ``target``; returns the version path.
 
     The version is written to a staging folder inside ``target`` and renamed to
@@ -89,10 +91,6 @@ def publish(spark: SparkSession, df: DataFrame, target: str, partition_by=None,
         # values are written as they are (no trimming); text with commas is quoted
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
-    if partition_by:
-        # a partition's rows come from few tasks, so it gets few files however many tasks there are
-        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").format(fmt)
-        writer = writer.partitionBy(*partition_by)
     writer.save(staging)
     fs, _ = filesystem(spark, root)
     jvm = spark.sparkContext._jvm
@@ -128,17 +126,16 @@ def ingest_snapshot(spark: SparkSession, export_dir: str, target: str,
 
     The export is read with its declared schema; rows missing a required field
     go to ``quarantine`` (when given); the clean table is partitioned by year
-    and month and becomes the table's newest version in one rename.
+    and month and replaces the table's earlier state in one rename.
     """
     export = read_table(spark, export_dir, "observations")
+    read_n = export.count()
     clean, bad = clean_export(export)
-    publish(spark, clean, target, PARTITIONS)
+    write_records(spark, clean, target, -(-read_n // ROWS_PER_BUCKET) or 1)
     if quarantine:
         publish(spark, bad, quarantine)
-    table = read_published(spark, target)
-    read_n = export.count()
     dropped = read_published(spark, quarantine).count() if quarantine else bad.count()
-    return IngestCounts(read=read_n, dropped=dropped, kept=table.count())
+    return IngestCounts(read=read_n, dropped=dropped, kept=read_records(spark, target).count())
 
 
 # ---------------------------------------------------------------- quality report
@@ -164,15 +161,19 @@ def quality_report(export: DataFrame, observers: DataFrame, fail_on_missing: boo
     copies = keyed.agg(
         F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).alias("exact_repeat"),
         F.coalesce(F.sum(F.when(F.col(EDITED) < F.col("_latest"), F.col("_c"))), F.lit(0)).alias("revised"))
+    # an observer's rows are counted before they meet the accounts, so a very busy one is a single row there
+    row_flags = {
+        "blank_county": stripped("county") == "",
+        "null_county": F.col("county").isNull(),
+        "null_time": F.coalesce(F.col("time_observations_started"), F.lit("")) == "",
+        "x_count": F.col("observation_count") == "X",
+        "untrimmed_breeding": F.col("breeding_code") != stripped("breeding_code")}
+    per_observer = export.groupBy("observer_id").agg(
+        F.count("*").alias("_n"), *[F.count_if(flag).alias(name) for name, flag in row_flags.items()])
     known = observers.select("observer_id").distinct().withColumn("_known", F.lit(1))
-    flags = export.join(known, "observer_id", "left").agg(
-        F.count(F.when((F.trim("county") == "") & F.col("county").isNotNull(), 1)).alias("blank_county"),
-        F.count(F.when(F.col("county").isNull(), 1)).alias("null_county"),
-        F.count(F.when(F.col("time_observations_started").isNull()
-                       | (F.col("time_observations_started") == ""), 1)).alias("null_time"),
-        F.count(F.when(F.col("observation_count") == "X", 1)).alias("x_count"),
-        F.count(F.when(F.col("breeding_code") != F.trim("breeding_code"), 1)).alias("untrimmed_breeding"),
-        F.count(F.when(F.col("_known").isNull(), 1)).alias("unknown_observer"))
+    flags = per_observer.join(known, "observer_id", "left").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in row_flags],
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("unknown_observer"))
     one = copies.withColumn("_k", F.lit(0)).join(flags.withColumn("_k", F.lit(0)), "_k")
     stack = ", ".join(f"'{i}', cast({i} as bigint)" for i in QUALITY_ISSUES)
     return one.select(F.expr(f"stack({len(QUALITY_ISSUES)}, {stack}) as (issue, rows)"))
@@ -206,18 +207,21 @@ def merge_counts(current: DataFrame, merged: DataFrame) -> DataFrame:
                       .cast("bigint").alias("updated"))
 
 
-def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=None) -> dict:
-    """Upsert ``newer`` into the versioned table at ``table_path`` with one atomic rename.
+def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=None,
+               buckets: int = RECORD_BUCKETS) -> dict:
+    """Upsert ``newer`` into the record table at ``table_path``; returns the records inserted and updated.
 
-    The merged result becomes the table's newest version, partitioned as before;
-    a stop before the rename leaves the current version in place, and a rerun
-    merges again to the same result.
+    Only the buckets that ``newer`` has records in are read and written again. A
+    stop midway leaves the table as it was, and a rerun merges to the same
+    result. A table that doesn't exist yet gets ``buckets`` buckets.
     """
-    version = current_version(spark, table_path)
-    current = newer.limit(0) if version is None else spark.read.parquet(version)
-    merged = merge_versions(current, newer, columns)
-    publish(spark, merged, table_path, PARTITIONS if set(PARTITIONS) <= set(merged.columns) else None)
-    counts = merge_counts(current, read_published(spark, table_path)).first()
+    before = snapshot(spark, table_path)
+    buckets = before.buckets if before else buckets
+    touched = {r[0] for r in newer.select(bucket_of(buckets)).distinct().collect()}
+    current = read_records(spark, table_path, touched) if before else newer.limit(0)
+    kept = {b: v for b, v in before.versions.items() if int(b) not in touched} if before else {}
+    write_records(spark, merge_versions(current, newer, columns), table_path, buckets, kept)
+    counts = merge_counts(current, read_records(spark, table_path, touched)).first()
     return {"inserted": counts["inserted"], "updated": counts["updated"]}
 
 
@@ -228,4 +232,4 @@ def merge_export(spark: SparkSession, table_path: str, export: DataFrame) -> dic
 
 
 __all__ = ["ingest_snapshot", "quality_report", "merge_versions", "merge_into", "merge_export",
-           "publish", "current_version", "read_published", "clean_export", "IngestCounts"]
+           "publish", "current_version", "read_published", "read_records", "clean_export", "IngestCounts"]

@@ -128,8 +128,8 @@ class Tables:
             raise AttributeError(name)
         if name not in self._cache:
             if name == "observations" and self.clean_observations is not None:
-                from .ingest import read_published
-                self._cache[name] = read_published(self.spark, self.clean_observations)
+                from .records import read_records
+                self._cache[name] = read_records(self.spark, self.clean_observations)
             else:
                 self._cache[name] = read_table(self.spark, self.base, name)
         return self._cache[name]

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import SEI
 from ..operators.schedule import date_in_windows
-from ..sources.ingest import MERGE_COLUMNS, filesystem, merge_into
+from ..session import filesystem
+from ..sources.ingest import MERGE_COLUMNS, merge_into
 from ..sources.tables import OBSERVATIONS
 
 

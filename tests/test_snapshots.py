@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -14,7 +15,7 @@ from eventstats.operators import schedule
 from eventstats.plans import queries
 from eventstats.plans.params import NATIONAL_EVENT
 from eventstats.plans.reports import DONE_MARKER, run_due_reports
-from eventstats.sources import ingest
+from eventstats.sources import ingest, records
 from eventstats.sources.tables import SCHEMAS, read_table
 from eventstats.streaming import jobs
 
@@ -48,7 +49,7 @@ def test_merge_is_order_free_and_idempotent(spark, scratch):
     ingest.merge_into(spark, two, b, COLS)
     ingest.merge_into(spark, two, a, COLS)
     batch = ingest.merge_versions(obs, obs.limit(0), COLS)
-    assert _rows(ingest.read_published(spark, one)) == _rows(ingest.read_published(spark, two)) == _rows(batch)
+    assert _rows(ingest.read_records(spark, one)) == _rows(ingest.read_records(spark, two)) == _rows(batch)
     old, new = ({r[0] for r in x.select("global_unique_identifier").collect()} for x in (a, b))
     assert counts == {"inserted": len(new - old), "updated": len(new & old)}
 
@@ -59,11 +60,52 @@ def test_ingest_is_repeatable(spark, scratch):
     again = ingest.ingest_snapshot(spark, data_dir("odd"), target, bad)
     assert first == again
     assert first.kept + first.dropped <= first.read
-    table = ingest.read_published(spark, target)
+    table = ingest.read_records(spark, target)
     assert table.select("global_unique_identifier").distinct().count() == table.count() == first.kept
     assert set(table.columns) >= {"year", "month", "group_id"}
 
 
+def test_ingest_writes_few_files_per_month(spark, scratch):
+    read_table(spark, data_dir("sf0.01"), "observations").repartition(12).write.parquet(f"{scratch}/observations.parquet")
+    ingest.ingest_snapshot(spark, scratch, f"{scratch}/clean")
+    months = glob.glob(f"{scratch}/clean/bucket=*/version=*/year=*/month=*")
+    assert len(months) > 12 and len(glob.glob(f"{scratch}/clean/**/*.parquet", recursive=True)) < 2 * len(months)
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
+    obs, table = read_table(spark, data_dir("odd"), "observations").select(*COLS), f"{scratch}/records"
+    ingest.merge_into(spark, table, obs, buckets=8)
+    before = records.snapshot(spark, table)
+    # a made-up later edit of one record
+    first = ingest.read_records(spark, table).first().asDict() | {"last_edited_date": dt.datetime(2099, 1, 1)}
+    edit = spark.createDataFrame([first], obs.schema)
+    assert ingest.merge_into(spark, table, edit) == {"inserted": 0, "updated": 1}
+    after = records.snapshot(spark, table)
+    assert len(before.versions) == 8 and sum(after.versions[b] != v for b, v in before.versions.items()) == 1
+    assert ingest.merge_into(spark, table, edit.limit(0)) == {"inserted": 0, "updated": 0}
+    assert ingest.read_records(spark, table).count() == obs.select("global_unique_identifier").distinct().count()
+
+
+def test_a_stopped_write_stays_unseen(spark, scratch, monkeypatch):
+    obs, table = read_table(spark, data_dir("odd"), "observations").select(*COLS), f"{scratch}/records"
+    old = obs.where(F.col("last_edited_date") < F.lit(dt.datetime(2022, 1, 1)))
+    ingest.merge_into(spark, table, old)
+    rows, rename = _rows(ingest.read_records(spark, table)), records._rename
+
+    def stop_before_the_snapshot(session, source, target):
+        if records.SNAPSHOTS in target:
+            raise OSError("stopped")
+        rename(session, source, target)
+
+    monkeypatch.setattr(records, "_rename", stop_before_the_snapshot)
+    with pytest.raises(OSError):
+        ingest.merge_into(spark, table, obs)
+    monkeypatch.undo()
+    assert _rows(ingest.read_records(spark, table)) == rows
+    ingest.merge_into(spark, table, obs)
+    assert _rows(ingest.read_records(spark, table)) == _rows(ingest.merge_versions(obs, obs.limit(0), COLS))
+
+
 def test_quality_report_fails_on_missing_fields(spark):
     # a made-up export row without its checklist id
     obs = read_table(spark, data_dir("odd"), "observations").limit(1).withColumn(
@@ -93,8 +135,7 @@ def test_reports_run_on_a_merged_clean_table(spark, scratch):
     table = os.path.join(scratch, "clean")
     for part in (obs.where(F.col("last_edited_date") < cut), obs.where(F.col("last_edited_date") >= cut)):
         ingest.merge_export(spark, table, part)
-    version = ingest.current_version(spark, table)
-    assert any(n.startswith("year=") for n in os.listdir(version))
+    assert glob.glob(f"{table}/bucket=*/version=*/year=*/month=*/*.parquet")
     raw = [_rounded(q(spark, data_dir("odd"))) for q in (queries.overall_stats, queries.stats_by_year)]
     spark.conf.set(queries.CLEAN_TABLE_SETTING, table)
     try:
@@ -137,7 +178,7 @@ def test_stream_merge_restarts_without_doubling(spark, scratch):
     obs.where(F.col("last_edited_date") < F.lit(dt.datetime(2022, 1, 1))).write.parquet(os.path.join(src, "b2"))
     jobs.stream_merge(jobs.observation_stream(spark, src + "/*"), table, ckpt).awaitTermination()
     batch = ingest.merge_versions(obs.select(*COLS), obs.select(*COLS).limit(0), COLS)
-    assert _rows(ingest.read_published(spark, table).select(*COLS)) == _rows(batch)
+    assert _rows(ingest.read_records(spark, table).select(*COLS)) == _rows(batch)
 
 
 def test_live_tally_equals_batch_counts(spark):
