@@ -5,7 +5,8 @@ projection takes to a few dimensions. The Hilbert key of that point orders the
 documents, so that neighbours in an ordering are alike. Spark deals the
 documents to partitions by ranges of the key; each partition sorts its own and
 fills sequence after sequence, cutting documents where a sequence is full. Only
-the last sequence of a partition is left short.
+the last sequence of a partition is left short, and a partition gets at least
+``SEQUENCES_PER_PARTITION`` of them, so under two in a hundred tokens are padding.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from eventstats.llm.tokens import END_OF_TEXT, WordEncoder
 SEQUENCE_TOKENS = 4096
 BUCKETS, DIMENSIONS, BITS = 1024, 4, 8
 SAMPLES_PER_PARTITION = 100
+SEQUENCES_PER_PARTITION = 64
 TOKENS_SCHEMA = "doc_id long, curve long, range int, ids binary"
 PIECES_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                  "ids binary")
@@ -89,15 +91,20 @@ def tokenised(docs: DataFrame, tokenizer: str, bounds: list[int]) -> DataFrame:
     return rows.mapInArrow(run, TOKENS_SCHEMA)
 
 
-def range_bounds(docs: DataFrame, tokenizer: str, partitions: int) -> list[int]:
-    """Curve positions with about as many tokens between each two, from a sample whose size follows the partitions."""
+def range_bounds(docs: DataFrame, tokenizer: str, partitions: int, size: int) -> list[int]:
+    """Curve positions with about as many tokens between each two, from a sample whose size follows the partitions.
+
+    They give at most ``partitions`` ranges, and fewer where the tokens would
+    not fill SEQUENCES_PER_PARTITION sequences of ``size`` tokens in each.
+    """
     share = min(1.0, SAMPLES_PER_PARTITION * partitions / max(1, docs.count()))
     sample = docs.sample(share, seed=11) if share < 1 else docs
-    seen = sorted(tokenised(sample, tokenizer, []).select("curve", F.length("ids")).collect())
+    seen = sorted(tokenised(sample, tokenizer, []).select("curve", F.length("ids") / 2).collect())
     if not seen:
         return []
-    curve, tokens = np.array(seen, np.int64).T
-    return curve[np.searchsorted(np.cumsum(tokens), tokens.sum() * np.arange(1, partitions) / partitions)].tolist()
+    curve, tokens = np.array([c for c, _ in seen], np.int64), np.array([n for _, n in seen])
+    ranges = int(np.clip(tokens.sum() / share // (size * SEQUENCES_PER_PARTITION), 1, partitions))
+    return curve[np.searchsorted(np.cumsum(tokens), tokens.sum() * np.arange(1, ranges) / ranges)].tolist()
 
 
 def fill_sequences(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -126,8 +133,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, size: i
     doc_id or have none. ``ids`` are 32-bit little-endian token ids; a
     sequence's pieces follow each other from offset 0 without gaps.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = range_bounds(docs, tokenizer, partitions)
-    dealt = (tokenised(docs, tokenizer, bounds).repartitionById(partitions, F.col("range"))
+    bounds = range_bounds(docs, tokenizer, int(spark.conf.get("spark.sql.shuffle.partitions")), size)
+    dealt = (tokenised(docs, tokenizer, bounds).repartitionById(len(bounds) + 1, F.col("range"))
              .sortWithinPartitions("curve", "doc_id").select("doc_id", "ids"))
     return dealt.mapInArrow(lambda b: fill_sequences(b, size), PIECES_SCHEMA)

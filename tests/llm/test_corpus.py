@@ -63,7 +63,8 @@ def test_pieces_give_the_documents_back(spark, documents, encoder):
     for parts in sequences.values():
         ends = np.cumsum([0, *[n for _, n in sorted(parts)]])
         assert [o for o, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 256
-    assert sum(sum(n for _, n in p) < 256 for p in sequences.values()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = sum(p.length for p in pieces)
+    assert 256 * len(sequences) <= 1.02 * packed + 256  # little padding, also where the rows are few
     for doc_id, text, *_ in rows:
         if doc_id != 5:  # two equal rows
             assert np.frombuffer(b"".join(x for _, x in sorted(texts[doc_id])), "<u4").tolist() == [*plain_ids(encoder, text), 2]
