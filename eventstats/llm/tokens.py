@@ -9,14 +9,16 @@ repeats its words, so each worker keeps the ids of the words it has met, up to
 from __future__ import annotations
 
 import os
+import string
 import sys
-from itertools import chain
 
 import numpy as np
 
 VOCABULARY = "word_bpe_49k.json"
 END_OF_TEXT = 2
+WORD_END = "</w>"
 CACHE_WORDS = 1_000_000
+JOINED_WORDS = 1_000
 
 
 def default_tokenizer() -> str:
@@ -24,6 +26,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+class KnownWords(dict):
+    """Ids by word. A word asked for the first time is listed in ``new`` and gets a placeholder to be filled."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> bytearray:
+        self.new.append(word)
+        ids = self[word] = bytearray()
+        return ids
+
+
 class WordEncoder:
     """Encodes texts to little-endian 16-bit ids (the vocabulary has fewer than 65,536)."""
 
@@ -33,7 +48,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
+        self.words = KnownWords()
+        self.ends_word = np.zeros(1 << 16, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     @classmethod
     def shared(cls, path: str) -> "WordEncoder":
@@ -50,27 +67,43 @@ class WordEncoder:
     def _parts(word: bytes) -> tuple[str, str]:
         """A word as stem and final punctuation, where the tokenizer always splits between the two."""
         text = word.decode("utf-8", "replace")
-        stem = text.rstrip(".,;:!?")
+        stem = text.rstrip(string.punctuation)
         if not stem or not stem[-1].lower()[-1].isalpha():
             stem = text
         return (stem.lower() if stem.isascii() else stem), text[len(stem):]
 
-    def _learn(self, new: list[bytes]) -> None:
+    @staticmethod
+    def _is_one_word(stem: str) -> bool:
+        """Whether the tokenizer surely sees one word: Latin letters that stay letters in lower case."""
+        low = stem.lower()
+        return low.isalpha() and (low.isascii() or max(low) < "\u0250")
+
+    def _ids_of(self, stems: set[str]) -> dict[str, bytes]:
+        """The ids of each stem. Single words are encoded many in one text and told apart by their last tokens."""
+        single = list(filter(self._is_one_word, stems))
+        rest = list(stems.difference(single))
+        texts = [" ".join(single[i:i + JOINED_WORDS]) for i in range(0, len(single), JOINED_WORDS)]
+        found = [np.array(x.ids, "<u2") for x in self.tokenizer.encode_batch_fast(texts + rest, add_special_tokens=False)]
+        joined = np.concatenate([np.zeros(0, "<u2"), *found[:len(texts)]])
+        ends = (2 * np.flatnonzero(self.ends_word[joined]) + 2).tolist()
+        raw = joined.tobytes()
+        ids = {stem: raw[a:b] for stem, a, b in zip(single, [0, *ends], ends)}
+        return ids | {stem: x.tobytes() for stem, x in zip(rest, found[len(texts):])}
+
+    def _learn(self) -> None:
+        """Fill the placeholders of the new words, also where texts already hold them."""
+        new, self.words.new = self.words.new, []
         parts = [self._parts(w) for w in new]
-        stems = list({p for pair in parts for p in pair})
-        found = self.tokenizer.encode_batch_fast(stems, add_special_tokens=False)
-        ids = {stem: np.array(x.ids, "<u2").tobytes() for stem, x in zip(stems, found)}
+        ids = self._ids_of({p for pair in parts for p in pair})
         for word, (stem, tail) in zip(new, parts):
-            self.words[word] = ids[stem] + ids[tail]
+            self.words[word][:] = whole = ids[stem] + ids[tail]
+            self.words[word] = whole
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text, without an end mark."""
-        words = [t.split() for t in texts]
-        if len(self.words) > CACHE_WORDS:  # start anew with the words that are in use
-            in_use = set(chain.from_iterable(words)).intersection(self.words)
-            self.words = {w: self.words[w] for w in in_use}
-        new = set(chain.from_iterable(words)).difference(self.words)
-        if new:
-            self._learn(list(new))
+        if len(self.words) > CACHE_WORDS:
+            self.words = KnownWords()
         ids_of = self.words.__getitem__
-        return [b"".join(map(ids_of, ws)) for ws in words]
+        found = [list(map(ids_of, t.split())) for t in texts]
+        self._learn()
+        return [b"".join(ids) for ids in found]

@@ -35,9 +35,12 @@ def plain_ids(encoder, text: str | None) -> list[int]:
 
 def test_cached_words_give_the_tokenizers_ids(encoder):
     chance = random.Random(1)
-    for _ in range(3000):
-        text = "".join(chance.choice("aZbÉİΣσ's'll. ,!?\n\t̸́ ½²5<>=_|字-ß\x1c") for _ in range(chance.randint(0, 14)))
-        assert np.frombuffer(encoder.encode([text.encode()])[0], "<u2").tolist() == plain_ids(encoder, text), repr(text)
+    texts = ["".join(chance.choice("aZbÉİΣσ's'll. ,!?\n\t̸́ ½²5<>=_|字-ß\x1c") for _ in range(chance.randint(0, 14)))
+             for _ in range(6000)]
+    alone = [encoder.encode([t.encode()])[0] for t in texts[:3000]]
+    together = encoder.encode([t.encode() for t in texts[3000:]])
+    for text, ids in zip(texts, alone + together):
+        assert np.frombuffer(ids, "<u2").tolist() == plain_ids(encoder, text), repr(text)
 
 
 def test_context_totals_match_a_plain_count(spark, documents, encoder):
