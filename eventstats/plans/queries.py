@@ -547,7 +547,7 @@ def snapshot_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return ingest.quality_report(t.observations, t.observers, fail_on_missing=True)
 
 
-def approx_participants_by_state(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
+def approx_participants_by_state(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimates of birders and checklists per state over the whole snapshot.
 
     Copies and revisions of a record keep its checklist and observer, so they

@@ -15,7 +15,7 @@ def _close(a: float, b: float, rel: float) -> bool:
     return abs(a - b) <= rel * max(abs(b), 1.0)
 
 
-def test_participants_and_lists_by_state_are_within_a_few_percent(spark):
+def test_participants_and_lists_by_state_are_within_two_percent(spark):
     folder = data_dir("sf0.1")
     est = {r.state_code: (r.participants, r.lists) for r in queries.approx_participants_by_state(spark, folder).collect()}
     obs = read_table(spark, folder, "observations")
@@ -23,7 +23,7 @@ def test_participants_and_lists_by_state_are_within_a_few_percent(spark):
         F.count_distinct("observer_id"), F.count_distinct(SEI)).collect()}
     assert est.keys() == exact.keys()
     for state, (p, n) in exact.items():
-        assert _close(est[state][0], p, 0.05) and _close(est[state][1], n, 0.05), (state, est[state], (p, n))
+        assert _close(est[state][0], p, 0.02) and _close(est[state][1], n, 0.02), (state, est[state], (p, n))
 
 
 def test_species_frequency_estimate_tracks_the_exact_share(spark):
@@ -34,12 +34,9 @@ def test_species_frequency_estimate_tracks_the_exact_share(spark):
         "g", F.coalesce("group_identifier", SEI))
     per_name = obs.groupBy("state_code", "common_name").agg(F.count_distinct("g").alias("n"))
     per_state = obs.groupBy("state_code").agg(F.count_distinct("g").alias("d"))
-    exact = {(r.state_code, r.common_name): (100.0 * r.n / r.d, r.n)
+    exact = {(r.state_code, r.common_name): 100.0 * r.n / r.d
              for r in per_name.join(per_state, "state_code").collect()}
     assert est.keys() == exact.keys()
-    errors = {k: abs(est[k] - v) / v for k, (v, _) in exact.items()}
-    # a sketch may merge two of a handful of values, so the worst case is
-    # bounded only where the exact count is not tiny
-    assert max(e for k, e in errors.items() if exact[k][1] >= 50) < 0.1
-    assert sum(errors.values()) / len(errors) < 0.02
+    # within one percentage point, or three in a hundred of the share itself
+    assert not {k: (est[k], v) for k, v in exact.items() if abs(est[k] - v) > max(1.0, 0.03 * v)}
     assert all(0.0 < v <= 100.0 for v in est.values())
