@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventstats.session import work_path
@@ -58,6 +58,16 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [whole[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
+def number_of(text: Column, numbers: Callable[[list[bytes]], list[int]]) -> Column:
+    """A whole number for every text, worked out from slices of texts; a null text counts as empty."""
+
+    def run(column: pa.Array) -> pa.Array:
+        batch = pa.record_batch([column], ["text"])
+        return pa.array([n for _, part in slices([batch]) for n in numbers(as_bytes(part))], pa.int64())
+
+    return F.arrow_udf(run, "long")(text)
+
+
 def carried(docs: DataFrame) -> DataFrame:
     """``docs`` as (doc_id, text, other): the rest of its columns, whatever their names, travel in ``other``."""
     rest = [c for c in docs.columns if c != "text"]

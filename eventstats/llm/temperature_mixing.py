@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from eventstats.llm.batches import stored
+from eventstats.llm.batches import number_of, stored
+from eventstats.llm.tokens import WordEncoder, default_tokenizer
 
 MAX_REPEATS = 2.0
 BLOCK_TOKENS = 1_000_000
@@ -64,16 +65,16 @@ def find_mixture(sources: DataFrame, max_repeats: float = MAX_REPEATS, entropy:
     return best
 
 
-def count_words(text: Column) -> Column:
-    """Words of a text and one for its end, so that no document weighs nothing."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long") + 1
+def count_tokens(text: Column, tokenizer: str) -> Column:
+    """Tokens of a text and one for its end, so that no document weighs nothing."""
+    return number_of(text, lambda texts: [len(x) // 2 + 1 for x in WordEncoder.shared(tokenizer).encode(texts)])
 
 
-def _marked(docs: DataFrame) -> DataFrame:
+def _marked(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(source, tokens, place, row): place orders the documents of a source, row holds all columns of ``docs``."""
     text = F.col("text").cast("string")
     return docs.select(F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-                       count_words(text).alias("tokens"), F.xxhash64("doc_id", F.length(text)).alias("place"),
+                       count_tokens(text, tokenizer).alias("tokens"), F.xxhash64("doc_id", F.length(text)).alias("place"),
                        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
 
 
@@ -105,23 +106,25 @@ def _block() -> Column:
 
 
 def mixed(spark: SparkSession, docs: DataFrame, max_repeats: float = MAX_REPEATS,
-          entropy: float | None = None) -> DataFrame:
+          entropy: float | None = None, tokenizer: str | None = None) -> DataFrame:
     """Documents as often as the mixture asks: source, tokens, pass, position, row (all columns of ``docs``).
 
     Sorted by position, the rows are the mixture in training order. Every row
     comes at least once. A null source counts as the one with an empty name, a
-    null text as empty; an empty table gives no rows.
+    null text as empty; an empty table gives no rows. ``tokens`` are those of the
+    tokenizer file, by default the one for packing, with an end mark.
     """
-    marks = stored(spark, _marked(docs).select("source", "tokens", "place"))
+    marked = stored(spark, _marked(docs, tokenizer or default_tokenizer()))
+    marks = marked.select("source", "tokens", "place")
     totals = stored(spark, marks.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     if totals.isEmpty():
-        return _marked(docs).select("source", "tokens", F.lit(0).alias("pass"), F.lit(0.0).alias("position"), "row")
+        return marked.select("source", "tokens", F.lit(0).alias("pass"), F.lit(0.0).alias("position"), "row")
     mixture = find_mixture(totals, max_repeats, entropy)
     weight = F.pow(F.col("tokens") / F.lit(mixture.total), F.lit(mixture.exponent)) / mixture.norm
     repeats = F.greatest(F.round(weight * mixture.budget / F.col("tokens"), 9), F.lit(1.0))
     sources = stored(spark, totals.select("source", F.col("tokens").alias("tokens_of_source"), repeats.alias("repeats"),
                                           F.ceil(F.col("tokens") / BLOCK_TOKENS).alias("blocks")))
     schedule = stored(spark, block_schedule(marks, sources))
-    rows = _marked(docs).join(sources.select("source", "blocks"), "source").withColumn("block", _block())
+    rows = marked.join(sources.select("source", "blocks"), "source").withColumn("block", _block())
     return rows.join(schedule, ["source", "block"]).where("cutoff IS NULL OR place <= cutoff").select(
         "source", "tokens", "pass", "position", "row")

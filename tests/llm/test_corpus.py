@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from conftest import data_dir
 from eventstats.llm import (curve_packing, maxscore_search, quality_ranking, queries, temperature_mixing, token_lengths,
@@ -94,6 +95,18 @@ def test_mixture_meets_its_limit_and_loses_nothing(spark, documents):
         assert repeats[largest] == 1 and max(repeats.values()) <= 3.6
 
 
+def test_sources_weigh_by_tokens_in_every_script(spark):
+    """Made-up sources: one in Chinese, without white space, and one in English with more words but fewer tokens."""
+    texts = [("zh", "观鸟的人很多。" * 100)] * 5 + [("en", "many people watch birds " * 25)] * 5
+    docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(texts)], "doc_id long, text string, source string")
+    turns = temperature_mixing.mixed(spark, docs).collect()
+    fresh = Tokenizer.from_file(tokens.default_tokenizer())
+    assert {(r.row.doc_id, r.tokens) for r in turns} == {
+        (i, len(fresh.encode(t, add_special_tokens=False).ids) + 1) for i, (_, t) in enumerate(texts)}
+    passes = [r.source for r in turns]
+    assert passes.count("zh") == 5 and passes.count("en") == 10
+
+
 def test_mixture_reaches_an_entropy(spark):
     sources = spark.createDataFrame([("a", 700), ("b", 200), ("c", 100)], "source string, tokens long")
     for target in (0.9, 1.05):
