@@ -9,6 +9,7 @@ repeats its words, so each worker keeps the ids of the words it has met, up to
 from __future__ import annotations
 
 import os
+import re
 import string
 import sys
 
@@ -47,7 +48,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, marks)) or "(?!)")
         self.words = KnownWords()
         self.ends_word = np.zeros(1 << 16, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
@@ -63,10 +65,14 @@ class WordEncoder:
             sys.modules[key] = cls(path)
         return sys.modules[key]
 
-    @staticmethod
-    def _parts(word: bytes) -> tuple[str, str]:
-        """A word as stem and final punctuation, where the tokenizer always splits between the two."""
+    def _parts(self, word: bytes) -> tuple[str, str]:
+        """A word as stem and final punctuation, where the tokenizer always splits between the two.
+
+        A word that holds a special token stays whole: the tokenizer knows the token only as it is written.
+        """
         text = word.decode("utf-8", "replace")
+        if self.special.search(text):
+            return text, ""
         stem = text.rstrip(string.punctuation)
         if not stem or not stem[-1].lower()[-1].isalpha():
             stem = text

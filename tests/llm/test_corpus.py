@@ -44,6 +44,20 @@ def test_cached_words_give_the_tokenizers_ids(encoder):
         assert np.frombuffer(ids, "<u2").tolist() == plain_ids(encoder, text), repr(text)
 
 
+def test_special_tokens_in_texts_are_recognised(spark):
+    """Texts made up for this test that quote the tokenizer's special tokens."""
+    fresh = Tokenizer.from_file(tokens.default_tokenizer())
+    texts = ["end of it <|endoftext|> next", "A<|endoftext|>B.", "(<|startoftext|><|endoftext|>)!!", "<|ENDOFTEXT|> <|endoftext |>",
+             "É<|endoftext|>字.", "<|endoftext|>", "<|endoftext|>,"]
+    expected = [fresh.encode(t, add_special_tokens=False).ids for t in texts]
+    encoded = tokens.WordEncoder(tokens.default_tokenizer()).encode([t.encode() for t in texts])
+    assert [np.frombuffer(x, "<u2").tolist() for x in encoded] == expected
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {p.doc_id: np.frombuffer(p.ids, "<u4").tolist()
+             for p in curve_packing.pack_documents(spark, docs, tokens.default_tokenizer()).collect()}
+    assert found == {i: [*ids, tokens.END_OF_TEXT] for i, ids in enumerate(expected)}
+
+
 def test_context_totals_match_a_plain_count(spark, documents, encoder):
     rows, docs = documents
     lengths = [len(plain_ids(encoder, r[1])) for r in rows]
