@@ -28,10 +28,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of smallest doc_id of every group of near duplicates; rows without doc_id all stay."""
-    groups = stored(spark, simhash_links.near_duplicates(spark, docs))
-    later = groups.where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of near duplicates, of its smallest doc_id; rows without doc_id all stay."""
+    rows = stored(spark, docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+        simhash_links.fingerprint_of(F.col("text")).alias("fingerprint"), F.monotonically_increasing_id().alias("place")))
+    first = simhash_links.first_rows(spark, rows.select("doc_id", "fingerprint", "place"))
+    others = rows.where("doc_id IS NOT NULL").select("place").join(first, "place", "left_anti")
+    return rows.join(others, "place", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _stars(links: DataFrame, keep_smaller: bool) -> DataFrame:
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, component) of every linked node but the smallest of each component.
 
-    ``links`` has two long columns a and b; its own order, repeats and loops do
+    ``links`` has two columns a and b of one type that has an order; its own order, repeats and loops do
     not matter. ``component`` is the smallest node reachable. Each step is
     stored, so a lost executor repeats one step only; the number of steps grows
     with the logarithm of the longest chain.

@@ -17,10 +17,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstats.llm.batches import as_bytes, slices, stored
+from eventstats.llm.batches import number_of, stored
 from eventstats.llm.graph import components
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -42,16 +42,9 @@ def fingerprint(text: bytes, words: int) -> int:
     return int(np.packbits(2 * bits > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of every row; a null text counts as empty."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text in slices(batches):
-            found = pa.array([fingerprint(t, words) for t in as_bytes(text)], pa.int64())
-            yield pa.record_batch([part.column("doc_id"), found], ["doc_id", "fingerprint"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
-                       ).mapInArrow(run, "doc_id long, fingerprint long")
+def fingerprint_of(text: Column, words: int = SHINGLE_WORDS) -> Column:
+    """The fingerprint of every text as a signed long; a null text counts as empty."""
+    return number_of(text.cast("string"), lambda texts: [fingerprint(t, words) for t in texts])
 
 
 def join_list(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
@@ -103,15 +96,14 @@ def link_lists(batches: Iterator[pa.RecordBatch], max_bits: int, short: int = 32
         few = np.repeat((sizes > 1) & (sizes <= short), sizes)
         number = np.repeat(np.arange(len(sizes)), sizes)
         for a, b in short_list_links(number[few], prints[few], max_bits):
-            found.append((ids[few][a], ids[few][b]))
+            found.append((ids[few][a], ids[few][b], table[3][few][a], table[3][few][b]))
         for start, size in zip(starts[sizes > short].tolist(), sizes[sizes > short].tolist()):
-            own = ids[start:start + size]
+            own, own_prints = ids[start:start + size], table[3][start:start + size]
             pairs = np.array(list(join_list(prints[start:start + size], max_bits)), np.int64).reshape(-1, 2)
-            found.append((own[pairs[:, 0]], own[pairs[:, 1]]))
+            found.append((own[pairs[:, 0]], own[pairs[:, 1]], own_prints[pairs[:, 0]], own_prints[pairs[:, 1]]))
         if found:
-            a, b = (np.concatenate(x) for x in zip(*found))
-            pairs = np.unique(np.stack([a, b]), axis=1)
-            yield pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            pairs = np.unique(np.stack([np.concatenate(x) for x in zip(*found)]), axis=1)
+            yield pa.record_batch([pa.array(x) for x in pairs], ["a", "b", "a_print", "b_print"])
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -120,7 +112,9 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def near_links(classes: DataFrame, max_bits: int, block: int = LIST_BLOCK) -> DataFrame:
-    """Links (a, b) that connect fingerprints within ``max_bits``; ``classes`` has fingerprint and doc_id, each once.
+    """Links that connect fingerprints within ``max_bits``: doc_ids a and b, fingerprints a_print and b_print.
+
+    ``classes`` has every fingerprint once, with a doc_id that other texts may share.
 
     A list of more than ``block`` entries is split into blocks, and every pair
     of blocks is compared in a task of its own.
@@ -141,7 +135,29 @@ def near_links(classes: DataFrame, max_bits: int, block: int = LIST_BLOCK) -> Da
         "place", "shared", "fingerprint", "doc_id",
         F.explode(F.when(F.col("blocks").isNull(), F.array(F.lit(0).cast("long"))).otherwise(pair)).alias("part"))
     ordered = dealt.repartition("place", "shared", "part").sortWithinPartitions("place", "shared", "part")
-    return ordered.mapInArrow(lambda b: link_lists(b, max_bits), "a long, b long")
+    return ordered.mapInArrow(lambda b: link_lists(b, max_bits), "a long, b long, a_print long, b_print long")
+
+
+def later_classes(spark: SparkSession, classes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(doc_id, fingerprint, component_id) of the ``classes`` that links lead from to an earlier one.
+
+    A class is known by doc_id and fingerprint, so different texts under one doc_id stay apart.
+    """
+    links = near_links(classes, max_bits).select(*[
+        F.struct(F.col(x).alias("doc_id"), F.col(f"{x}_print").alias("fingerprint")).alias(x) for x in ("a", "b")])
+    return components(spark, links).select("node.*", F.col("component.doc_id").alias("component_id"))
+
+
+def first_rows(spark: SparkSession, rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """The ``place`` of one row of every group of near duplicates: of its smallest doc_id, the smallest place.
+
+    ``rows`` has doc_id, fingerprint and place, a number of its own for every row; rows without doc_id are left out.
+    """
+    first = F.min(F.struct("doc_id", "place")).alias("first")
+    classes = stored(spark, rows.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(first).select(
+        "fingerprint", "first.*"))
+    later = later_classes(spark, classes.select("fingerprint", "doc_id"), max_bits)
+    return classes.join(later, ["doc_id", "fingerprint"], "left_anti").select("place")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_WORDS,
@@ -154,9 +170,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, words: int = SHINGLE_W
     nothing by themselves and take their fingerprint's component. Other columns
     of ``docs`` are ignored; an empty table gives no rows.
     """
-    prints = stored(spark, fingerprints(docs, words))
+    prints = stored(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                                       fingerprint_of(F.col("text"), words).alias("fingerprint")))
     classes = stored(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")).where("doc_id IS NOT NULL"))
-    found = components(spark, near_links(classes, max_bits)).withColumnRenamed("node", "doc_id")
-    placed = classes.join(found, "doc_id", "left").select(
-        "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
+    placed = classes.join(later_classes(spark, classes, max_bits), ["doc_id", "fingerprint"], "left").select(
+        "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
     return prints.join(placed, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")

@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 import xxhash
 
+import corpus_pipeline
 from eventstats.llm import block_naming, line_dedup, personal_data, simhash_links, substring_dedup
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string, count int"
@@ -170,3 +171,16 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert sorted(exact, key=str) == [(4, 9, 4), (4, 9, 4), (9, 9, 4), (None, 9, 4)]
     near = [(r.doc_id, r.component_id) for r in simhash_links.near_duplicates(spark, docs).collect()]
     assert sorted(near, key=str) == [(4, 4), (4, 4), (9, 4), (None, 4)]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Made-up texts: two of them share a doc_id, one is a near copy of an earlier document, one row comes twice."""
+    first, clean, other = (" ".join(f"{c}{i}" for i in range(300)) for c in "abc")
+    rows = [(1, first, "x"), (5, first + " end", "x"), (5, clean, "x"), (7, clean, "y"), (8, other, "x"), (8, other, "x"),
+            (None, other, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+    groups = {(r.doc_id, r.component_id) for r in simhash_links.near_duplicates(spark, docs.where("doc_id < 8")).collect()}
+    assert groups == {(1, 1), (5, 1), (5, 5), (7, 5)}
