@@ -42,16 +42,18 @@ class Shard:
         order = np.argsort(ids, kind="stable")
         self.ids, self.terms = ids[order], terms[order]
         self.high, self.low = terms.max(axis=0), terms.min(axis=0)
+        self.vectors_of_an_id = int(np.unique(ids, return_counts=True)[1].max())
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors other than the query's own, ties to the smaller id."""
+        """The k best ids other than the query's own, each with its best vector's score, ties to the smaller id."""
+        rows = (k - 1) * self.vectors_of_an_id + 1  # so many vectors have k ids among them
         width = min(len(query), self.terms.shape[1])  # a component that one side lacks adds nothing
         query, terms = query[:width], self.terms[:, :width]
         ends = np.stack([query * self.high[:width], query * self.low[:width]])
         high, low = ends.max(axis=0), ends.min(axis=0)
         others = self.ids != query_id
         first = np.flatnonzero(others)[:FIRST_VECTORS]
-        least = np.sort(terms[first] @ query)[-k] if len(first) >= k else None
+        least = np.sort(terms[first] @ query)[-rows] if len(first) >= rows else None
         order = np.argsort(high - low, kind="stable")
         reach = low.sum() + np.cumsum((high - low)[order])
         split = 0 if least is None else int(np.searchsorted(reach, least, "left"))
@@ -63,7 +65,8 @@ class Shard:
             probed = rest[at:at + PROBED_TERMS]
             scores[alive] += terms[np.ix_(alive, probed)] @ query[probed]
             bound -= high[probed].sum()
-        top = alive[np.lexsort([self.ids[alive], -scores[alive]])[:k]]
+        top = alive[np.lexsort([self.ids[alive], -scores[alive]])[:rows]]
+        top = top[np.sort(np.unique(self.ids[top], return_index=True)[1])[:k]]
         return self.ids[top], scores[top]
 
 
@@ -101,18 +104,21 @@ def search_shards(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
 
 
 def top_matches(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The k highest inner products of every query with the other vectors: query_id, rank, vec_id, score.
+    """The k other ids of highest inner product with every query: query_id, rank, vec_id, score.
 
     Both tables hold (vec_id, terms) with integer terms. Ties go to the smaller
-    vec_id; a query with fewer other vectors gets all of them. Vectors of
-    different length are compared over the shorter one.
+    vec_id; a query with fewer other ids gets all of them. Vectors of different
+    length are compared over the shorter one. Repeated rows count once. Where an
+    id has several vectors, in either table, the score of two ids is the highest
+    that any of their vectors reach, so a query_id has one list of k different ids.
     """
-    vectors = stored(spark, vectors)
+    vectors, queries = stored(spark, vectors), queries.distinct()
     shards = max(1, -(-vectors.count() // SHARD_VECTORS))
     held = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"), F.lit(0).alias("asks"), "vec_id", "terms")
     asked = queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
                            F.lit(1).alias("asks"), "vec_id", "terms")
     found = (held.union(asked).repartition("shard").sortWithinPartitions("shard", "asks")
              .mapInArrow(lambda b: search_shards(b, k), FOUND_SCHEMA))
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

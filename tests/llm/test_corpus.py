@@ -160,3 +160,19 @@ def test_search_equals_brute_force(spark):
         assert found.pop(q) == [(i, -s) for s, i in best]
     assert not found
     assert maxscore_search.top_matches(spark, whole.limit(0), whole, 5).count() == 0
+
+
+def test_search_with_repeated_rows_and_ids_of_several_vectors(spark):
+    """Every id's best vector counts, and each query still gets k different ids."""
+    chance = np.random.default_rng(5)
+    rows = [(i % 300, chance.integers(-9, 10, 8).tolist()) for i in range(400)]  # ids below 100 have two vectors
+    table = spark.createDataFrame(rows + rows[:50] * 3, "vec_id long, terms array<long>")
+    found = defaultdict(list)
+    for r in maxscore_search.top_matches(spark, table, table.where("vec_id % 20 = 0"), 5).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.vec_id, r.score))
+    for q in range(0, 300, 20):
+        best = defaultdict(lambda: -10**9)
+        for i, v in rows:
+            best[i] = max([best[i], *[int(np.dot(v, w)) for j, w in rows if j == q]])
+        assert found.pop(q) == sorted(((i, s) for i, s in best.items() if i != q), key=lambda x: (-x[1], x[0]))[:5]
+    assert not found
