@@ -395,8 +395,12 @@ def best_worst_day(spark: SparkSession, base: str, event: Event = params.SIMPLE_
 
 
 def species_list(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """The event's countable species in taxonomic order, written as one file and read from there."""
     t = _tables(spark, base)
-    return priority.species_list(_rows(t, event, ["exotic_code"]), t.taxonomy)
+    listed = priority.species_list(_rows(t, event, ["exotic_code"]), t.taxonomy)
+    target = f"{work_path(spark, 'species')}/{event.short_code}/{event.edition}/species_list"
+    ingest.publish(spark, listed.coalesce(1), target)
+    return ingest.read_published(spark, target)
 
 
 def priority_species_list(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT) -> DataFrame:

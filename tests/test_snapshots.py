@@ -7,6 +7,7 @@ import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,16 @@ def test_report_run_resumes(spark, scratch):
     assert os.path.getmtime(os.path.join(out, "GBBC", "2025", "GBBC_2025", "overall_stats")) == stamp
 
 
+def test_species_list_is_written_under_its_event(spark):
+    listed = queries.species_list(spark, data_dir("sf0.01"))
+    [file] = listed.inputFiles()
+    assert f"/{NATIONAL_EVENT.short_code}/{NATIONAL_EVENT.edition}/" in file
+    held = pq.ParquetFile(file.removeprefix("file://")).read().to_pylist()
+    assert held == [r.asDict() for r in listed.collect()] and held
+    places = [r["sort_order"] for r in held if r["sort_order"] is not None]
+    assert places == sorted(places)
+
+
 def test_publish_adds_a_version_and_keeps_the_earlier_one(spark, scratch):
     target = os.path.join(scratch, "table")
     first = ingest.publish(spark, spark.range(3), target)
