@@ -18,10 +18,10 @@ from ..functions.columns import GUID, SEI, migratory_month, migratory_year
 from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
                          restatement, schedule, stats, trend)
 from ..operators.schedule import Event
-from ..session import checkpoint_root, work_path
+from ..session import lasting_root, work_path
 from ..sources import ingest
 from ..streaming import jobs
-from ..sources.tables import Tables, table_path
+from ..sources.tables import Tables, files_state, table_path
 from . import params
 
 MC = prepare.MEASURE_COLUMNS
@@ -612,9 +612,11 @@ def event_report_run(spark: SparkSession, base: str, out: str | None = None,
                      release_year: int = params.CURRENT_EDITION, release_months: Sequence[int] = (2,)) -> DataFrame:
     """Reports of every event due in the release months, resumable (see ``reports.run_due_reports``)."""
     from .reports import run_due_reports
-    # the same folder for the same tables, so that a run called again goes on where the last one stopped
-    default_out = f"{checkpoint_root(spark)}/eventstats/runs/{hashlib.sha256(base.encode()).hexdigest()[:16]}"
-    return run_due_reports(spark, base, out or default_out, release_year, release_months)
+    if out is None:
+        # the same folder for the same files, so that a later application goes on where the last one stopped
+        state = hashlib.sha256(f"{base} {files_state(spark, base)}".encode()).hexdigest()[:16]
+        out = f"{lasting_root(spark)}/eventstats/runs/{state}"
+    return run_due_reports(spark, base, out, release_year, release_months)
 
 
 def live_event_tally(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:

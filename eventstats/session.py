@@ -64,6 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, for what a later application goes on with.
+
+    Below it Spark gives every application a checkpoint folder of its own, which ``checkpoint_root`` returns.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return named.rstrip("/") if named else checkpoint_root(spark)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A new path under the checkpoint root, unique to this call."""
     root = checkpoint_root(spark)

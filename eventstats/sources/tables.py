@@ -10,8 +10,11 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import filesystem
+
 S, I, D, TS, DT = T.StringType(), T.IntegerType(), T.DoubleType(), T.TimestampType(), T.DateType()
 
 
@@ -82,6 +85,15 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def files_state(spark: SparkSession, base: str) -> str:
+    """A text that changes with the name, size or time of any file of the input tables in ``base``."""
+    paths = [table_path(base, name) for name in SCHEMAS]
+    there = [p for p in paths for fs, place in [filesystem(spark, p)] if fs.exists(place)]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(there)
+    each = F.xxhash64("path", "length", "modificationTime")
+    return " ".join(map(str, files.agg(F.count("*"), F.bit_xor(each)).first()))
+
+
 class Tables:
     """Lazy access to the input tables of one folder: ``Tables(spark, base).observations``.
 

@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import shutil
+import subprocess
+import sys
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -205,6 +209,36 @@ def test_report_run_resumes(spark, scratch):
     assert os.path.getmtime(os.path.join(out, "GBBC", "2025", "GBBC_2025", "overall_stats")) == stamp
 
 
+def test_report_run_resumes_in_another_application(spark, scratch):
+    """A second application with the same setting finds the finished reports; a changed export gets new ones."""
+    base, shared = os.path.join(scratch, "tables"), os.path.join(scratch, "shared")
+    shutil.copytree(data_dir("sf0.001"), base, copy_function=shutil.copyfile)
+    code = f"""
+from eventstats.plans import queries
+from eventstats.session import build_session
+spark = build_session("local[4]", 4, extra={{"spark.checkpoint.dir": {shared!r}}})
+rows = sorted(tuple(r) for r in queries.event_report_run(spark, {base!r}, release_months=[1]).collect())
+print("ROWS", rows)
+"""
+
+    def run() -> tuple[str, dict[str, float]]:
+        done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True,
+                              cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+        markers = glob.glob(f"{shared}/**/{DONE_MARKER}", recursive=True)
+        return done.stdout.split("ROWS")[1], {m: os.path.getmtime(m) for m in markers}
+
+    first, again = run(), run()
+    assert first == again and first[1]
+    export = os.path.join(base, "observations.parquet")
+    rows = pq.read_table(export)
+    # a made-up newer export, in which every record falls on a day and in the state of the event
+    for name, value in (("observation_date", dt.date(2025, 1, 18)), ("state_code", "IN-TN")):
+        rows = rows.set_column(rows.column_names.index(name), name, pa.array([value] * len(rows)))
+    pq.write_table(rows, export)
+    rows_now, markers = run()
+    assert rows_now != first[0] and len(markers) == 2 * len(first[1])
+
+
 def test_species_list_is_written_under_its_event(spark):
     listed = queries.species_list(spark, data_dir("sf0.01"))
     [file] = listed.inputFiles()
