@@ -175,11 +175,17 @@ def district_lists(rows: DataFrame, shapes: DataFrame, keys: Sequence[str] = DIS
     so the fact side shrinks before any join. ``places`` is as for
     ``with_district``: only the rows' own checklists are counted either way.
     """
-    keys = list(keys)
     lists = rows.select("locality_id", SEI).distinct()
     located = point_in_district(rows if places is None else places, shapes, cell)
-    per_key = (lists.join(located, "locality_id").where(F.col("district_name").isNotNull())
-               .select(*keys, SEI).distinct().groupBy(*keys).agg(F.count("*").alias("lists")))
+    return located_lists(lists.join(located.withColumnRenamed("country", "map_country"), "locality_id"), shapes, keys)
+
+
+def located_lists(located: DataFrame, shapes: DataFrame, keys: Sequence[str] = DISTRICT_KEY) -> DataFrame:
+    """``district_lists`` for rows that have their district already (``with_district``)."""
+    keys = list(keys)
+    inside = located.where(F.col("district_name").isNotNull())
+    per_key = (inside.select(*[F.col("map_country" if k == "country" else k).alias(k) for k in keys], SEI).distinct()
+               .groupBy(*keys).agg(F.count("*").alias("lists")))
     all_keys = shapes.select(*keys).distinct()
     return all_keys.join(per_key, keys, "left").select(
         *keys, F.coalesce("lists", F.lit(0)).cast("bigint").alias("lists"))
@@ -246,9 +252,13 @@ def region_geometry(shapes: DataFrame, regions: DataFrame) -> DataFrame:
 
 def state_coverage(rows: DataFrame, shapes: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """Per country of the polygons: states that reported checklists out of all its states."""
+    return located_coverage(point_in_district(rows, shapes, cell).withColumnRenamed("country", "map_country"), shapes)
+
+
+def located_coverage(located: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``state_coverage`` for rows that have their district already (``with_district``)."""
     total = shapes.groupBy("country").agg(F.count_distinct("state_name").alias("total"))
-    located = point_in_district(rows, shapes, cell)
-    reported = (located.where(F.col("state_name").isNotNull()).select("country", "state_name").distinct()
+    reported = (located.where(F.col("state_name").isNotNull()).select(F.col("map_country").alias("country"), "state_name").distinct()
                 .groupBy("country").agg(F.count("*").alias("reported")))
     out = total.join(reported, "country", "left")
     return out.select("country", F.coalesce("reported", F.lit(0)).cast("bigint").alias("reported"),

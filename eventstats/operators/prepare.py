@@ -75,7 +75,7 @@ def window_places(tables: Tables, windows) -> DataFrame:
     return obs.where(cond).select("locality_id", "latitude", "longitude")
 
 
-def _finish(rows: DataFrame, tables: Tables, spare: bool) -> DataFrame:
+def finished(rows: DataFrame, tables: Tables, spare: bool) -> DataFrame:
     rows = drop_group_accounts(rows, tables.group_accounts, spare=spare)
     return rows.withColumn("group_id", group_id())
 
@@ -87,7 +87,7 @@ def event_rows(tables: Tables, event: Event, columns: Sequence[str] = MEASURE_CO
     ``spare=False`` drops every listed group account (tables about birders).
     """
     windows = windows_of(tables, event)
-    return _finish(window_rows(tables, windows, columns), tables, spare)
+    return finished(window_rows(tables, windows, columns), tables, spare)
 
 
 def edition_rows(tables: Tables, short_code: str, type_code: str | None = None,
@@ -104,7 +104,7 @@ def edition_rows(tables: Tables, short_code: str, type_code: str | None = None,
     if min_edition is not None:
         days = days.where(F.col("edition") >= min_edition)
     bounds = collect_window_bounds(days)
-    rows = _finish(window_rows(tables, bounds, columns), tables, spare)
+    rows = finished(window_rows(tables, bounds, columns), tables, spare)
     tagged = rows.join(F.broadcast(days), rows["observation_date"] == days["day"]).drop("day")
     return tagged
 
@@ -116,7 +116,7 @@ def scheduled_rows(tables: Tables, columns: Sequence[str] = MEASURE_COLUMNS, spa
     """
     days = schedule_days(tables.event_schedule)
     bounds = collect_window_bounds(days)
-    rows = _finish(window_rows(tables, bounds, columns), tables, spare)
+    rows = finished(window_rows(tables, bounds, columns), tables, spare)
     return rows.join(F.broadcast(days), rows["observation_date"] == days["day"]).drop("day")
 
 
@@ -128,11 +128,9 @@ def clean_rows(tables: Tables, columns: Sequence[str] | None = None) -> DataFram
     return latest_versions(tables.observations, cols)
 
 
-def prepare_event(tables: Tables, event: Event) -> DataFrame:
-    """The event frame: window rows with observer names, group ids and calendar fields."""
-    rows = event_rows(tables, event, ["observation_date"])
-    names = observer_names(tables.observers)
-    framed = rows.join(names, "observer_id", "left")
+def named_rows(rows: DataFrame, observers: DataFrame) -> DataFrame:
+    """Event rows with observer names and calendar fields; accounts that aren't in ``observers`` have no name."""
+    framed = rows.join(observer_names(observers), "observer_id", "left")
     return framed.select(
         GUID, SEI, "observer_id", "full_name", "group_id", "observation_date",
         F.year("observation_date").cast("int").alias("year"),

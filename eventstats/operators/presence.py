@@ -54,12 +54,12 @@ def species_presence_by_day(tagged: DataFrame, taxonomy: DataFrame) -> DataFrame
 
     One pass: every tagged row emits a day token (its date, for the day
     numbers), a presence token (region, name, date) for countable species and,
-    for complete checklists, a list token (region, name, outing) and a region
-    token (region, outing). The distinct tokens are counted per (region, name),
+    for complete checklists, a list token (region, name, outing) for those and a
+    region token (region, outing), whatever was seen. The distinct tokens are counted per (region, name),
     and the region's outing count is attached by a window over its names.
     """
     species = is_countable_species()
-    complete = species & (F.col("all_species_reported") == 1)
+    complete = F.col("all_species_reported") == 1
     none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("date")
 
     def token(kind: int, cond, name, date, gid):
@@ -69,7 +69,7 @@ def species_presence_by_day(tagged: DataFrame, taxonomy: DataFrame) -> DataFrame
     tokens = F.array(
         token(0, F.lit(True), none_s, F.col("observation_date"), none_s),
         token(1, species, F.col("common_name"), F.col("observation_date"), none_s),
-        token(2, complete, F.col("common_name"), none_d, F.col("group_id")),
+        token(2, species & complete, F.col("common_name"), none_d, F.col("group_id")),
         token(3, complete, none_s, none_d, F.col("group_id")),
     )
     distinct = (tagged.select("region", F.explode(tokens).alias("t")).where(F.col("t").isNotNull())

@@ -139,3 +139,15 @@ def attach_region(rows: DataFrame, regions: DataFrame, state_col: str = "state_n
     """
     reg = regions.select(F.col("state_name").alias("_rs"), "region")
     return rows.join(F.broadcast(reg), rows[state_col].eqNullSafe(reg["_rs"]), "left").drop("_rs")
+
+
+def in_display_order(table: DataFrame, members: DataFrame, then: Sequence[str] = ()) -> DataFrame:
+    """A table of report regions with ``region_order``, sorted by it; the region of places in none comes last.
+
+    ``members`` lists what makes up each region, with the region's display order.
+    """
+    order = members.groupBy("region").agg(F.min("region_order").alias("region_order"))
+    # a handful of regions
+    ranked = table.join(F.broadcast(order), "region", "left")
+    return ranked.select("region", "region_order", *[c for c in table.columns if c != "region"]).orderBy(
+        F.col("region_order").asc_nulls_last(), "region", *then)

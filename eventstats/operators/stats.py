@@ -19,7 +19,7 @@ over many tasks until the last, already reduced, aggregation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,11 +56,44 @@ def headline_measures(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     value is a group of its own.
     """
     keys = list(keys)
-    tokens = (rows.select(*keys, F.inline(_tokens()))
-              .where(F.col("v").isNotNull())
-              .distinct())
+    tokens = _distinct_tokens(rows, keys)
+    return tokens.groupBy(*keys).agg(*_counts()) if keys else tokens.agg(*_counts())
+
+
+def _distinct_tokens(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, F.inline(_tokens())).where(F.col("v").isNotNull()).distinct()
+
+
+def _counts() -> list[Column]:
+    """The measures over distinct tokens."""
     counts = [F.count(F.when(F.col("m") == i, 1)).cast("bigint").alias(name)
               for i, name in enumerate(COUNT_MEASURES)]
     hours = F.coalesce(F.sum(F.when(F.col("m") == 6, F.col("d").cast("double") * F.col("n") / F.lit(60.0))),
                        F.lit(0.0)).cast("double").alias("person_hours")
-    return tokens.groupBy(*keys).agg(*counts, hours) if keys else tokens.agg(*counts, hours)
+    return [*counts, hours]
+
+
+def measures_by_level(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The headline measures for several lists of keys from one read of the rows.
+
+    ``levels`` maps a name to its keys ([] for all rows together). One row per
+    level and key value: level, every key column (null where the level doesn't
+    use it), and the measures. Distinct counts don't add up, so the distinct
+    tokens of the finest keys are sent to every level, made distinct there again
+    and counted; the rows themselves are read and reduced once.
+    """
+    keys = list(dict.fromkeys(k for level in levels.values() for k in level))
+    tokens = _distinct_tokens(rows, keys)
+    kinds = {f.name: f.dataType for f in tokens.schema.fields}
+    sent = F.array(*[F.struct(F.lit(name).alias("level"), *[
+        (F.col(k) if k in level else F.lit(None).cast(kinds[k])).alias(k) for k in keys]) for name, level in levels.items()])
+    each = tokens.select(F.explode(sent).alias("at"), "m", "v", "d", "n").select("at.*", "m", "v", "d", "n").distinct()
+    return each.groupBy("level", *keys).agg(*_counts())
+
+
+def measures_of_level(figures: DataFrame, level: str, keys: Sequence[str] = ()) -> DataFrame:
+    """One level of ``measures_by_level``, as ``headline_measures`` gives it for the same keys."""
+    mine = figures.where(F.col("level") == level)
+    if keys:
+        return mine.select(*keys, *MEASURES)
+    return mine.agg(*[F.coalesce(F.max(m), F.lit(0)).cast(mine.schema[m].dataType).alias(m) for m in MEASURES])

@@ -8,7 +8,6 @@ are ever read to the driver.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +20,10 @@ from ..operators.schedule import Event
 from ..session import lasting_root, work_path
 from ..sources import ingest
 from ..streaming import jobs
-from ..sources.tables import Tables, files_state, table_path
+from ..sources.tables import Tables, table_path
 from . import params
+from .frames import Frames, event_name, tables_state
+from .reports import LEVELS
 
 MC = prepare.MEASURE_COLUMNS
 
@@ -84,7 +85,9 @@ def region_names(spark: SparkSession, base: str, unit: str = params.COUNTRY_CODE
 # ---------------------------------------------------------------- row frames
 
 def event_prepare(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
-    return prepare.prepare_event(_tables(spark, base), event)
+    """The event's rows with names and calendar fields, from the stored frame that its report reads too."""
+    t = _tables(spark, base)
+    return prepare.named_rows(Frames(spark, t).event(event), t.observers)
 
 
 def edition_history(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code,
@@ -139,6 +142,12 @@ def overall_stats(spark: SparkSession, base: str, event: Event = params.NATIONAL
     return stats.headline_measures(_rows(_tables(spark, base), event))
 
 
+def stats_by_level(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+    """The event's headline measures overall and per state, district and report region, from one read of its rows."""
+    t = _tables(spark, base)
+    return stats.measures_by_level(_region_rows(t, event, ["state_code", "county_code"]), LEVELS)
+
+
 def stats_by_state(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     return stats.headline_measures(_rows(_tables(spark, base), event, ["state_code"]), ["state_code"])
 
@@ -254,10 +263,7 @@ def _region_rows(t: Tables, event: Event, extra: Sequence[str] = ()) -> DataFram
 def top_species_by_region(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
                           n: int = 5) -> DataFrame:
     t = _tables(spark, base)
-    rows = _region_rows(t, event, ["county_code"])
-    avg = frequency.averaged_frequency(rows, "county_code", ["region"])
-    top = frequency.top_n(avg, ["region"], [F.col("avg_freq").desc(), F.col("common_name").asc()], n)
-    return top.select("region", "rank", "common_name", "avg_freq")
+    return frequency.top_species_by_region(_region_rows(t, event, ["county_code"]), n)
 
 
 def top_species_by_country(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT,
@@ -394,11 +400,16 @@ def best_worst_day(spark: SparkSession, base: str, event: Event = params.SIMPLE_
     return presence.best_worst_day(_rows(_tables(spark, base), event))
 
 
-def species_list(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+def _event_folder(spark: SparkSession, out: str | None, kind: str, event: Event) -> str:
+    """Where an event's files go: below ``out``, or below a new folder of this call."""
+    return f"{out.rstrip('/') if out else work_path(spark, kind)}/{event.short_code}/{event.edition}"
+
+
+def species_list(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT, out: str | None = None) -> DataFrame:
     """The event's countable species in taxonomic order, written as one file and read from there."""
     t = _tables(spark, base)
     listed = priority.species_list(_rows(t, event, ["exotic_code"]), t.taxonomy)
-    target = f"{work_path(spark, 'species')}/{event.short_code}/{event.edition}/species_list"
+    target = f"{_event_folder(spark, out, 'species', event)}/species_list"
     ingest.publish(spark, listed.coalesce(1), target)
     return ingest.read_published(spark, target)
 
@@ -473,12 +484,12 @@ def state_map_classes(spark: SparkSession, base: str, event: Event = params.MULT
     return geo.map_classes(totals, geo.STATE_BREAKS)
 
 
-def map_layers(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
+def map_layers(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT, out: str | None = None) -> DataFrame:
     """District and state map layers of the event, each also written as GeoJSON, one feature per line."""
     t = _tables(spark, base)
     rows = _rows(t, event, ["latitude", "longitude"])
     layers = geo.map_layers(geo.with_district(rows, t.district_shapes, places=_places(t, event)), t.district_shapes)
-    folder = f"{work_path(spark, 'maps')}/{event.short_code}/{event.edition}"
+    folder = _event_folder(spark, out, "maps", event)
     ingest.publish(spark, layers, f"{folder}/layers")
     written = ingest.read_published(spark, f"{folder}/layers")
     for level in ("district", "state"):
@@ -504,13 +515,14 @@ def multiregional_scope(spark: SparkSession, base: str, event: Event = params.MU
 
 
 def region_ranking(spark: SparkSession, base: str, event: Event = params.SIMPLE_EVENT,
-                   unit: str | None = None) -> DataFrame:
+                   unit: str | None = None, out: str | None = None) -> DataFrame:
     """A unit's states or districts ranked by checklists and by species; each list is also written as CSV."""
     t = _tables(spark, base)
     unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
     rows = _rows(t, event, [regions.LEVEL_COLUMN[min(regions.unit_level(unit) + 1, 2)], "observation_date"])
-    ranked = regions.region_ranking(rows, t.admin_units, unit)
-    folder = f"{work_path(spark, 'ranking')}/{event.short_code}/{event.edition}"
+    folder = _event_folder(spark, out, "ranking", event)
+    ingest.publish(spark, regions.region_ranking(rows, t.admin_units, unit), f"{folder}/both")
+    ranked = ingest.read_published(spark, f"{folder}/both")
     for metric in ("checklists", "species"):
         listed = ranked.where(F.col("metric") == metric).withColumn("by_day", F.col("by_day").cast("string"))
         ingest.publish(spark, listed.orderBy("rank").coalesce(1), f"{folder}/{metric}", fmt="csv")
@@ -564,21 +576,14 @@ def approx_participants_by_state(spark: SparkSession, base: str, rsd: float = 0.
         F.approx_count_distinct(SEI, rsd).cast("bigint").alias("lists"))
 
 
-def approx_species_frequency(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
+def approx_species_frequency(spark: SparkSession, base: str, precision: int = frequency.SKETCH_PRECISION) -> DataFrame:
     """Estimated share of complete outings reporting each species per state, whole snapshot.
 
-    Both distinct counts are HyperLogLog++ sketches merged map-side, so no
-    (state, species, outing) triple is ever shuffled. As for the birder
-    estimate, copies and revisions cannot change which outings report a name,
-    so the export is read directly.
+    As for the birder estimate, copies and revisions cannot change which outings
+    report a name, so the export is read directly.
     """
-    rows = _tables(spark, base).observations
-    done = rows.where(F.col("all_species_reported") == 1).withColumn("group_id", F.coalesce("group_identifier", SEI))
-    per_name = done.groupBy("state_code", "common_name").agg(F.approx_count_distinct("group_id", rsd).alias("_n"))
-    per_state = done.groupBy("state_code").agg(F.approx_count_distinct("group_id", rsd).alias("_d"))
-    out = per_name.join(per_state, per_name["state_code"].eqNullSafe(per_state["state_code"]))
-    return out.select(per_name["state_code"], "common_name",
-                      F.least(F.lit(100.0), F.lit(100.0) * F.col("_n") / F.col("_d")).alias("rep_freq"))
+    rows = _tables(spark, base).observations.withColumn("group_id", F.coalesce("group_identifier", SEI))
+    return frequency.estimated_frequency(rows, "state_code", precision)
 
 
 # ---------------------------------------------------------------- whole reports and streams
@@ -608,29 +613,42 @@ def simple_report(spark: SparkSession, base: str, event: Event = params.SIMPLE_E
     return _report(spark, _tables(spark, base), lambda t: simple_tables(spark, t, event), "simple")
 
 
+# Part of the folders that later applications go on from: raise it when reports or streams change.
+OUTPUT_VERSION = 3
+
+
+def _lasting_folder(spark: SparkSession, t: Tables, job: str) -> str:
+    """The same folder for the same input files, so that a later application goes on where the last one stopped."""
+    return f"{lasting_root(spark)}/eventstats/{job}/{tables_state(spark, t)}-{OUTPUT_VERSION}"
+
+
 def event_report_run(spark: SparkSession, base: str, out: str | None = None,
                      release_year: int = params.CURRENT_EDITION, release_months: Sequence[int] = (2,)) -> DataFrame:
     """Reports of every event due in the release months, resumable (see ``reports.run_due_reports``)."""
     from .reports import run_due_reports
     if out is None:
-        # the same folder for the same files, so that a later application goes on where the last one stopped
-        state = hashlib.sha256(f"{base} {files_state(spark, base)}".encode()).hexdigest()[:16]
-        out = f"{lasting_root(spark)}/eventstats/runs/{state}"
+        out = _lasting_folder(spark, _tables(spark, base), "runs")
     return run_due_reports(spark, base, out, release_year, release_months)
 
 
-def live_event_tally(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
-    """Checklists and birders per state from the observation table read as a stream."""
-    windows = schedule.event_windows(_tables(spark, base).event_schedule, event)
-    work = work_path(spark, "tally")
+def live_event_tally(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT,
+                     work: str | None = None) -> DataFrame:
+    """Checklists and birders per state from the observation table read as a stream.
+
+    The stream's progress and its output lie in ``work``. Called with the same
+    folder, or by default on the same files, the job goes on where it stopped.
+    """
+    t = _tables(spark, base)
+    windows = schedule.event_windows(t.event_schedule, event)
+    work = work or f"{_lasting_folder(spark, t, 'tally')}/{event_name(event)}"
     stream = jobs.observation_stream(spark, table_path(base, "observations"))
     jobs.live_tally(stream, windows, f"{work}/sink", f"{work}/checkpoint").awaitTermination()
     return jobs.tally_from_sink(spark, f"{work}/sink")
 
 
-def snapshot_stream_merge(spark: SparkSession, base: str) -> DataFrame:
-    """The record table kept by streaming the observation table through the upsert job."""
-    work = work_path(spark, "stream-merge")
+def snapshot_stream_merge(spark: SparkSession, base: str, work: str | None = None) -> DataFrame:
+    """The record table kept by streaming the observation table through the upsert job; ``work`` as in ``live_event_tally``."""
+    work = work or _lasting_folder(spark, _tables(spark, base), "stream-merge")
     stream = jobs.observation_stream(spark, table_path(base, "observations"))
     jobs.stream_merge(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return ingest.read_records(spark, f"{work}/table").select(GUID, "last_edited_date", "observation_count", SEI)

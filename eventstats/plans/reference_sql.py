@@ -488,7 +488,7 @@ sp AS (SELECT * FROM tagged WHERE {_COUNTABLE}),
 present AS (SELECT DISTINCT region, common_name, observation_date FROM sp),
 named AS (SELECT region, common_name, count(DISTINCT group_id) AS n FROM sp
           WHERE all_species_reported = 1 GROUP BY region, common_name),
-outings AS (SELECT region, count(DISTINCT group_id) AS d FROM sp WHERE all_species_reported = 1 GROUP BY region)
+outings AS (SELECT region, count(DISTINCT group_id) AS d FROM tagged WHERE all_species_reported = 1 GROUP BY region)
 SELECT p.region, p.common_name, d.day_no, t.sort_order::INTEGER AS sort_order,
        100.0 * n.n / o.d AS rep_freq
 FROM present p JOIN days d USING (observation_date)
@@ -554,6 +554,16 @@ STATS_BY_REGION_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
 {_REGIONED},
 {_measures('rr', ['region'])}"""
 
+# The same rows counted four times: overall, per state, per district and per report region.
+STATS_BY_LEVEL_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
+{_REGIONED},
+levels AS (
+  SELECT 'all' AS level, NULL AS state_code, NULL AS county_code, NULL AS region, * EXCLUDE (state_code, county_code, region) FROM rr
+  UNION ALL BY NAME SELECT 'state' AS level, NULL AS county_code, NULL AS region, * EXCLUDE (county_code, region) FROM rr
+  UNION ALL BY NAME SELECT 'district' AS level, NULL AS state_code, NULL AS region, * EXCLUDE (state_code, region) FROM rr
+  UNION ALL BY NAME SELECT 'region' AS level, NULL AS state_code, NULL AS county_code, * EXCLUDE (state_code, county_code) FROM rr),
+{_measures('levels', ['level', 'state_code', 'county_code', 'region'])}"""
+
 STATE_COVERAGE_SQL = f"""{_prefix(MULTI.short_code, MULTI.edition)},
 pts AS (SELECT locality_id, min(longitude) AS px, min(latitude) AS py FROM win GROUP BY locality_id),
 {_EDGES},
@@ -597,12 +607,21 @@ SELECT t.country, t.state_name, t.district_name, t.lists::BIGINT AS lists,
 FROM tot t, breaks b"""
 
 # Top five names per report region (region of the polygon state of each place)
-# by frequency averaged over the region's qualifying districts.
+# by frequency averaged over the region's qualifying districts. A district lying in
+# two regions counts in each with the outings there, out of all of its outings.
 TOP_SPECIES_BY_REGION_SQL = f"""{_prefix(NATIONAL.short_code, NATIONAL.edition)},
 {_REGIONED},
-{_avg_freq('county_code', 'region', 'rr')},
-top5 AS (SELECT grp AS region, common_name, avg_freq,
-  row_number() OVER (PARTITION BY grp ORDER BY avg_freq DESC, common_name COLLATE "C") AS rank FROM avg)
+done AS (SELECT * FROM rr WHERE all_species_reported = 1),
+qual AS (SELECT county_code, count(DISTINCT group_id) AS d FROM done GROUP BY 1 HAVING count(DISTINCT group_id) > 10),
+inside AS (SELECT d.region, d.common_name, d.group_id, q.county_code, q.d
+           FROM done d JOIN qual q ON d.county_code IS NOT DISTINCT FROM q.county_code),
+k AS (SELECT region, count(*) AS k FROM (SELECT DISTINCT region, county_code FROM inside) GROUP BY region),
+freq AS (SELECT region, common_name, 100.0 * count(DISTINCT group_id) / max(d) AS f
+         FROM inside GROUP BY region, county_code, common_name),
+avg AS (SELECT f.region, f.common_name, sum(f.f) / max(k.k) AS avg_freq
+        FROM freq f JOIN k ON f.region IS NOT DISTINCT FROM k.region GROUP BY f.region, f.common_name),
+top5 AS (SELECT *, row_number() OVER (
+  PARTITION BY region ORDER BY round(avg_freq, 9) DESC, common_name COLLATE "C") AS rank FROM avg)
 SELECT region, rank::INTEGER AS rank, common_name, avg_freq FROM top5 WHERE rank <= 5"""
 
 # Running tally of the national event: per state, checklists and birders of the

@@ -1,15 +1,13 @@
 """Whole event reports: every table of one report, written under the event's code.
 
-A report builds the event's window rows once with every column its tables
-read, persists them (``Tables.hold``, released once its tables are written)
-and derives all tables from that one frame; the rows of earlier editions (for
-trends) are a second frame. Each table is written to its
+A report's tables all come from two stored frames (see ``frames``): the event's
+rows, and for trends the rows of every edition. Each table is written to its
 own folder as a new version (see ``sources.ingest.publish``), so a rerun
 replaces a table whole and readers never see half of one.
 
-``run_due_reports`` runs every event due in a release month in one job and
-records each finished event with a marker file, so a run stopped midway
-resumes with the events not yet done.
+``run_due_reports`` makes the frames of all events due in a release month in one
+pass over the observations, then writes each event's tables and records it with a
+marker file, so a run stopped midway resumes with the events not yet done.
 """
 
 from __future__ import annotations
@@ -28,9 +26,8 @@ from ..session import filesystem
 from ..sources.ingest import publish, read_published
 from ..sources.tables import Tables
 from . import params
+from .frames import FRAME_VERSION, Frames, tables_state
 
-REPORT_COLUMNS = [*prepare.MEASURE_COLUMNS, "observation_date", "country", "country_code", "state_code",
-                  "county_code", "exotic_code", "latitude", "longitude"]
 DONE_MARKER = "_REPORT_DONE"
 
 
@@ -39,22 +36,19 @@ def _birders_only(rows: DataFrame, t: Tables) -> DataFrame:
     return accounts.drop_group_accounts(rows, t.group_accounts, spare=False)
 
 
-def _frame(t: Tables, event: Event) -> DataFrame:
-    return t.hold(prepare.event_rows(t, event, REPORT_COLUMNS))
+LEVELS = {"all": [], "state": ["state_code"], "district": ["county_code"], "region": ["region"]}
 
 
-def _history(t: Tables, short_code: str, extra: Sequence[str] = ()) -> DataFrame:
-    cols = [*prepare.MEASURE_COLUMNS, *extra]
-    return t.hold(prepare.edition_rows(t, short_code, None, cols))
-
-
-def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATIONAL_EVENT) -> dict[str, DataFrame]:
-    """All tables of the national report, lazily defined over two persisted frames."""
-    rows = _frame(t, event)
+def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATIONAL_EVENT,
+                    frames: Frames | None = None) -> dict[str, DataFrame]:
+    """All tables of the national report, lazily defined over its stored frames."""
+    frames = frames or Frames(spark, t)
+    frames.store([event], [event.short_code])
+    rows = frames.event(event)
     birders = _birders_only(rows, t)
-    located = t.hold(geo.with_district(rows, t.district_shapes))
-    regioned = regions.attach_region(located, params.region_table(t.national_regions))
-    history = _history(t, event.short_code, ["county_code"])
+    regioned = regions.attach_region(rows, params.region_table(t.national_regions))
+    figures = t.hold(stats.measures_by_level(regioned, LEVELS))
+    history = frames.editions(event.short_code)
     by_year = stats.headline_measures(history, ["edition"])
     yearly = trend.yearly_metrics_long(by_year)
     states = regions.child_codes(t.admin_units, params.COUNTRY_CODE, 1)
@@ -62,9 +56,8 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
     tagged = campus.campus_rows(rows, t.campus_registrations, event.edition)
     campus_totals = tagged.select("campus", SEI).distinct().groupBy("campus").agg(
         F.count("*").cast("bigint").alias("lists"))
-    avg_region = frequency.averaged_frequency(regioned, "county_code", ["region"])
     return {
-        "overall_stats": stats.headline_measures(rows),
+        "overall_stats": stats.measures_of_level(figures, "all"),
         "species_list": priority.species_list(rows, t.taxonomy),
         "top30_uploaders": ranking.top_uploaders(birders, t.observers),
         "top_birder_per_state": ranking.top_birder_per(
@@ -77,15 +70,16 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
             rows, spark.createDataFrame([(d,) for d in days], "day date")),
         "lists_by_state_day": regions.lists_by_state_day(rows, states, days),
         "avg_frequency_overall": frequency.averaged_frequency(rows, "state_code"),
-        "stats_by_region": stats.headline_measures(regioned, ["region"]),
-        "top_species_by_region": frequency.top_n(
-            avg_region, ["region"], [F.col("avg_freq").desc(), F.col("common_name").asc()], 5),
-        "stats_by_state": stats.headline_measures(rows, ["state_code"]),
-        "stats_by_district": stats.headline_measures(rows, ["county_code"]),
-        "district_map_classes": geo.map_classes(geo.district_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
+        "stats_by_region": regions.in_display_order(
+            stats.measures_of_level(figures, "region", ["region"]), t.national_regions),
+        "top_species_by_region": regions.in_display_order(
+            frequency.top_species_by_region(regioned), t.national_regions, ["rank"]),
+        "stats_by_state": stats.measures_of_level(figures, "state", ["state_code"]),
+        "stats_by_district": stats.measures_of_level(figures, "district", ["county_code"]),
+        "district_map_classes": geo.map_classes(geo.located_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
         "state_map_classes": geo.map_classes(
-            geo.district_lists(rows, t.district_shapes, ["country", "state_name"]), geo.DISTRICT_BREAKS),
-        "map_layers": geo.map_layers(located, t.district_shapes),
+            geo.located_lists(rows, t.district_shapes, ["country", "state_name"]), geo.DISTRICT_BREAKS),
+        "map_layers": geo.map_layers(rows, t.district_shapes),
         "unique_localities": geo.unique_localities(rows),
         "stats_by_year": by_year,
         "yearly_metrics_long": yearly,
@@ -102,36 +96,39 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
 
 def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.MULTIREGIONAL_EVENT,
                          states: Sequence[str] | None = None,
-                         districts: Sequence[str] | None = None) -> dict[str, DataFrame]:
+                         districts: Sequence[str] | None = None, frames: Frames | None = None) -> dict[str, DataFrame]:
     """All tables of the multi-country mountain report, over the rows inside its scope, earlier editions too."""
     inside = params.in_mountain_scope(t.mountain_districts, states, districts)
-    rows = t.hold(geo.with_district(_frame(t, event), t.district_shapes).where(inside))
+    frames = frames or Frames(spark, t)
+    frames.store([event], [event.short_code])
+    rows = frames.event(event).where(inside)
     birders = _birders_only(rows, t)
     regioned = regions.attach_region(rows, params.region_table(t.mountain_districts))
-    past = _history(t, event.short_code, ["country", "county_code", "latitude", "longitude"])
-    history = t.hold(geo.with_district(past, t.district_shapes).where(inside))
+    figures = t.hold(stats.measures_by_level(regioned, {"all": [], "country": ["country"], "region": ["region"]}))
+    history = frames.editions(event.short_code).where(inside)
     by_country_year = stats.headline_measures(history, ["country", "edition"])
     by_year = stats.headline_measures(history, ["edition"])
     yearly = trend.yearly_metrics_long(by_year)
-    avg_region = frequency.averaged_frequency(regioned, "county_code", ["region"])
     avg_country = frequency.averaged_frequency(rows, "county_code", ["country"])
     order = [F.col("avg_freq").desc(), F.col("common_name").asc()]
     return {
-        "overall_stats": stats.headline_measures(rows),
-        "stats_by_country": stats.headline_measures(rows, ["country"]),
+        "overall_stats": stats.measures_of_level(figures, "all"),
+        "stats_by_country": stats.measures_of_level(figures, "country", ["country"]),
         "year_on_year_overall": trend.year_on_year(by_year, event.edition),
         "year_on_year_by_country": trend.year_on_year(by_country_year, event.edition, ["country"]),
         "species_list": priority.species_list(rows, t.taxonomy),
         "top30_uploaders": ranking.top_uploaders(birders, t.observers),
         "top_birder_per_country_state": ranking.top_birder_per(birders, t.observers, ["country", "state_code"]),
-        "state_coverage": geo.state_coverage(rows, t.district_shapes),
+        "state_coverage": geo.located_coverage(rows, t.district_shapes),
         "avg_frequency_overall": frequency.averaged_frequency(rows, "state_code"),
-        "stats_by_region": stats.headline_measures(regioned, ["region"]),
-        "top_species_by_region": frequency.top_n(avg_region, ["region"], order, 5),
+        "stats_by_region": regions.in_display_order(
+            stats.measures_of_level(figures, "region", ["region"]), t.mountain_districts),
+        "top_species_by_region": regions.in_display_order(
+            frequency.top_species_by_region(regioned), t.mountain_districts, ["rank"]),
         "top_species_by_country": frequency.top_n(avg_country, ["country"], order, 5),
-        "district_map_classes": geo.map_classes(geo.district_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
+        "district_map_classes": geo.map_classes(geo.located_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
         "state_map_classes": geo.map_classes(
-            geo.district_lists(rows, t.district_shapes, ["country", "state_name"]), geo.STATE_BREAKS),
+            geo.located_lists(rows, t.district_shapes, ["country", "state_name"]), geo.STATE_BREAKS),
         "map_layers": geo.map_layers(rows, t.district_shapes),
         "unique_localities": geo.unique_localities(rows),
         "stats_by_country_year": by_country_year,
@@ -144,11 +141,11 @@ def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.M
 
 
 def simple_tables(spark: SparkSession, t: Tables, event: Event = params.SIMPLE_EVENT,
-                  unit: str | None = None) -> dict[str, DataFrame]:
+                  unit: str | None = None, frames: Frames | None = None) -> dict[str, DataFrame]:
     """Species and participation tables and statement lines for one admin unit."""
     unit = unit or params.EVENT_UNIT.get(event.short_code, params.COUNTRY_CODE)
     level = unit.count("-")
-    rows = _frame(t, event)
+    rows = (frames or Frames(spark, t)).event(event)
     mine = rows.where(F.col(regions.LEVEL_COLUMN[level]) == unit)
     tagged = presence.with_regions(rows, unit, level + 1)
     multi = len(schedule.window_days(prepare.windows_of(t, event))) > 1
@@ -190,33 +187,37 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
     return spark.createDataFrame(written, "table string, rows bigint")
 
 
-def report_tables(spark: SparkSession, t: Tables, event: Event, kind: str) -> dict[str, DataFrame]:
-    if kind == "national":
-        return national_tables(spark, t, event)
-    if kind == "multiregional":
-        return multiregional_tables(spark, t, event)
-    return simple_tables(spark, t, event)
+def report_tables(spark: SparkSession, t: Tables, event: Event, kind: str,
+                  frames: Frames | None = None) -> dict[str, DataFrame]:
+    build = {"national": national_tables, "multiregional": multiregional_tables}.get(kind, simple_tables)
+    return build(spark, t, event, frames=frames)
 
 
 def run_due_reports(spark: SparkSession, base: str, out: str, release_year: int,
                     release_months: Sequence[int], clean_observations: str | None = None) -> DataFrame:
     """Run the report of every event due in the release months; skip events already done.
 
+    The observations are read once for all of them: what is left to do shares one
+    pass that makes its frames, which are stored below ``out``.
+
     With ``clean_observations`` (a table written by the ingest job) the event
     rows come from that table instead of the raw export in ``base``.
     Returns (full_code, report_kind, table, rows) for the tables of this run and
     of earlier runs found complete.
     """
     t = Tables(spark, base, clean_observations)
-    due = schedule.active_events(t.event_schedule, release_year, release_months).collect()
+    due = sorted(schedule.active_events(t.event_schedule, release_year, release_months).collect(), key=lambda r: r.full_code)
+    folders = [os.path.join(out, ev.short_code, str(ev.edition), ev.full_code) for ev in due]
+    markers = [filesystem(spark, os.path.join(folder, DONE_MARKER)) for folder in folders]
+    events = [Event(ev.short_code, ev.edition, ev.type_code) for ev in due]
+    left = [(ev, event) for ev, event, (fs, marker) in zip(due, events, markers) if not fs.exists(marker)]
+    frames = Frames(spark, t, os.path.join(out, f"_frames-{tables_state(spark, t)}-{FRAME_VERSION}"))
+    frames.store([event for _, event in left], {ev.short_code for ev, _ in left if ev.report_kind != "simple"})
     manifest = []
-    for ev in sorted(due, key=lambda r: r.full_code):
-        folder = os.path.join(out, ev.short_code, str(ev.edition), ev.full_code)
-        fs, marker = filesystem(spark, os.path.join(folder, DONE_MARKER))
+    for ev, event, folder, (fs, marker) in zip(due, events, folders, markers):
         if not fs.exists(marker):
-            event = Event(ev.short_code, ev.edition, ev.type_code)
             try:
-                written = write_tables(spark, report_tables(spark, t, event, ev.report_kind), folder).collect()
+                written = write_tables(spark, report_tables(spark, t, event, ev.report_kind, frames), folder).collect()
             finally:
                 t.release()
             fs.create(marker, True).close()
