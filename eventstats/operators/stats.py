@@ -29,6 +29,7 @@ from ..functions.columns import SEI, is_species_category
 MEASURES = ["species", "lists_all", "lists_unique", "lists_complete", "participants",
             "locations", "person_hours"]
 COUNT_MEASURES = MEASURES[:-1]
+TOKEN = ["m", "v", "d", "n"]
 
 
 def _tokens() -> Column:
@@ -57,7 +58,7 @@ def headline_measures(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     keys = list(keys)
     tokens = _distinct_tokens(rows, keys)
-    return tokens.groupBy(*keys).agg(*_counts()) if keys else tokens.agg(*_counts())
+    return measures_of_tokens(tokens, keys)
 
 
 def _distinct_tokens(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,6 +92,17 @@ def measures_by_level(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> D
     return each.groupBy("level", *keys).agg(*_counts())
 
 
+def token_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What each key's measures count: (keys, m, v, d, n, rows), ``rows`` being how many rows give the token."""
+    return (rows.select(*keys, F.inline(_tokens())).where(F.col("v").isNotNull())
+            .groupBy(*keys, *TOKEN).agg(F.count("*").alias("rows")))
+
+
+def measures_of_tokens(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The headline measures per key from tokens of which each comes once."""
+    return tokens.groupBy(*keys).agg(*_counts())
+
+
 def measures_of_level(figures: DataFrame, level: str, keys: Sequence[str] = ()) -> DataFrame:
     """One level of ``measures_by_level``, as ``headline_measures`` gives it for the same keys."""
     mine = figures.where(F.col("level") == level)

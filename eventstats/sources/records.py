@@ -61,11 +61,17 @@ def snapshot(spark: SparkSession, table: str) -> Snapshot | None:
 
 def read_records(spark: SparkSession, table: str, buckets: Collection[int] | None = None) -> DataFrame:
     """The table's rows, or those of some buckets only; filters on year and month prune folders."""
-    root, state = table.rstrip("/"), snapshot(spark, table)
+    state = snapshot(spark, table)
     if state is None:
         raise FileNotFoundError(f"no records under {table}")
-    schema = StructType.fromJson(state.schema)
-    paths = [f"{root}/bucket={b}/version={v}" for b, v in state.versions.items() if buckets is None or int(b) in buckets]
+    return read_versions(spark, table, StructType.fromJson(state.schema), {
+        b: v for b, v in state.versions.items() if buckets is None or int(b) in buckets})
+
+
+def read_versions(spark: SparkSession, table: str, schema: StructType, versions: dict[str, str]) -> DataFrame:
+    """The rows of certain versions of buckets."""
+    root = table.rstrip("/")
+    paths = [f"{root}/bucket={b}/version={v}" for b, v in versions.items()]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*paths).select(*schema.names)
