@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import GUID, SEI, migratory_month, migratory_year
-from ..operators import (accounts, campus, frequency, geo, prepare, presence, priority, ranking, regions,
+from ..operators import (accounts, campus, frequency, geo, outlines, prepare, presence, priority, ranking, regions,
                          restatement, schedule, stats, trend)
 from ..operators.schedule import Event
 from ..session import lasting_root, work_path
@@ -469,6 +469,12 @@ def region_geometry(spark: SparkSession, base: str) -> DataFrame:
     return geo.region_geometry(t.district_shapes, params.region_table(t.national_regions))
 
 
+def region_outlines(spark: SparkSession, base: str) -> DataFrame:
+    """The outline of every report region, without the borders between its districts."""
+    t = _tables(spark, base)
+    return outlines.region_outlines(t.district_shapes, t.national_regions)
+
+
 def district_map_classes(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     t = _tables(spark, base)
     rows = _rows(t, event, ["locality_id", "latitude", "longitude"])
