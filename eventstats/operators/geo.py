@@ -234,6 +234,16 @@ def geojson_features(layer: DataFrame) -> DataFrame:
     return layer.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def geojson_places(table: DataFrame) -> DataFrame:
+    """One GeoJSON feature as text per row: ``points`` as a multi-point, all other columns as properties."""
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(*[c for c in table.columns if c != "points"]).alias("properties"),
+        F.struct(F.lit("MultiPoint").alias("type"),
+                 F.transform("points", lambda p: F.array(p["x"], p["y"])).alias("coordinates")).alias("geometry"))
+    return table.select(F.to_json(feature, {"ignoreNullFields": "false"}).alias("value"))
+
+
 def region_geometry(shapes: DataFrame, regions: DataFrame) -> DataFrame:
     """All rings of each region's districts in (country, state, district) order, ring order kept.
 

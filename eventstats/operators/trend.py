@@ -118,3 +118,31 @@ def birder_retention(rows: DataFrame) -> DataFrame:
         F.count("*").cast("bigint").alias("participants"), count(F.col("last").isNull()).alias("newcomers"),
         count(F.col("last") == F.col("turn") - 1).alias("stayed"),
         count(F.col("last") < F.col("turn") - 1).alias("came_back"))
+
+
+ACTIVE_DAYS = [30, 90, 365]
+
+
+def event_recruits(rows: DataFrame, days: DataFrame, ends: DataFrame, keys: Sequence[str], last_date: Column) -> DataFrame:
+    """Per event: birders, those whose first checklist ever fell in it, and how many of these went on within some days.
+
+    ``rows`` hold observer_id and observation_date of the whole history, ``days``
+    each event's days and ``ends`` its last day, both small. A period that ends
+    after ``last_date``, up to which there are observations, gives null.
+    """
+    dates = rows.select("observer_id", "observation_date").distinct()
+    first = dates.groupBy("observer_id").agg(F.min("observation_date").alias("observation_date"))
+    during = F.broadcast(days.withColumnRenamed("day", "observation_date"))
+    taking_part = dates.join(during, "observation_date").select(*keys, "observer_id").distinct()
+    recruits = first.join(during, "observation_date").join(F.broadcast(ends), [days[k].eqNullSafe(ends[k]) for k in keys]).select(
+        *[days[k] for k in keys], "observer_id", "end_date")
+    later = recruits.join(dates, "observer_id").where("observation_date > end_date").groupBy(*keys, "observer_id").agg(
+        F.min(F.date_diff("observation_date", "end_date")).alias("gap"))
+    people = (taking_part.withColumn("_role", F.lit(0)).unionByName(recruits.select(*keys, "observer_id").withColumn("_role", F.lit(1)))
+              .withColumn("gap", F.lit(None).cast("int")).unionByName(later.withColumn("_role", F.lit(2))))
+    counts = people.groupBy(*keys).agg(
+        F.count_if(F.col("_role") == 0).alias("participants"), F.count_if(F.col("_role") == 1).alias("recruits"),
+        *[F.count_if(F.col("gap") <= n).alias(f"active_{n}") for n in ACTIVE_DAYS])
+    dated = counts.join(F.broadcast(ends), [counts[k].eqNullSafe(ends[k]) for k in keys])
+    return dated.select(*[counts[k] for k in keys], "participants", "recruits", *[
+        F.when(F.date_add("end_date", n) <= last_date, F.col(f"active_{n}")).alias(f"active_{n}") for n in ACTIVE_DAYS])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import GUID, SEI, migratory_month, migratory_year
 from ..operators import (accounts, campus, frequency, geo, outlines, prepare, presence, priority, ranking, regions,
-                         restatement, schedule, stats, trend)
+                         restatement, schedule, stats, tiles, trend)
 from ..operators.schedule import Event
 from ..session import lasting_root, work_path
 from ..sources import ingest
@@ -338,6 +338,25 @@ def campus_most_common(spark: SparkSession, base: str, event: Event = params.NAT
     return campus.campus_most_common(_campus_rows(_tables(spark, base), event))
 
 
+def campus_report(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT, out: str | None = None) -> DataFrame:
+    """Figures, most common species, map class and places of each campus.
+
+    Also written: the table as CSV (most checklists first), the campuses as GeoJSON,
+    one per line, and each campus's birders as CSV.
+    """
+    t = _tables(spark, base)
+    folder = _event_folder(spark, out, "campus", event)
+    rows = _campus_rows(t, event, ["latitude", "longitude"])
+    ingest.publish(spark, campus.campus_report(rows), f"{folder}/report")
+    report = ingest.read_published(spark, f"{folder}/report")
+    # at most a few hundred campuses
+    listed = report.drop("points").orderBy(F.desc("lists_all"), "campus").coalesce(1)
+    ingest.publish(spark, listed, f"{folder}/campuses", fmt="csv")
+    ingest.publish(spark, geo.geojson_places(report), f"{folder}/map", fmt="text")
+    ingest.publish(spark, campus.campus_participants(rows, t.observers).orderBy("campus").coalesce(1), f"{folder}/participants", fmt="csv")
+    return report
+
+
 def campus_map_classes(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     """Checklists per campus with the campus map class (no class below 200 checklists at the top)."""
     tagged = _campus_rows(_tables(spark, base), event)
@@ -454,6 +473,15 @@ def unique_localities(spark: SparkSession, base: str, event: Event = params.NATI
     return geo.unique_localities(_rows(_tables(spark, base), event, ["latitude", "longitude"]))
 
 
+def place_map_tiles(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Checklists, places and species of every map tile, written with a folder for each zoom level."""
+    rows = prepare.clean_rows(_tables(spark, base), [SEI, "locality_id", "category", "common_name", "latitude", "longitude"])
+    target = f"{out.rstrip('/') if out else work_path(spark, 'tiles')}/tiles"
+    found = tiles.place_tiles(rows)
+    ingest.publish(spark, found, target, partitions=["zoom"])
+    return ingest.read_published(spark, target).select(*found.columns)
+
+
 def region_attach(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     t = _tables(spark, base)
     return _region_rows(t, event).select(GUID, "state_name", "district_name", "region")
@@ -545,6 +573,23 @@ def _edition_rows_of_birders(t: Tables, short_code: str) -> DataFrame:
     return prepare.edition_rows(t, short_code, None, ["observer_id"], spare=False)
 
 
+def event_recruits(spark: SparkSession, base: str) -> DataFrame:
+    """Per event: birders whose first checklist ever fell in it, and how many of them went on within 30, 90 and 365 days."""
+    t = _tables(spark, base)
+    rows = prepare.clean_rows(t, ["observer_id", "observation_date"])
+    last = F.lit(rows.agg(F.max("observation_date")).first()[0]).cast("date")
+    birders = accounts.drop_group_accounts(rows, t.group_accounts, spare=False)
+    ends = t.event_schedule.groupBy(*schedule.SCHEDULE_KEY).agg(F.max("end_date").alias("end_date"))
+    return trend.event_recruits(birders, schedule.schedule_days(t.event_schedule), ends, schedule.SCHEDULE_KEY, last)
+
+
+def shared_account_suspects(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts that were at two distant places at once, over the whole history."""
+    t = _tables(spark, base)
+    columns = [SEI, "observer_id", "observation_date", "time_observations_started", "duration_minutes", "latitude", "longitude"]
+    return accounts.shared_account_suspects(prepare.clean_rows(t, columns), t.group_accounts)
+
+
 def state_first_records(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:
     """Species that the event found in a state with no record there before the event began."""
     t = _tables(spark, base)

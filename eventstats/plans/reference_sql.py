@@ -836,3 +836,63 @@ breaks AS (SELECT level, {_DISTRICT_BREAKS} AS b FROM (SELECT level, max(lists)
 SELECT t.level, t.country, t.state_name, t.district_name, t.species, t.lists, t.participants, t.locations,
        list_max(list_filter(b.b, lambda x: x <= t.lists))::BIGINT AS class_low, t.rings
 FROM tot t JOIN breaks b USING (level)"""
+
+# Map tiles of all clean rows: numbers from the west and north edge at each zoom level, kept on the map.
+PLACE_MAP_TILES_SQL = f"""WITH {CLEAN},
+placed AS (
+  SELECT z::INTEGER AS zoom, sampling_event_identifier, locality_id, category, common_name,
+    floor(power(2, z) * (longitude + 180) / 360) AS tx,
+    floor(power(2, z) * (1 - ln(tan(radians(latitude)) + 1 / cos(radians(latitude))) / pi()) / 2) AS ty
+  FROM clean, generate_series(0, 12) AS levels(z))
+SELECT zoom, greatest(0, least(power(2, zoom) - 1, tx))::INTEGER AS x, greatest(0, least(power(2, zoom) - 1, ty))::INTEGER AS y,
+  count(DISTINCT sampling_event_identifier)::BIGINT AS lists, count(DISTINCT locality_id)::BIGINT AS places,
+  count(DISTINCT CASE WHEN category IN ('species', 'issf') THEN common_name END)::BIGINT AS species
+FROM placed GROUP BY ALL"""
+
+# Birders whose first day ever is a day of the event, and those with a day in the days after its end.
+EVENT_RECRUITS_SQL = f"""WITH {CLEAN},
+{EXCLUDED_ALL},
+dates AS (SELECT DISTINCT observer_id, observation_date AS d FROM clean WHERE observer_id NOT IN (SELECT observer_id FROM excluded)),
+first AS (SELECT observer_id, min(d) AS first FROM dates GROUP BY 1),
+ends AS (SELECT short_code, type_code, edition, max(end_date) AS stop FROM event_schedule GROUP BY ALL),
+part AS (
+  SELECT DISTINCT s.short_code, s.type_code, s.edition, x.observer_id, f.first
+  FROM event_schedule s JOIN dates x ON x.d BETWEEN s.start_date AND s.end_date JOIN first f USING (observer_id)),
+flagged AS (
+  SELECT p.*, e.stop, EXISTS (
+      SELECT 1 FROM event_schedule s WHERE s.short_code = p.short_code AND s.type_code IS NOT DISTINCT FROM p.type_code
+        AND s.edition = p.edition AND p.first BETWEEN s.start_date AND s.end_date) AS recruit,
+    (SELECT min(x.d) - e.stop FROM dates x WHERE x.observer_id = p.observer_id AND x.d > e.stop) AS gap
+  FROM part p JOIN ends e ON e.short_code = p.short_code AND e.type_code IS NOT DISTINCT FROM p.type_code AND e.edition = p.edition),
+last AS (SELECT max(observation_date) AS last FROM clean)
+SELECT short_code, type_code, edition, count(*)::BIGINT AS participants, count(*) FILTER (WHERE recruit)::BIGINT AS recruits,
+  {", ".join(f"CASE WHEN any_value(stop) + {n} <= any_value(last) THEN count(*) FILTER (WHERE recruit AND gap <= {n}) END::BIGINT AS active_{n}"
+             for n in (30, 90, 365))}
+FROM flagged, last GROUP BY short_code, type_code, edition"""
+
+# Pairs of one account's checklists that overlap in time, more than 50 km apart.
+SHARED_ACCOUNT_SUSPECTS_SQL = f"""WITH {CLEAN},
+lists AS (
+  SELECT sampling_event_identifier AS id, min(observer_id) AS observer_id, radians(min(latitude)) AS lat, radians(min(longitude)) AS lon,
+    min(observation_date) + max(nullif(time_observations_started, ''))::TIME AS a, max(duration_minutes) AS minutes
+  FROM clean GROUP BY 1),
+timed AS (SELECT *, a + to_minutes(minutes) AS b FROM lists WHERE a IS NOT NULL AND minutes IS NOT NULL),
+pairs AS (
+  SELECT x.observer_id, x.id AS one, y.id AS other, 2 * 6371 * asin(sqrt(
+    power(sin((y.lat - x.lat) / 2), 2) + cos(x.lat) * cos(y.lat) * power(sin((y.lon - x.lon) / 2), 2))) AS km
+  FROM timed x JOIN timed y ON x.observer_id = y.observer_id AND x.id < y.id AND x.a < y.b AND y.a < x.b),
+far AS (SELECT * FROM pairs WHERE km > 50)
+SELECT observer_id, count(*)::BIGINT AS clashes,
+  (SELECT count(DISTINCT id) FROM (SELECT unnest([g.one, g.other]) AS id FROM far g WHERE g.observer_id = far.observer_id))::BIGINT AS lists,
+  max(km) AS farthest_km, observer_id IN (SELECT observer_id FROM group_accounts WHERE ga_1 = 1 OR ga_2 = 1) AS listed
+FROM far GROUP BY observer_id"""
+
+# Each campus as the tables above give it, with the points of its rows.
+CAMPUS_REPORT_SQL = f"""WITH s AS ({STATS_BY_CAMPUS_SQL}),
+c AS ({CAMPUS_MOST_COMMON_SQL}),
+m AS ({CAMPUS_MAP_CLASSES_SQL}),
+p AS ({_prefix(NATIONAL.short_code, NATIONAL.edition)},
+  {_CAMPUS_WIN}
+  SELECT campus, list_sort(list_distinct(list({{'x': longitude, 'y': latitude}}))) AS points FROM cw GROUP BY campus)
+SELECT campus, s.species, s.lists_all, s.lists_unique, s.participants, c.common_name AS most_common, m.class_low, p.points
+FROM s LEFT JOIN c USING (campus) LEFT JOIN m USING (campus) JOIN p USING (campus)"""

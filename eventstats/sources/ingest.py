@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,16 +78,19 @@ def clean_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
 VERSION_PREFIX = "v_"
 
 
-def publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet") -> str:
+def publish(spark: SparkSession, df: DataFrame, target: str, fmt: str = "parquet", partitions: Sequence[str] = ()) -> str:
     """Write ``df`` as the newest version of the table at ``target``; returns the version path.
 
+    With ``partitions``, each value of these columns gets a folder, to be read alone.
+
     The version is written to a staging folder inside ``target`` and renamed to
     ``v_<time>_<id>`` once complete, so readers never see a partial version.
     """
     stamp = f"{VERSION_PREFIX}{time.time_ns():020d}_{uuid.uuid4().hex}"
     root = target.rstrip("/")
     staging = f"{root}/_staging_{stamp}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = (df.hint("rebalance", *partitions).write.partitionBy(*partitions) if partitions else df.write)
+    writer = writer.mode("errorifexists").format(fmt)
     if fmt == "csv":
         # values are written as they are (no trimming); text with commas is quoted
         writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
