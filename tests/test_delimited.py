@@ -77,3 +77,18 @@ def test_report_tables_as_csv(spark, scratch):
     assert out == {name: df.count() for name, df in tables.items()}
     back = ingest.read_published(spark, os.path.join(scratch, "csv", "stats_by_state"), "csv")
     assert back.columns == tables["stats_by_state"].columns
+
+
+def test_lines_with_problems_are_kept_aside(spark, scratch):
+    """A made-up export: a date that doesn't exist, a word for a number, a line too short and one too long."""
+    lines = ["GLOBAL UNIQUE IDENTIFIER\tOBSERVATION DATE\tLATITUDE\tCOMMON NAME", "a\t2025-02-14\t10.5\tMyna", "b\t2025-02-30\tnorth\tMyna",
+             "c\t2025-02-14\t \t", "d\t2025-02-14", "e\t2025-02-14\t1\tCrow\textra", "f\t14.02.2025\t2\tCrow"]
+    with open(f"{scratch}/export.txt", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    rows, aside = delimited.import_export(spark, f"{scratch}/export.txt", f"{scratch}/rows", f"{scratch}/aside", "India")
+    assert sorted((r.global_unique_identifier, r.latitude, r.country) for r in rows.collect()) == [("a", 10.5, "India"), ("c", None, "India")]
+    assert {r.global_unique_identifier: [tuple(p) for p in r.problems] for r in aside.collect()} == {
+        "b": [("latitude", "north"), ("observation_date", "2025-02-30")], "f": [("observation_date", "14.02.2025")],
+        "d": [("number of fields", lines[4])], "e": [("number of fields", lines[5])]}
+    assert {r.column: r.rows for r in delimited.import_problems(aside).collect()} == {
+        "latitude": 1, "observation_date": 2, "number of fields": 2}
