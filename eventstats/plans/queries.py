@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import GUID, SEI, migratory_month, migratory_year
-from ..operators import (accounts, campus, frequency, geo, outlines, prepare, presence, priority, ranking, regions,
+from ..operators import (accounts, campus, cells, frequency, geo, outlines, prepare, presence, priority, ranking, regions,
                          restatement, schedule, stats, tiles, trend)
 from ..operators.schedule import Event
 from ..session import lasting_root, work_path
@@ -464,9 +464,10 @@ def event_statements(spark: SparkSession, base: str, event: Event = params.SIMPL
 # ---------------------------------------------------------------- places and maps
 
 def point_in_district(spark: SparkSession, base: str) -> DataFrame:
+    """The district of every place in the whole history."""
     t = _tables(spark, base)
     rows = prepare.clean_rows(t, ["locality_id", "latitude", "longitude"])
-    return geo.point_in_district(rows, t.district_shapes)
+    return cells.places_in_districts(rows, t.district_shapes)
 
 
 def unique_localities(spark: SparkSession, base: str, event: Event = params.NATIONAL_EVENT) -> DataFrame:

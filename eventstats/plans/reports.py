@@ -88,6 +88,7 @@ def national_tables(spark: SparkSession, t: Tables, event: Event = params.NATION
         "species_frequency_series": frequency.frequency_series(
             history.where(F.col("edition") >= params.SERIES_FIRST_EDITION), "county_code", params.TRACKED_SPECIES),
         "stats_by_campus": stats.headline_measures(tagged, ["campus"]),
+        "campus_report": campus.campus_report(tagged),
         "campus_participants": campus.campus_participants(tagged, t.observers),
         "campus_most_common": campus.campus_most_common(tagged),
         "campus_map_classes": geo.map_classes(campus_totals, geo.CAMPUS_BREAKS),

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from eventstats.operators import geo
+from eventstats.operators import cells, geo
 from eventstats.plans import queries
 from eventstats.sources.tables import read_table
 
@@ -57,6 +57,24 @@ def test_point_in_district_matches_brute_force(spark):
         assert got == _brute_force(folder)
 
 
+def test_dense_cells_split_and_give_the_same_districts(spark):
+    """With few places a cell, many cells split; each stays within its number and finds what brute force finds."""
+    folder, most = data_dir("odd"), 5
+    shapes = read_table(spark, folder, "district_shapes")
+    points = geo.locality_points(read_table(spark, folder, "observations"))
+    # made-up places at one point, more than a cell may hold
+    crowd = points.limit(1).select(F.explode(F.sequence(F.lit(0), F.lit(99))).alias("i"), "latitude", "longitude").select(
+        F.concat(F.lit("crowd"), "i").alias("locality_id"), "latitude", "longitude")
+    placed = cells.place_cells(points.unionByName(crowd), most=most)
+    sizes = placed.groupBy(*cells.CELL, "part").count().join(placed.select(*cells.CELL, "parts").distinct(), cells.CELL).collect()
+    assert max(r["count"] for r in sizes if r.parts == 1) <= most and max(r["count"] for r in sizes) <= 4 * most
+    assert len({r.level for r in sizes}) > 3
+    marks = cells.cell_districts(placed.select(*cells.CELL).distinct(), shapes)
+    assert marks.where("inside").count() > 0 and marks.where("NOT inside").count() > 0
+    found = {r.locality_id: (r.district_name, r.state_name, r.country) for r in cells.locate_places(points, shapes, most=most).collect()}
+    assert found == _brute_force(folder)
+
+
 def test_border_point_takes_first_polygon_and_holes_are_rings(spark):
     def square(x0, y0, x1, y1):
         x0, y0, x1, y1 = float(x0), float(y0), float(x1), float(y1)
