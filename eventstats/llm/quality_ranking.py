@@ -2,13 +2,17 @@
 
 Labelled documents give pairs in which one is preferred to the other. Logistic
 loss on the differences of their features fits weights, so that a document's
-score is its strength in such comparisons. A quantile of the scores, the share
-of poor documents among the labelled, sets the threshold; scores are then
-scaled so that the threshold lies at ``THRESHOLD``.
+score is its strength in such comparisons. Besides shares and repeats, features
+tell how familiar the document's letter triples and words are from preferred
+documents; each of these is also preferred to itself with its letters shuffled,
+so that text without words of any language ranks low. A quantile of the scores,
+the share of poor and of most shuffled documents, sets the threshold; scores are
+then scaled so that the threshold lies at ``THRESHOLD``.
 """
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from operator import eq
 
@@ -17,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstats.llm.batches import as_bytes, carried, slices
+from eventstats.llm.batches import as_bytes, carried, raw_bytes, slices, stored
+from eventstats.llm.substring_dedup import hashed_words
 
 THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 10_000
 PAIRS = 100_000
+GRAMS = 1 << 16  # buckets of letter triples, and of words
+FEW_GRAMS = 16
+NOISE_KEPT = 0.05  # share of shuffled documents that may pass, so that unusual but good ones do
 CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\x0b\x0c", b"\n", b".,;:'\"()-?",
            b"!", b"|", b"#$%&*@<>=^~_{}[]\\/+`", bytes(range(128, 256))]
 
@@ -48,8 +56,63 @@ def features(texts: list[bytes]) -> np.ndarray:
     return rows
 
 
-def fit(rows: np.ndarray, preferred: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-4) -> dict[str, np.ndarray]:
-    """Weights by Newton steps on the logistic loss of feature differences, and the scale of the scores."""
+def lower_bytes() -> np.ndarray:
+    """Each byte as triples see it: letters in lower case, all white space alike, all digits alike."""
+    table = np.arange(256, dtype=np.uint32)
+    table[65:91] += 32
+    table[[*range(9, 14)]] = 32
+    table[48:58] = 48
+    return table
+
+
+def grams(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of the letter triples and of the words of the texts in a row, each with the offsets of the texts."""
+    data, at = raw_bytes(column)
+    low = lower_bytes()[data]
+    triples = np.zeros(len(data), np.uint32)  # a text's first two bytes end no triple of its own; they count as one bucket
+    triples[2:] = ((low[:-2] << 16 | low[1:-1] << 8 | low[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+    for first in (0, 1):
+        triples[np.minimum(at[:-1] + first, max(0, len(data) - 1))[np.diff(at) > first]] = 0
+    words, first = hashed_words(column)
+    return [(triples, at), ((words >> np.uint64(48)).astype(np.uint32), first)]
+
+
+def familiarity(column: pa.Array, known: np.ndarray) -> np.ndarray:
+    """One row per text: the mean weight in ``known`` (2 x GRAMS) of its letter triples and of its words.
+
+    A text of few of them says little, so its mean is drawn towards zero.
+    """
+    found = []
+    for weights, (buckets, at) in zip(known, grams(column)):
+        sums = np.concatenate([[0.0], np.cumsum(weights[buckets], dtype=np.float64)])
+        found.append((sums[at[1:]] - sums[at[:-1]]) / (np.diff(at) + FEW_GRAMS))
+    return np.stack(found, axis=1)
+
+
+def weights_of(counts: np.ndarray) -> np.ndarray:
+    """How common each bucket is, as a logarithm, for 2 x GRAMS counts; zero is the mean over the counted texts."""
+    share = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)
+    common = np.clip(np.log(share * GRAMS), -4, 4)
+    return (common - (share * common).sum(axis=1, keepdims=True)).astype(np.float32)
+
+
+def shuffled(text: bytes) -> bytes:
+    """The text with its letters in another order, everything else in place."""
+    chars = list(text.decode("utf-8", "replace"))
+    places = [i for i, c in enumerate(chars) if c.isalpha()]
+    letters = [chars[i] for i in places]
+    random.Random(len(text)).shuffle(letters)
+    for i, letter in zip(places, letters):
+        chars[i] = letter
+    return "".join(chars).encode()
+
+
+def fit(rows: np.ndarray, preferred: np.ndarray, noise: np.ndarray | None = None, pairs: int = PAIRS,
+        penalty: float = 1e-4) -> dict[str, np.ndarray]:
+    """Weights by Newton steps on the logistic loss of feature differences, and the scale of the scores.
+
+    ``noise`` has the features of each preferred document with shuffled letters, in the same order.
+    """
     centre, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-6
     scaled = (rows - centre) / spread
     good, poor = np.flatnonzero(preferred == 1), np.flatnonzero(preferred == 0)
@@ -58,14 +121,18 @@ def fit(rows: np.ndarray, preferred: np.ndarray, pairs: int = PAIRS, penalty: fl
         return {"centre": centre, "spread": spread, "weights": weights, "threshold": np.float64(-1.0)}
     chance = np.random.default_rng(3)
     differences = scaled[chance.choice(good, pairs)] - scaled[chance.choice(poor, pairs)]
+    if noise is not None:
+        differences = np.concatenate([differences, scaled[good] - (noise - centre) / spread])
     for _ in range(25):
         lost = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
-        slope = differences.T @ lost / pairs - penalty * weights
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / pairs + penalty * np.eye(len(weights))
+        slope = differences.T @ lost / len(lost) - penalty * weights
+        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(lost) + penalty * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
-    strengths = scaled @ weights
+    strengths, kept = scaled @ weights, len(good)
+    if noise is not None:
+        strengths, kept = np.concatenate([strengths, (noise - centre) / spread @ weights]), kept + NOISE_KEPT * len(noise)
     return {"centre": centre, "spread": spread, "weights": weights,
-            "threshold": np.quantile(strengths, len(poor) / len(rows), method="midpoint")}
+            "threshold": np.quantile(strengths, 1 - kept / len(strengths), method="midpoint")}
 
 
 def scores(rows: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
@@ -80,18 +147,51 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
         F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(limit)
 
+    # the labels are at most ``limit`` rows
+    labelled = stored(docs.sparkSession, carried(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "quality", "text", (F.xxhash64("doc_id") % 2 == 0).cast("int").alias("half")))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, text in slices(batches):
+            half, good = (np.array(part.column(c)) for c in ("half", "quality"))
+            for side in (0, 1):
+                mine = text.filter(pa.array((half == side) & (good == 1)))
+                for kind, (buckets, _) in enumerate(grams(mine)):
+                    counts = np.bincount(buckets, minlength=GRAMS)
+                    there = np.flatnonzero(counts)
+                    yield pa.record_batch([pa.array((side * 2 + kind) * GRAMS + there), pa.array(counts[there])], ["bucket", "n"])
+
+    # at most four times GRAMS rows
+    sums = labelled.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(4 * GRAMS)
+    counts[sums["bucket"].to_numpy(np.int64)] = sums["n"]
+    counts = counts.reshape(2, 2, GRAMS)
+    # a document must not be familiar from itself, so each half is judged by the words of the other
+    known = [weights_of(counts[1]), weights_of(counts[0])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in slices(batches):
-            yield pa.record_batch([part.column("quality"), pa.array(list(features(as_bytes(text))), pa.list_(pa.float64()))],
-                                  ["quality", "features"])
+            half, good = (np.array(part.column(c)) for c in ("half", "quality"))
+            for side in (0, 1):
+                mine, kind = text.filter(pa.array(half == side)), good[half == side]
+                noise = pa.array([shuffled(x) if k == 1 else b"" for x, k in zip(as_bytes(mine), kind)], pa.binary())
+                columns = [all_features(x, known[side]) for x in (mine, noise)]
+                yield pa.record_batch([pa.array(kind, pa.int32()), *[pa.array(list(c), pa.list_(pa.float64())) for c in columns]],
+                                      ["quality", "features", "noise"])
 
-    # the labels are at most ``limit`` rows
-    labelled = carried(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
-    found = labelled.mapInArrow(run, "quality int, features array<double>").toPandas()
-    width = features([b""]).shape[1]
-    rows = np.array(found["features"].tolist(), float).reshape(-1, width)
-    order = np.lexsort([*rows.T, found["quality"].to_numpy()])  # the same model whatever order the tasks end in
-    return fit(rows[order], found["quality"].to_numpy()[order]) if len(rows) else fit(np.zeros((1, width)), np.ones(1))
+    found = labelled.mapInArrow(run, "quality int, features array<double>, noise array<double>").toPandas()
+    width = features([b""]).shape[1] + 2
+    rows, noise = (np.array(found[c].tolist(), float).reshape(-1, width) for c in ("features", "noise"))
+    quality = found["quality"].to_numpy()
+    order = np.lexsort([*rows.T, quality])  # the same model whatever order the tasks end in
+    rows, noise, quality = rows[order], noise[order], quality[order]
+    model = fit(rows, quality, noise[quality == 1]) if len(rows) else fit(np.zeros((1, width)), np.ones(1))
+    return model | {"known": weights_of(counts.sum(axis=0))}
+
+
+def all_features(column: pa.Array, known: np.ndarray) -> np.ndarray:
+    """Everything that a score rests on, one row per text."""
+    return np.hstack([features(as_bytes(column)), familiarity(column, known)])
 
 
 def scored(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
@@ -104,7 +204,7 @@ def scored(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in slices(batches):
-            found = scores(features(as_bytes(text)), model)
+            found = scores(all_features(text, model["known"]), model)
             columns = [part.column(c) for c in ("doc_id", "text", "other")]
             yield pa.record_batch([*columns, pa.array(found), pa.array((found >= THRESHOLD).astype(np.int32))],
                                   ["doc_id", "text", "other", "score", "predicted"])

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -137,6 +138,25 @@ def test_quality_on_the_held_out_fold(spark):
     assert found.score.between(0, 1).all() and (found.predicted == (found.score >= 0.3)).all()
 
 
+def test_quality_tells_words_from_noise(spark):
+    """Good documents of the held-out fold go in most cases once their letters are shuffled."""
+    folder = data_dir("sf0.01")
+    docs, labels = (queries.read_table(spark, folder, t) for t in ("documents", "labels"))
+    model = queries.fit_quality(spark, docs, folder)
+    good = docs.join(labels.where(queries.held_out() & (queries.F.col("quality") == 1)), "doc_id").select("doc_id", "text").collect()
+    noise = spark.createDataFrame([(r.doc_id, quality_ranking.shuffled(r.text.encode()).decode()) for r in good], "doc_id long, text string")
+    assert len(good) > 50 and quality_ranking.scored(noise, model).where("predicted = 1").count() < 0.1 * len(good)
+
+
+def test_familiarity_is_the_mean_over_each_text():
+    texts = ["ab", "", "The cat sat", "x", "the CAT sat\nthe 12 cats", "é"]
+    known = np.random.default_rng(1).random((2, quality_ranking.GRAMS)).astype(np.float32)
+    together = quality_ranking.familiarity(pa.array(texts), known)
+    for text, row in zip(texts, together):
+        assert row == pytest.approx(quality_ranking.familiarity(pa.array([text]), known)[0])
+    assert (together[1] == 0).all()
+
+
 def test_quality_without_labels_keeps_everything(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality_ranking.train(documents[1], none)
