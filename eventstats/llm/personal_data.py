@@ -95,17 +95,32 @@ def joined_runs(runs: Column, before: Column) -> Column:
         F.slice(run, F.lit(2), F.size(run) - 1), lambda x: x + start)))
 
 
-def confirmed_spans(text: Column, kind: Kind, values: Column, starts: Column) -> Column:
-    """Spans of one kind whose checksum holds: array of (kind, start, end, value, score); offsets in code points."""
+def scores(gaps: Column, kind: Kind) -> Column:
+    """The score of each span, from the words near it on both sides.
+
+    ``gaps`` has the text between the spans. Context reaches past one neighbouring
+    span, whose own text is left out.
+    """
+    def end_of(gap: Column) -> Column:
+        return F.right(gap, F.lit(CONTEXT_CHARS))
+
+    def score(i: Column) -> Column:
+        before = F.concat_ws(" ", F.when(i > 0, end_of(F.get(gaps, i - 1))), end_of(F.get(gaps, i)))
+        near = F.lower(F.concat(end_of(before), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS))))
+        return F.lit(kind.score) + F.when(near.rlike(rf"\b({kind.context})"), CONTEXT_SCORE).otherwise(0.0)
 
-    def span(value: Column, start: Column) -> Column:
-        at = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-        context = F.lower(F.substring(text, (at + 1).cast("int"), (start - at).cast("int")))
-        score = F.lit(kind.score) + F.when(context.rlike(rf"\b({kind.context})"), CONTEXT_SCORE).otherwise(0.0)
-        return F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(value)).alias("end"),
-                        value.alias("value"), score.alias("score"))
+    return F.when(F.size(gaps) > 1, F.transform(F.sequence(F.lit(0), F.size(gaps) - 2), score)).otherwise(
+        F.array().cast("array<double>"))
+
+
+def confirmed_spans(kind: Kind, values: Column, starts: Column, scored: Column) -> Column:
+    """Spans of one kind whose checksum holds: array of (kind, start, end, value, score); offsets in code points."""
+    def span(value: Column, at: Column) -> Column:
+        return F.struct(F.lit(kind.name).alias("kind"), at["start"].alias("start"), (at["start"] + F.length(value)).alias("end"),
+                        value.alias("value"), at["score"].alias("score"))
 
-    found = F.filter(F.zip_with(values, starts, span), lambda s: kind.confirmed(s["value"]))
+    places = F.zip_with(starts, scored, lambda start, score: F.struct(start.alias("start"), score.alias("score")))
+    found = F.filter(F.zip_with(values, places, span), lambda s: kind.confirmed(s["value"]))
     return found if kind.base else F.filter(found, lambda s: s["score"] >= KEPT_SCORE)
 
 
@@ -129,18 +144,19 @@ def personal_data(docs: DataFrame) -> DataFrame:
     value = lambda k: F.col("values")[k.name]
     gaps = found.select("*", F.struct(*of_each(lambda k: F.when(
         F.size(value(k)) > 0, F.split("text", k.pattern, -1)).otherwise(F.array().cast("array<string>")))).alias("gaps"))
-    steps = gaps.select("doc_id", "text", "values", F.struct(*of_each(lambda k: F.zip_with(
+    scored = F.struct(*of_each(lambda k: scores(F.col("gaps")[k.name], k))).alias("scores")
+    steps = gaps.select("doc_id", "values", scored, F.struct(*of_each(lambda k: F.zip_with(
         F.slice(F.col("gaps")[k.name], F.lit(1), F.size(value(k))),
         F.slice(F.concat(F.array(F.lit("")), value(k)), F.lit(1), F.size(value(k))),
         lambda gap, previous: (F.length(gap) + F.length(previous)).cast("long")))).alias("steps"))
-    runs = steps.select("doc_id", "text", "values", F.struct(*of_each(
+    runs = steps.select("doc_id", "values", "scores", F.struct(*of_each(
         lambda k: run_sums(F.col("steps")[k.name]))).alias("runs"))
     totals = runs.select("*", F.struct(*of_each(lambda k: summed(F.transform(
         F.col("runs")[k.name], lambda run: F.element_at(run, -1))))).alias("before"))
-    starts = totals.select("doc_id", "text", "values", F.struct(*of_each(
+    starts = totals.select("doc_id", "values", "scores", F.struct(*of_each(
         lambda k: joined_runs(F.col("runs")[k.name], F.col("before")[k.name]))).alias("starts"))
     return starts.select("doc_id", F.concat(*[
-        confirmed_spans(F.col("text"), k, value(k), F.col("starts")[k.name]) for k in KINDS]).alias("spans"))
+        confirmed_spans(k, value(k), F.col("starts")[k.name], F.col("scores")[k.name]) for k in KINDS]).alias("spans"))
 
 
 def listed(spans: Column) -> Column:
@@ -149,11 +165,12 @@ def listed(spans: Column) -> Column:
 
 
 def span_summary(found: DataFrame) -> DataFrame:
-    """Counts and digests of the spans of each document."""
+    """Counts and digests of the spans of each document, and the score of each span."""
     def of(*names: str) -> Column:
         return F.filter("spans", lambda s: s["kind"].isin(*names))
 
     base = [k.name for k in KINDS if k.base]
     counts = [F.size(of(name)).cast("long").alias(f"n_{name}") for name in base]
     return found.select("doc_id", *counts, F.sha2(listed(of(*base)).cast("binary"), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        listed(F.col("spans")).alias("spans"),
+                        F.array_join(F.transform("spans", lambda s: F.round(s["score"], 2).cast("string")), ",").alias("scores"))

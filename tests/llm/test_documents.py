@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import defaultdict
 
 import pytest
@@ -184,3 +185,14 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
     groups = {(r.doc_id, r.component_id) for r in simhash_links.near_duplicates(spark, docs.where("doc_id < 8")).collect()}
     assert groups == {(1, 1), (5, 1), (5, 5), (7, 5)}
+
+
+def test_personal_data_takes_linear_time_and_looks_at_both_sides(spark):
+    """Made-up addresses and numbers: many in one text, and words after a number."""
+    texts = [f"{'a1@b.cd ' * 40_000}", "reach 030 555 1234 by phone", "030 555 1234", "mail a@b.cd", "a@b.cd is my mail", "a@b.cd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(1)
+    start = time.time()
+    found = {r.doc_id: r for r in personal_data.span_summary(personal_data.personal_data(docs)).collect()}
+    assert time.time() - start < 20 and found[0].n_email == 40_000
+    assert found[1].spans == "local_phone:6:18" and found[2].spans == ""
+    assert [found[i].scores for i in (1, 3, 4, 5)] == ["0.6", "1.0", "1.0", "0.7"]
