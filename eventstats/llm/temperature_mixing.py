@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from eventstats.llm.batches import number_of, stored
+from eventstats.llm.running import in_ranges, running
 from eventstats.llm.tokens import WordEncoder, default_tokenizer
 
 MAX_REPEATS = 2.0
@@ -87,10 +88,12 @@ def block_schedule(marks: DataFrame, sources: DataFrame) -> DataFrame:
     blocks = marks.join(sources, "source").groupBy("source", _block().alias("block")).agg(F.sum("tokens").alias("size"))
     turns = blocks.join(sources, "source").withColumn(
         "pass", F.explode(F.sequence(F.lit(0), (F.ceil("repeats") - 1).cast("int"))))
-    order = Window.partitionBy("source", "pass").orderBy(F.xxhash64("source", "block", "pass"), "block")
-    before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # a source may have very many blocks, so their order in a pass is worked out by several tasks
+    turns = turns.withColumns({"turn": F.struct("source", "pass"), "place": F.xxhash64("source", "block", "pass"), "so_far": F.col("size")})
+    turns = running(in_ranges(marks.sparkSession, turns, "turn", ["place", "block"]), "turn", ["place", "block"], ["so_far"])
     left = (F.col("repeats") - F.col("pass")) * F.col("tokens_of_source") - F.col("before")
-    turns = turns.withColumn("before", F.coalesce(before, F.lit(0))).withColumn("left", left).where("left > 0.5")
+    turns = stored(marks.sparkSession, turns.drop("turn", "place", "task").withColumn(
+        "before", F.col("so_far") - F.col("size")).withColumn("left", left).where("left > 0.5"))
     ending = turns.where("left < size - 0.5").select("source", "block", "left", "pass")
     inside = Window.partitionBy("source", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     cuts = (marks.join(sources, "source").withColumn("block", _block()).join(ending, ["source", "block"])
