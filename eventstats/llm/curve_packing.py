@@ -107,6 +107,23 @@ def range_bounds(docs: DataFrame, tokenizer: str, partitions: int, size: int) ->
     return curve[np.searchsorted(np.cumsum(tokens), tokens.sum() * np.arange(1, ranges) / ranges)].tolist()
 
 
+def numbered_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of one partition with ``copy``: 0 for the first of equal ones, which follow each other, 1 for the next."""
+    last, copies = None, 0
+    for batch in batches:
+        keys = np.stack([np.array(batch.column(c).fill_null(-1), np.int64) for c in ("curve", "doc_id")], axis=1)
+        if not len(keys):
+            continue
+        new = np.ones(len(keys), bool)
+        new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+        at = np.arange(len(keys))
+        copy = at - np.maximum.accumulate(np.where(new, at, 0))
+        if last == keys[0].tolist():
+            copy[:np.append(np.flatnonzero(new[1:]) + 1, len(keys))[0]] += copies + 1
+        last, copies = keys[-1].tolist(), int(copy[-1])
+        yield pa.record_batch([*batch.columns, pa.array(copy.astype(np.int32))], [*batch.schema.names, "copy"])
+
+
 def fill_sequences(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut the documents of one partition, in order, into pieces that fill its sequences."""
     sequence, offset = TaskContext.get().partitionId() << 40, 0
@@ -125,15 +142,21 @@ def fill_sequences(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.
         yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
+                   copies_apart: bool = False) -> DataFrame:
     """Pieces of documents that fill sequences of ``size`` tokens, neighbours on the curve together.
 
     ``docs`` needs doc_id and text; other columns are ignored. A null or empty
     text holds only the end mark. Every row is packed, also rows that repeat a
     doc_id or have none. ``ids`` are 32-bit little-endian token ids; a
-    sequence's pieces follow each other from offset 0 without gaps.
+    sequence's pieces follow each other from offset 0 without gaps. With
+    ``copies_apart``, rows that repeat a document come after all first copies of
+    their range, not next to their own.
     """
     bounds = range_bounds(docs, tokenizer, int(spark.conf.get("spark.sql.shuffle.partitions")), size)
     dealt = (tokenised(docs, tokenizer, bounds).repartitionById(len(bounds) + 1, F.col("range"))
-             .sortWithinPartitions("curve", "doc_id").select("doc_id", "ids"))
-    return dealt.mapInArrow(lambda b: fill_sequences(b, size), PIECES_SCHEMA)
+             .sortWithinPartitions("curve", "doc_id").select("doc_id", "curve", "ids"))
+    if copies_apart:
+        dealt = dealt.mapInArrow(numbered_copies, "doc_id long, curve long, ids binary, copy int").sortWithinPartitions(
+            "copy", "curve", "doc_id")
+    return dealt.select("doc_id", "ids").mapInArrow(lambda b: fill_sequences(b, size), PIECES_SCHEMA)
