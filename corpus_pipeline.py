@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces that fill the training sequences."""
-    return curve_packing.pack_documents(spark, docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
+    return curve_packing.pack_documents(spark, docs, default_tokenizer(), copies_apart=True).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
