@@ -30,15 +30,16 @@ def offsets_of(column: pa.Array) -> np.ndarray:
     return raw[column.offset:].astype(np.int64)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Parts of the batches with about SLICE_BYTES of text, nulls read as empty; a longer text comes alone."""
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Parts of the batches with about ``size`` bytes of text, nulls read as empty; a longer text comes alone."""
     for batch in batches:
         column = batch.column(text)
         column = column.fill_null("" if not pa.types.is_binary(column.type) else b"") if column.null_count else column
         ends = offsets_of(column)
         at = 0
         while at < len(column):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
             yield batch.slice(at, to - at), column.slice(at, to - at)
             at = to
 

@@ -29,6 +29,7 @@ TRAINING_DOCUMENTS = 10_000
 PAIRS = 100_000
 GRAMS = 1 << 16  # buckets of letter triples, and of words
 FEW_GRAMS = 16
+SLICE_BYTES = 1 << 18  # of text at once: hashing words takes some fifty times as much memory
 NOISE_KEPT = 0.05  # share of shuffled documents that may pass, so that unusual but good ones do
 CLASSES = [b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" \t\r\x0b\x0c", b"\n", b".,;:'\"()-?",
            b"!", b"|", b"#$%&*@<>=^~_{}[]\\/+`", bytes(range(128, 256))]
@@ -152,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
         "quality", "text", (F.xxhash64("doc_id") % 2 == 0).cast("int").alias("half")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text in slices(batches):
+        for part, text in slices(batches, size=SLICE_BYTES):
             half, good = (np.array(part.column(c)) for c in ("half", "quality"))
             for side in (0, 1):
                 mine = text.filter(pa.array((half == side) & (good == 1)))
@@ -170,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     known = [weights_of(counts[1]), weights_of(counts[0])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text in slices(batches):
+        for part, text in slices(batches, size=SLICE_BYTES):
             half, good = (np.array(part.column(c)) for c in ("half", "quality"))
             for side in (0, 1):
                 mine, kind = text.filter(pa.array(half == side)), good[half == side]
@@ -203,7 +204,7 @@ def scored(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     rows = carried(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, text in slices(batches):
+        for part, text in slices(batches, size=SLICE_BYTES):
             found = scores(all_features(text, model["known"]), model)
             columns = [part.column(c) for c in ("doc_id", "text", "other")]
             yield pa.record_batch([*columns, pa.array(found), pa.array((found >= THRESHOLD).astype(np.int32))],
