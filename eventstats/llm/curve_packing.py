@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from eventstats.llm.batches import as_bytes, slices
 from eventstats.llm.tokens import END_OF_TEXT, WordEncoder
@@ -107,23 +108,6 @@ def range_bounds(docs: DataFrame, tokenizer: str, partitions: int, size: int) ->
     return curve[np.searchsorted(np.cumsum(tokens), tokens.sum() * np.arange(1, ranges) / ranges)].tolist()
 
 
-def numbered_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of one partition with ``copy``: 0 for the first of equal ones, which follow each other, 1 for the next."""
-    last, copies = None, 0
-    for batch in batches:
-        keys = np.stack([np.array(batch.column(c).fill_null(-1), np.int64) for c in ("curve", "doc_id")], axis=1)
-        if not len(keys):
-            continue
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]).any(axis=1)
-        at = np.arange(len(keys))
-        copy = at - np.maximum.accumulate(np.where(new, at, 0))
-        if last == keys[0].tolist():
-            copy[:np.append(np.flatnonzero(new[1:]) + 1, len(keys))[0]] += copies + 1
-        last, copies = keys[-1].tolist(), int(copy[-1])
-        yield pa.record_batch([*batch.columns, pa.array(copy.astype(np.int32))], [*batch.schema.names, "copy"])
-
-
 def fill_sequences(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Cut the documents of one partition, in order, into pieces that fill its sequences."""
     sequence, offset = TaskContext.get().partitionId() << 40, 0
@@ -154,9 +138,10 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, size: i
     their range, not next to their own.
     """
     bounds = range_bounds(docs, tokenizer, int(spark.conf.get("spark.sql.shuffle.partitions")), size)
-    dealt = (tokenised(docs, tokenizer, bounds).repartitionById(len(bounds) + 1, F.col("range"))
-             .sortWithinPartitions("curve", "doc_id").select("doc_id", "curve", "ids"))
+    dealt = tokenised(docs, tokenizer, bounds).repartitionById(len(bounds) + 1, F.col("range"))
+    order = ["curve", "doc_id"]
     if copies_apart:
-        dealt = dealt.mapInArrow(numbered_copies, "doc_id long, curve long, ids binary, copy int").sortWithinPartitions(
-            "copy", "curve", "doc_id")
-    return dealt.select("doc_id", "ids").mapInArrow(lambda b: fill_sequences(b, size), PIECES_SCHEMA)
+        # equal rows lie in one range already, so numbering them moves nothing
+        copy = F.row_number().over(Window.partitionBy("range", *order).orderBy(F.lit(0)))
+        dealt, order = dealt.withColumn("copy", copy), ["copy", *order]
+    return dealt.sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(lambda b: fill_sequences(b, size), PIECES_SCHEMA)

@@ -53,15 +53,6 @@ def test_odd_and_empty_tables_pass_every_stage(spark, tmp_path_factory):
         assert (corpus_pipeline.run(spark, folder).count() > 0) == bool(docs)
 
 
-def test_copies_are_numbered_across_batches():
-    pa = curve_packing.pa
-    rows = [(1, 5), (1, 5), (1, 5), (2, 5), (2, None), (2, None), (3, 1)]
-    for size in (1, 2, 3, 7):
-        batches = [pa.record_batch([pa.array([r[0] for r in part], pa.int64()), pa.array([r[1] for r in part], pa.int64())],
-                                   ["curve", "doc_id"]) for part in (rows[i:i + size] for i in range(0, len(rows), size))]
-        assert [c for b in curve_packing.numbered_copies(iter(batches)) for c in b.column("copy").to_pylist()] == [0, 1, 2, 0, 0, 1, 0]
-
-
 @pytest.mark.parametrize("apart", [False, True])
 def test_repeated_rows_are_all_packed(spark, apart):
     docs = spark.createDataFrame([(i % 40, f"text {i % 40} " * 50) for i in range(100)], "doc_id long, text string")
