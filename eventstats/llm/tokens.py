@@ -70,6 +70,8 @@ class WordEncoder:
 
         A word that holds a special token stays whole: the tokenizer knows the token only as it is written.
         """
+        if word.isalpha():  # Latin letters only
+            return word.lower().decode(), ""
         text = word.decode("utf-8", "replace")
         if self.special.search(text):
             return text, ""
@@ -81,8 +83,10 @@ class WordEncoder:
     @staticmethod
     def _is_one_word(stem: str) -> bool:
         """Whether the tokenizer surely sees one word: Latin letters that stay letters in lower case."""
+        if stem.isascii():
+            return stem.isalpha()
         low = stem.lower()
-        return low.isalpha() and (low.isascii() or max(low) < "\u0250")
+        return low.isalpha() and max(low) < "\u0250"
 
     def _ids_of(self, stems: set[str]) -> dict[str, bytes]:
         """The ids of each stem. Single words are encoded many in one text and told apart by their last tokens."""
