@@ -20,6 +20,7 @@ END_OF_TEXT = 2
 WORD_END = "</w>"
 CACHE_WORDS = 1_000_000
 JOINED_WORDS = 1_000
+PUNCTUATION = string.punctuation.encode()
 
 
 def default_tokenizer() -> str:
@@ -50,6 +51,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, marks)) or "(?!)")
+        self.special_start = os.path.commonprefix(marks).encode()
         self.words = KnownWords()
         self.ends_word = np.zeros(1 << 16, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
@@ -70,10 +72,11 @@ class WordEncoder:
 
         A word that holds a special token stays whole: the tokenizer knows the token only as it is written.
         """
-        if word.isalpha():  # Latin letters only
-            return word.lower().decode(), ""
+        stem = word.rstrip(PUNCTUATION)
+        if stem.isalpha():  # Latin letters only
+            return stem.lower().decode(), word[len(stem):].decode()
         text = word.decode("utf-8", "replace")
-        if self.special.search(text):
+        if self.special_start in word and self.special.search(text):
             return text, ""
         stem = text.rstrip(string.punctuation)
         if not stem or not stem[-1].lower()[-1].isalpha():
@@ -104,7 +107,10 @@ class WordEncoder:
         """Fill the placeholders of the new words, also where texts already hold them."""
         new, self.words.new = self.words.new, []
         parts = [self._parts(w) for w in new]
-        ids = self._ids_of({p for pair in parts for p in pair})
+        # a known word that only has new punctuation behind it isn't encoded again
+        met = {stem: self.words.get(stem.encode()) for stem, tail in parts if tail}
+        met = {stem: ids for stem, ids in met.items() if ids}
+        ids = met | self._ids_of({p for pair in parts for p in pair}.difference(met))
         for word, (stem, tail) in zip(new, parts):
             self.words[word][:] = whole = ids[stem] + ids[tail]
             self.words[word] = whole
@@ -114,6 +120,7 @@ class WordEncoder:
         if len(self.words) > CACHE_WORDS:
             self.words = KnownWords()
         ids_of = self.words.__getitem__
-        found = [list(map(ids_of, t.split())) for t in texts]
+        # the tokenizer reads all letters in lower case but for those of its special tokens
+        found = [list(map(ids_of, (t if self.special_start in t else t.lower()).split())) for t in texts]
         self._learn()
         return [b"".join(ids) for ids in found]
