@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from . import params
 from .frames import FRAME_VERSION, Frames, tables_state
 
 DONE_MARKER = "_REPORT_DONE"
+TABLES_AT_ONCE = 8
 
 
 def _birders_only(rows: DataFrame, t: Tables) -> DataFrame:
@@ -174,17 +177,21 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str,
                  fmt: str = "parquet") -> DataFrame:
     """Write every table under ``folder``/<name> and return (table, rows) of what was written.
 
-    ``fmt`` "csv" writes header-first CSV part files (tables with array
-    columns, such as axis breaks, are written as their text form).
+    Most tables of a report are small, so several are written at once: one
+    table's last tasks don't leave the cluster idle. ``fmt`` "csv" writes
+    header-first CSV part files (tables with array columns, such as axis breaks,
+    are written as their text form).
     """
-    written = []
-    for name, df in tables.items():
-        path = os.path.join(folder, name)
+    def write(name: str) -> tuple[str, int]:
+        df, path = tables[name], os.path.join(folder, name)
         if fmt == "csv":
             df = df.select([F.col(c).cast("string").alias(c) if t.startswith(("array", "struct", "map"))
                             else F.col(c) for c, t in df.dtypes])
         publish(spark, df, path, fmt=fmt)
-        written.append((name, read_published(spark, path, fmt).count()))
+        return name, read_published(spark, path, fmt).count()
+
+    with ThreadPoolExecutor(TABLES_AT_ONCE) as pool:
+        written = [job.result() for job in [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]]
     return spark.createDataFrame(written, "table string, rows bigint")
 
 
