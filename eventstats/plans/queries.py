@@ -269,9 +269,7 @@ def top_species_by_region(spark: SparkSession, base: str, event: Event = params.
 def top_species_by_country(spark: SparkSession, base: str, event: Event = params.MULTIREGIONAL_EVENT,
                            n: int = 5) -> DataFrame:
     rows = _rows(_tables(spark, base), event, ["county_code", "country"])
-    avg = frequency.averaged_frequency(rows, "county_code", ["country"])
-    top = frequency.top_n(avg, ["country"], [F.col("avg_freq").desc(), F.col("common_name").asc()], n)
-    return top.select("country", "rank", "common_name", "avg_freq")
+    return frequency.top_species_by_country(rows, n)
 
 
 def species_frequency_series(spark: SparkSession, base: str, short_code: str = params.NATIONAL_EVENT.short_code,

@@ -269,7 +269,7 @@ SELECT common_name, avg_freq FROM avg"""
 TOP_SPECIES_BY_COUNTRY_SQL = f"""{_prefix(MULTI.short_code, MULTI.edition)},
 {_avg_freq('county_code', 'country')},
 ranked AS (SELECT grp AS country, common_name, avg_freq,
-  row_number() OVER (PARTITION BY grp ORDER BY avg_freq DESC, common_name COLLATE "C") AS rank FROM avg)
+  row_number() OVER (PARTITION BY grp ORDER BY round(avg_freq, 9) DESC, common_name COLLATE "C") AS rank FROM avg)
 SELECT country, rank::INTEGER AS rank, common_name, avg_freq FROM ranked WHERE rank <= 5"""
 
 SPECIES_FREQUENCY_SERIES_SQL = f"""{_edition_prefix(NATIONAL.short_code, params.SERIES_FIRST_EDITION)},

@@ -113,8 +113,6 @@ def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.M
     by_country_year = stats.headline_measures(history, ["country", "edition"])
     by_year = stats.headline_measures(history, ["edition"])
     yearly = trend.yearly_metrics_long(by_year)
-    avg_country = frequency.averaged_frequency(rows, "county_code", ["country"])
-    order = [F.col("avg_freq").desc(), F.col("common_name").asc()]
     return {
         "overall_stats": stats.measures_of_level(figures, "all"),
         "stats_by_country": stats.measures_of_level(figures, "country", ["country"]),
@@ -129,7 +127,7 @@ def multiregional_tables(spark: SparkSession, t: Tables, event: Event = params.M
             stats.measures_of_level(figures, "region", ["region"]), t.mountain_districts),
         "top_species_by_region": regions.in_display_order(
             frequency.top_species_by_region(regioned), t.mountain_districts, ["rank"]),
-        "top_species_by_country": frequency.top_n(avg_country, ["country"], order, 5),
+        "top_species_by_country": frequency.top_species_by_country(rows),
         "district_map_classes": geo.map_classes(geo.located_lists(rows, t.district_shapes), geo.DISTRICT_BREAKS),
         "state_map_classes": geo.map_classes(
             geo.located_lists(rows, t.district_shapes, ["country", "state_name"]), geo.STATE_BREAKS),

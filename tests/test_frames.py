@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -11,7 +12,7 @@ from eventstats.operators import frequency, stats
 from eventstats.operators.schedule import Event
 from eventstats.plans import queries, reports
 from eventstats.plans.frames import Frames
-from eventstats.sources.ingest import read_published
+from eventstats.sources.ingest import current_version, read_published
 from eventstats.sources.tables import Tables
 
 
@@ -86,3 +87,12 @@ def test_species_count_within_the_region_of_a_district_in_two(spark):
         "all_species_reported", F.lit(1))
     found = [tuple(r) for r in frequency.top_species_by_region(table, 2).orderBy("region", "rank").collect()]
     assert found == [("north", 1, "Crow", 60.0), ("north", 2, "Myna", 25.0), ("south", 1, "Owl", 40.0)]
+
+
+def test_a_failing_table_fails_the_report_and_leaves_no_half_of_it(spark, scratch):
+    good = spark.range(5)
+    bad = spark.range(5).select(F.raise_error(F.lit("made-up failure")).alias("x"))
+    with pytest.raises(Exception, match="made-up failure"):
+        reports.write_tables(spark, {"first": good, "bad": bad, "last": good}, scratch)
+    assert current_version(spark, f"{scratch}/bad") is None
+    assert [tuple(r) for r in reports.write_tables(spark, {"b": good, "a": good.limit(2)}, scratch).collect()] == [("b", 5), ("a", 2)]

@@ -82,6 +82,13 @@ def test_headline_measures_keep_null_key_and_zero_row(spark):
     assert empty.lists_all == 0 and empty.person_hours == 0.0
 
 
+def test_equal_averages_rank_by_name_despite_their_last_digits(spark):
+    averaged = spark.createDataFrame([("IN", "Wren", 50.00000000000001), ("IN", "Crow", 50.0), ("IN", "Kite", 50.1), ("NP", "Wren", 1.0)],
+                                     "country string, common_name string, avg_freq double")
+    out = frequency.top_species(averaged, "country", 2).orderBy("country", "rank").collect()
+    assert [(r.country, r["rank"], r.common_name) for r in out] == [("IN", 1, "Kite"), ("IN", 2, "Crow"), ("NP", 1, "Wren")]
+
+
 def test_averaged_frequency_counts_absent_species_as_zero(spark):
     rows = []
     for unit, n_lists, with_name in [("A", 12, 6), ("B", 11, 0), ("C", 5, 5)]:
