@@ -29,12 +29,32 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import EDITED, GUID
 
+MARK_WORDS = 1 << 21  # of 64 marks each
+
 
 def _value_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     cols = list(columns) if columns is not None else df.columns
     return [c for c in cols if c not in (GUID, EDITED)]
 
 
+def single_and_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that are alone with their record id, all other rows).
+
+    Ids with several rows leave a mark at a place that follows from their hash. An
+    id that shares its place with one of them counts as repeated too, so however
+    many ids are repeated, the broadcast marks stay small and no repeated id is missed.
+    """
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(MARK_WORDS)).alias("_word")
+    mark = F.expr("shiftleft(1L, cast(_hash & 63 AS int))")
+    several = rows.select(F.xxhash64(GUID).alias("_hash")).groupBy("_hash").agg(F.count("*").alias("_n")).where("_n > 1")
+    marks = several.groupBy(word).agg(F.bit_or(mark).alias("_marks"))
+    placed = rows.withColumn("_hash", F.xxhash64(GUID)).withColumn("_word", word)
+    # at most MARK_WORDS rows of two numbers
+    marked = placed.join(F.broadcast(marks), "_word", "left").withColumn(
+        "_repeated", F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False)) | F.col(EDITED).isNull())
+    return tuple(marked.where(kind).select(*rows.columns) for kind in ("NOT _repeated", "_repeated"))
+
+
 def latest_versions(obs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record id: the version with the greatest edit time."""
     values = _value_columns(obs, columns)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import EDITED, GUID, SEI
-from ..operators.clean import latest_versions
+from ..operators.clean import latest_versions, single_and_repeated
 from ..session import filesystem
 from .records import bucket_of, read_records, snapshot, write_records
 from .tables import OBSERVATIONS, read_table
@@ -64,15 +64,22 @@ def has_required() -> Column:
     return cond
 
 
+def with_derived(rows: DataFrame) -> DataFrame:
+    """Rows with the columns that the clean table adds to the export's."""
+    return (rows.withColumn("year", F.year("observation_date").cast("int"))
+            .withColumn("month", F.month("observation_date").cast("int"))
+            .withColumn("group_id", F.coalesce("group_identifier", SEI)))
+
+
 def clean_export(export: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows): latest version per record among rows with the required fields."""
     norm = normalise(export)
-    bad = norm.where(~has_required())
-    good = latest_versions(norm.where(has_required()))
-    clean = (good.withColumn("year", F.year("observation_date").cast("int"))
-             .withColumn("month", F.month("observation_date").cast("int"))
-             .withColumn("group_id", F.coalesce("group_identifier", SEI)))
-    return clean, bad
+    return with_derived(latest_versions(norm.where(has_required()))), norm.where(~has_required())
+
+
+def clean_buckets(rows: int) -> int:
+    """Buckets of a clean table that begins with an export of so many rows."""
+    return -(-rows // ROWS_PER_BUCKET) or 1
 
 
 VERSION_PREFIX = "v_"
@@ -135,7 +142,7 @@ def ingest_snapshot(spark: SparkSession, export_dir: str, target: str,
     export = read_table(spark, export_dir, "observations")
     read_n = export.count()
     clean, bad = clean_export(export)
-    write_records(spark, clean, target, -(-read_n // ROWS_PER_BUCKET) or 1)
+    write_records(spark, clean, target, clean_buckets(read_n))
     if quarantine:
         publish(spark, bad, quarantine)
     dropped = read_published(spark, quarantine).count() if quarantine else bad.count()
@@ -198,8 +205,9 @@ def merge_versions(current: DataFrame, newer: DataFrame, columns=None) -> DataFr
     cols = list(columns) if columns else [c for c in current.columns if c in newer.columns]
     both = current.select(*cols).unionByName(newer.select(*cols))
     values = [c for c in cols if c not in (GUID, EDITED)]
-    return both.groupBy(GUID).agg(F.max(F.struct(EDITED, *values)).alias("_v")).select(
-        GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]])
+    single, repeated = single_and_repeated(both.select(GUID, EDITED, *values))
+    return single.unionByName(repeated.groupBy(GUID).agg(F.max(F.struct(EDITED, *values)).alias("_v")).select(
+        GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]]))
 
 
 def merge_counts(current: DataFrame, merged: DataFrame) -> DataFrame:
@@ -230,9 +238,12 @@ def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=N
 
 
 def merge_export(spark: SparkSession, table_path: str, export: DataFrame) -> dict:
-    """Clean a newer export as ``ingest_snapshot`` does and upsert it into the clean table, with every column."""
-    clean, _ = clean_export(export)
-    return merge_into(spark, table_path, clean)
+    """Clean a newer export as ``ingest_snapshot`` does and upsert it into the clean table, with every column.
+
+    The merge settles the versions within the export along with those in the table.
+    """
+    rows = with_derived(normalise(export).where(has_required()))
+    return merge_into(spark, table_path, rows)
 
 
 __all__ = ["ingest_snapshot", "quality_report", "merge_versions", "merge_into", "merge_export",

@@ -77,6 +77,20 @@ def test_ingest_writes_few_files_per_month(spark, scratch):
     assert len(months) > 12 and len(glob.glob(f"{scratch}/clean/**/*.parquet", recursive=True)) < 2 * len(months)
 
 
+def _shuffled(spark):
+    """Bytes of shuffle files on the session's disk."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    return sum(os.path.getsize(f) for d in folders for f in glob.glob(f"{d}/*/shuffle_*.data"))
+
+
+def test_merges_of_exports_shuffle_little(spark, scratch):
+    obs, cut = read_table(spark, data_dir("sf0.01"), "observations"), F.lit(dt.datetime(2022, 1, 1))
+    before = _shuffled(spark)
+    for part in (obs.where(F.col("last_edited_date") < cut), obs.where(F.col("last_edited_date") >= cut)):
+        ingest.merge_export(spark, f"{scratch}/clean", part)
+    assert _shuffled(spark) - before < 500 * obs.count()
+
+
 def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     obs, table = read_table(spark, data_dir("odd"), "observations").select(*COLS), f"{scratch}/records"
     ingest.merge_into(spark, table, obs, buckets=8)
