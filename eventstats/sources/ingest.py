@@ -243,7 +243,8 @@ def merge_export(spark: SparkSession, table_path: str, export: DataFrame) -> dic
     The merge settles the versions within the export along with those in the table.
     """
     rows = with_derived(normalise(export).where(has_required()))
-    return merge_into(spark, table_path, rows)
+    buckets = RECORD_BUCKETS if snapshot(spark, table_path) else clean_buckets(export.count())
+    return merge_into(spark, table_path, rows, buckets=buckets)
 
 
 __all__ = ["ingest_snapshot", "quality_report", "merge_versions", "merge_into", "merge_export",

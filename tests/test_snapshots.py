@@ -83,12 +83,14 @@ def _shuffled(spark):
     return sum(os.path.getsize(f) for d in folders for f in glob.glob(f"{d}/*/shuffle_*.data"))
 
 
-def test_merges_of_exports_shuffle_little(spark, scratch):
+def test_merges_of_exports_shuffle_little_and_write_few_files(spark, scratch):
     obs, cut = read_table(spark, data_dir("sf0.01"), "observations"), F.lit(dt.datetime(2022, 1, 1))
     before = _shuffled(spark)
     for part in (obs.where(F.col("last_edited_date") < cut), obs.where(F.col("last_edited_date") >= cut)):
         ingest.merge_export(spark, f"{scratch}/clean", part)
     assert _shuffled(spark) - before < 500 * obs.count()
+    months = glob.glob(f"{scratch}/clean/bucket=*/version=*/year=*/month=*")
+    assert len(months) < 2 * obs.select(F.date_trunc("month", "observation_date")).distinct().count()
 
 
 def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
