@@ -7,9 +7,9 @@ greatest edit time.
 
 Two plans:
 
-* ``latest_versions`` reduces the whole export with one aggregation keyed by the
-  record id. The aggregation is partial on the map side, so a record repeated
-  millions of times collapses before the shuffle.
+* ``latest_versions`` finds the ids with several rows in a narrow pass and
+  aggregates the rows of these only. Most records have a single row, which is
+  never shuffled or sorted, so a large export needs little disk.
 * ``latest_versions_where`` is for reports that only need rows matching a
   predicate (an event's dates). It scans the wide columns only where the
   predicate holds (pushed to the Parquet scan), and settles "is this the latest
@@ -58,9 +58,10 @@ def single_and_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def latest_versions(obs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per record id: the version with the greatest edit time."""
     values = _value_columns(obs, columns)
-    latest = obs.groupBy(GUID).agg(
+    single, repeated = single_and_repeated(obs.select(GUID, EDITED, *values))
+    latest = repeated.groupBy(GUID).agg(
         F.max_by(F.struct(F.col(EDITED), *[F.col(c) for c in values]), F.col(EDITED)).alias("_v"))
-    return latest.select(GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]])
+    return single.unionByName(latest.select(GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]]))
 
 
 def versions_then_and_now(obs: DataFrame, predicate: Column, columns: Sequence[str], moment: Column) -> DataFrame:

@@ -83,6 +83,12 @@ def _shuffled(spark):
     return sum(os.path.getsize(f) for d in folders for f in glob.glob(f"{d}/*/shuffle_*.data"))
 
 
+def test_ingest_shuffles_a_row_once(spark, scratch):
+    before, export = _shuffled(spark), data_dir("sf0.01")
+    counts = ingest.ingest_snapshot(spark, export, f"{scratch}/clean")
+    assert _shuffled(spark) - before < 300 * counts.read
+
+
 def test_merges_of_exports_shuffle_little_and_write_few_files(spark, scratch):
     obs, cut = read_table(spark, data_dir("sf0.01"), "observations"), F.lit(dt.datetime(2022, 1, 1))
     before = _shuffled(spark)
