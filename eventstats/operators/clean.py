@@ -11,12 +11,9 @@ Two plans:
   aggregates the rows of these only. Most records have a single row, which is
   never shuffled or sorted, so a large export needs little disk.
 * ``latest_versions_where`` is for reports that only need rows matching a
-  predicate (an event's dates). It scans the wide columns only where the
-  predicate holds (pushed to the Parquet scan), and settles "is this the latest
-  version" against a narrow (id, edit time) pass over the export restricted to
-  the matching ids, so the wide shuffle never covers the whole export. Rows equal in (id, edit
-  time) are copies of one version, so the copies left after that test are
-  removed with a hash distinct. A table made once by the ingest job is already
+  predicate (an event's dates), pushed to the Parquet scan. Matching rows alone
+  with their id go on from there as they are; the others are tested against
+  their record's newest edit time. A table made once by the ingest job is already
   clean; reports reading it skip this step (see ``sources.tables.Tables``).
 """
 
@@ -90,19 +87,13 @@ def latest_versions_where(obs: DataFrame, predicate: Column,
     older version is dropped when a later version of the record exists anywhere
     in the export, matching or not.
 
-    The ids of the matching rows restrict a narrow (id, edit time) pass over
-    the export. While those ids are few (one event's window) the planner
-    broadcasts them and the export is filtered before any shuffle; beyond that
-    both sides are shuffled by id and the newest-edit aggregation reuses that
-    partitioning. Only then are the wide matching rows joined to the result.
+    A matching row that is alone with its record id is the latest version, so it
+    goes on from the scan as it is. Only the other ids need their newest edit time.
     """
     values = _value_columns(obs, columns)
-    candidates = obs.where(predicate).select(GUID, EDITED, *values)
-    ids = candidates.select(GUID).distinct()
-    newest = (obs.select(GUID, EDITED)
-              .join(ids, GUID, "left_semi")
-              .groupBy(GUID).agg(F.max(EDITED).alias(EDITED)))
-    current = candidates.join(newest, [GUID, EDITED], "left_semi")
+    single, repeated = single_and_repeated(obs.where(F.col(GUID).isNotNull()))
+    newest = repeated.groupBy(GUID).agg(F.max(EDITED).alias(EDITED))
+    alone, candidates = (rows.where(predicate).select(GUID, EDITED, *values) for rows in (single, repeated))
     # rows equal in (id, edit time) are copies, so after the semi join the
     # copies are whole-row duplicates: a hash distinct, no sort of wide rows
-    return current.distinct()
+    return alone.unionByName(candidates.join(newest, [GUID, EDITED], "left_semi").distinct())

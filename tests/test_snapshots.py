@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from eventstats.operators import schedule
+from eventstats.operators import clean, schedule
 from eventstats.plans import queries
 from eventstats.plans.params import NATIONAL_EVENT
 from eventstats.plans.reports import DONE_MARKER, run_due_reports
@@ -99,6 +99,19 @@ def test_merges_of_exports_shuffle_little_and_write_few_files(spark, scratch):
     assert len(months) < 2 * obs.select(F.date_trunc("month", "observation_date")).distinct().count()
 
 
+def test_scorecard_of_all_events_shuffles_no_whole_rows(spark):
+    before, rows = _shuffled(spark), read_table(spark, data_dir("sf0.1"), "observations").count()
+    queries.all_events_scorecard(spark, data_dir("sf0.1")).collect()
+    assert _shuffled(spark) - before < 40 * rows
+
+
+def test_ids_that_share_a_mark_keep_their_rows(spark, monkeypatch):
+    obs = read_table(spark, data_dir("odd"), "observations").select(*COLS)
+    want = _rows(clean.latest_versions(obs))
+    monkeypatch.setattr(clean, "MARK_WORDS", 1)
+    assert _rows(clean.latest_versions(obs)) == want and len(want) == obs.select(COLS[0]).distinct().count()
+
+
 def test_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     obs, table = read_table(spark, data_dir("odd"), "observations").select(*COLS), f"{scratch}/records"
     ingest.merge_into(spark, table, obs, buckets=8)
