@@ -12,8 +12,8 @@ then scaled so that the threshold lies at ``THRESHOLD``.
 
 from __future__ import annotations
 
-import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from operator import eq
 
 import numpy as np
@@ -25,8 +25,10 @@ from eventstats.llm.batches import as_bytes, carried, raw_bytes, slices, stored
 from eventstats.llm.substring_dedup import hashed_words
 
 THRESHOLD = 0.3
-TRAINING_DOCUMENTS = 10_000
-PAIRS = 100_000
+BLOCK_DOCUMENTS = 2048  # labelled documents that are compared with each other
+PAIRINGS = 8  # comparisons of a document with others of its block
+STEPS = 25
+BINS = 1024  # of strengths, for a difference of one
 GRAMS = 1 << 16  # buckets of letter triples, and of words
 FEW_GRAMS = 16
 SLICE_BYTES = 1 << 18  # of text at once: hashing words takes some fifty times as much memory
@@ -97,43 +99,91 @@ def weights_of(counts: np.ndarray) -> np.ndarray:
     return (common - (share * common).sum(axis=1, keepdims=True)).astype(np.float32)
 
 
+@cache
+def letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.array([chr(i).isalpha() for i in range(0x110000)])
+
+
 def shuffled(text: bytes) -> bytes:
     """The text with its letters in another order, everything else in place."""
-    chars = list(text.decode("utf-8", "replace"))
-    places = [i for i, c in enumerate(chars) if c.isalpha()]
-    letters = [chars[i] for i in places]
-    random.Random(len(text)).shuffle(letters)
-    for i, letter in zip(places, letters):
-        chars[i] = letter
-    return "".join(chars).encode()
+    chars = np.frombuffer(text.decode("utf-8", "replace").encode("utf-32-le"), np.uint32).copy()
+    places = np.flatnonzero(letters()[chars])
+    chars[places] = np.random.default_rng(len(text)).permutation(chars[places])
+    return chars.tobytes().decode("utf-32-le").encode()
+
+
+def total(blocks: DataFrame, work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what ``work`` gives for each block's matrix: quality, features, features with shuffled letters."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, width, data in zip(*(batch.column(c) for c in ("block", "width", "data"))):
+                matrix = np.frombuffer(data.as_buffer(), np.float32).reshape(-1, width.as_py()).astype(float)
+                yield pa.record_batch([pa.array([block.as_py()]), pa.array([work(matrix)], pa.list_(pa.float64()))], ["block", "sums"])
+
+    # a few hundred numbers for each block; added in the same order whatever order the tasks end in
+    found = blocks.mapInArrow(run, "block long, sums array<double>").toPandas().sort_values("block")
+    return np.sum(found["sums"].tolist(), axis=0)
 
-def fit(rows: np.ndarray, preferred: np.ndarray, noise: np.ndarray | None = None, pairs: int = PAIRS,
-        penalty: float = 1e-4) -> dict[str, np.ndarray]:
+
+def fit(blocks: DataFrame, width: int, penalty: float = 1e-4) -> dict[str, np.ndarray]:
     """Weights by Newton steps on the logistic loss of feature differences, and the scale of the scores.
 
-    ``noise`` has the features of each preferred document with shuffled letters, in the same order.
+    Every labelled document is compared: with documents of the other kind in its
+    block, or with their mean where the block has none, and a preferred one also
+    with itself after its letters were shuffled.
     """
-    centre, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    scaled = (rows - centre) / spread
-    good, poor = np.flatnonzero(preferred == 1), np.flatnonzero(preferred == 0)
-    weights = np.zeros(rows.shape[1])
-    if not len(good) or not len(poor):  # nothing to compare: every document gets the same score, above the threshold
-        return {"centre": centre, "spread": spread, "weights": weights, "threshold": np.float64(-1.0)}
-    chance = np.random.default_rng(3)
-    differences = scaled[chance.choice(good, pairs)] - scaled[chance.choice(poor, pairs)]
-    if noise is not None:
-        differences = np.concatenate([differences, scaled[good] - (noise - centre) / spread])
-    for _ in range(25):
+
+    def moments(matrix: np.ndarray) -> np.ndarray:
+        good, rows = matrix[:, 0] == 1, matrix[:, 1:width + 1]
+        return np.concatenate([[good.sum(), (~good).sum()], rows[good].sum(axis=0), rows[~good].sum(axis=0), (rows ** 2).sum(axis=0)])
+
+    sums = total(blocks, moments)
+    weights = np.zeros(width)
+    if not np.ndim(sums) or not sums[0] or not sums[1]:  # nothing to compare: every document gets the same score, above the threshold
+        return {"centre": weights, "spread": weights + 1, "weights": weights, "threshold": np.float64(-1.0)}
+    n_good, n_poor = sums[:2]
+    good_sum, poor_sum, squares = sums[2:].reshape(3, width)
+    centre = (good_sum + poor_sum) / (n_good + n_poor)
+    spread = np.sqrt(np.maximum(0, squares / (n_good + n_poor) - centre ** 2)) + 1e-6
+    means = [((x / n - centre) / spread)[None] for x, n in ((good_sum, n_good), (poor_sum, n_poor))]
+
+    def scaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        good = matrix[:, 0] == 1
+        rows, noise = ((x - centre) / spread for x in (matrix[:, 1:width + 1], matrix[good, width + 1:]))
+        return rows[good], rows[~good], noise
+
+    def slopes(matrix: np.ndarray) -> np.ndarray:
+        good, poor, noise = scaled(matrix)
+        better, worse = (x if len(x) else mean for x, mean in zip((good, poor), means))
+        at = np.arange(max(len(better), len(worse)))
+        differences = np.concatenate([good - noise, *[better[at % len(better)] - worse[(at + k) % len(worse)] for k in range(PAIRINGS)]])
         lost = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
-        slope = differences.T @ lost / len(lost) - penalty * weights
-        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences / len(lost) + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    strengths, kept = scaled @ weights, len(good)
-    if noise is not None:
-        strengths, kept = np.concatenate([strengths, (noise - centre) / spread @ weights]), kept + NOISE_KEPT * len(noise)
-    return {"centre": centre, "spread": spread, "weights": weights,
-            "threshold": np.quantile(strengths, 1 - kept / len(strengths), method="midpoint")}
+        curve = (differences * (lost * (1 - lost))[:, None]).T @ differences
+        return np.concatenate([[len(differences)], differences.T @ lost, curve.ravel()])
+
+    for _ in range(STEPS):
+        sums = total(blocks, slopes)
+        slope, curve = sums[1:width + 1] / sums[0], sums[width + 1:].reshape(width, width) / sums[0]
+        step = np.linalg.solve(curve + penalty * np.eye(width), slope - penalty * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-3:
+            break
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, data in zip(batch.column("width"), batch.column("data")):
+                found = np.concatenate(scaled(np.frombuffer(data.as_buffer(), np.float32).reshape(-1, size.as_py()).astype(float))) @ weights
+                bins, n = np.unique(np.round(np.clip(found, -1000, 1000) * BINS).astype(np.int64), return_counts=True)
+                yield pa.record_batch([pa.array(bins), pa.array(n)], ["bin", "n"])
+
+    # at most 2000 * BINS rows
+    counts = blocks.mapInArrow(strengths, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toPandas().sort_values("bin")
+    ends, kept = counts["n"].cumsum().to_numpy(), n_good * (1 + NOISE_KEPT)
+    place = (ends[-1] - 1) * (1 - kept / ends[-1])
+    around = np.searchsorted(ends, [np.floor(place), np.ceil(place)], "right")
+    return {"centre": centre, "spread": spread, "weights": weights, "threshold": counts["bin"].to_numpy()[around].mean() / BINS}
 
 
 def scores(rows: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
@@ -142,15 +192,24 @@ def scores(rows: np.ndarray, model: dict[str, np.ndarray]) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(strengths, -50, 50)) * (1 / THRESHOLD - 1))
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
-    """Fit on at most ``limit`` documents with a quality label, taken by hash of doc_id; ``labels``: doc_id, quality."""
-    chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(limit)
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of the labelled documents: doc_id, text, quality.
+
+    The labels of 64 neighbouring ids are packed into one row, so that those of
+    many documents are small enough to be sent to the texts.
+    """
+    bit = F.expr("shiftleft(1L, cast(doc_id & 63 AS int))")
+    chosen = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select(F.col("doc_id").cast("long").alias("doc_id"), "quality")
+    packed = stored(docs.sparkSession, chosen.groupBy(F.shiftright("doc_id", 6).alias("ids")).agg(
+        *[F.bit_or(F.when(F.col("quality") == k, bit)).alias(f"is_{k}") for k in (0, 1)]))
+    rows = carried(docs).select("doc_id", "text", F.shiftright("doc_id", 6).alias("ids")).join(packed, "ids")
+    kinds = F.array_compact(F.array(*[F.when(F.col(f"is_{k}").bitwiseAND(bit) != 0, k) for k in (0, 1)]))
+    return rows.select("doc_id", "text", F.explode(kinds).alias("quality"))
 
-    # the labels are at most ``limit`` rows
-    labelled = stored(docs.sparkSession, carried(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "quality", "text", (F.xxhash64("doc_id") % 2 == 0).cast("int").alias("half")))
+
+def train(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
+    """Fit on every document with a quality label; ``labels``: doc_id, quality."""
+    labelled = with_labels(docs, labels).withColumn("half", (F.xxhash64("doc_id") % 2 == 0).cast("int"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in slices(batches, size=SLICE_BYTES):
@@ -170,24 +229,26 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -
     # a document must not be familiar from itself, so each half is judged by the words of the other
     known = [weights_of(counts[1]), weights_of(counts[0])]
 
+    width = features([b""]).shape[1] + 2
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, text in slices(batches, size=SLICE_BYTES):
-            half, good = (np.array(part.column(c)) for c in ("half", "quality"))
+            half, good, ids = (np.array(part.column(c)) for c in ("half", "quality", "doc_id"))
             for side in (0, 1):
                 mine, kind = text.filter(pa.array(half == side)), good[half == side]
                 noise = pa.array([shuffled(x) if k == 1 else b"" for x, k in zip(as_bytes(mine), kind)], pa.binary())
-                columns = [all_features(x, known[side]) for x in (mine, noise)]
-                yield pa.record_batch([pa.array(kind, pa.int32()), *[pa.array(list(c), pa.list_(pa.float64())) for c in columns]],
-                                      ["quality", "features", "noise"])
-
-    found = labelled.mapInArrow(run, "quality int, features array<double>, noise array<double>").toPandas()
-    width = features([b""]).shape[1] + 2
-    rows, noise = (np.array(found[c].tolist(), float).reshape(-1, width) for c in ("features", "noise"))
-    quality = found["quality"].to_numpy()
-    order = np.lexsort([*rows.T, quality])  # the same model whatever order the tasks end in
-    rows, noise, quality = rows[order], noise[order], quality[order]
-    model = fit(rows, quality, noise[quality == 1]) if len(rows) else fit(np.zeros((1, width)), np.ones(1))
-    return model | {"known": weights_of(counts.sum(axis=0))}
+                rows = np.hstack([kind[:, None], *[all_features(x, known[side]) for x in (mine, noise)]]).astype(np.float32)
+                yield pa.record_batch([pa.array(ids[half == side]), pa.array([r.tobytes() for r in rows], pa.binary())], ["doc_id", "data"])
+
+    def block(rows: pa.Table) -> pa.Table:
+        data = b"".join(sorted(rows["data"].to_pylist()))  # the same block whatever order the tasks end in
+        return pa.table({"block": rows["block"][:1], "width": pa.array([2 * width + 1]), "data": pa.array([data], pa.binary())})
+
+    n_blocks = labels.count() // BLOCK_DOCUMENTS + 1
+    found = labelled.mapInArrow(run, "doc_id long, data binary").select(
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(n_blocks)).cast("long").alias("block"), "data")
+    blocks = stored(docs.sparkSession, found.groupBy("block").applyInArrow(block, "block long, width long, data binary"))
+    return fit(blocks, width) | {"known": weights_of(counts.sum(axis=0))}
 
 
 def all_features(column: pa.Array, known: np.ndarray) -> np.ndarray:

@@ -157,6 +157,16 @@ def test_familiarity_is_the_mean_over_each_text():
     assert (together[1] == 0).all()
 
 
+def test_quality_is_learned_from_every_label(spark):
+    """Of many labelled texts, invented for this test, a single one has the letters that mark a poor document."""
+    docs = spark.range(12_000).selectExpr("id AS doc_id", "if(id = 7, '#### ####', 'plain words') AS text")
+    for poor in (7, 11_007):
+        moved = docs.selectExpr(f"if(doc_id = 7, {poor}, if(doc_id = {poor}, 7, doc_id)) AS doc_id", "text")
+        model = quality_ranking.train(moved, moved.selectExpr("doc_id", f"int(doc_id <> {poor}) AS quality"))
+        found = quality_ranking.scored(moved, model)
+        assert [r.doc_id for r in found.where("predicted = 0").collect()] == [poor]
+
+
 def test_quality_without_labels_keeps_everything(spark, documents):
     none = spark.createDataFrame([], "doc_id long, quality int")
     model = quality_ranking.train(documents[1], none)
