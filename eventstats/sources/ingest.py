@@ -195,28 +195,38 @@ def quality_report(export: DataFrame, observers: DataFrame, fail_on_missing: boo
 MERGE_COLUMNS = [GUID, EDITED, SEI, "observation_count"]
 
 
-def merge_versions(current: DataFrame, newer: DataFrame, columns=None) -> DataFrame:
+def merge_versions(current: DataFrame, newer: DataFrame, columns=None, earlier: str | None = None) -> DataFrame:
     """Latest version per record over both inputs; records only in one input kept.
 
     Latest-edit-wins with copies collapsed is commutative, associative and
     idempotent, so any order of merges and any repeat give the same table.
     Ties in edit time keep the largest value tuple, for the same reason.
+
+    ``earlier`` names a column to add: the edit time that the record had in ``current``.
     """
     cols = list(columns) if columns else [c for c in current.columns if c in newer.columns]
-    both = current.select(*cols).unionByName(newer.select(*cols))
     values = [c for c in cols if c not in (GUID, EDITED)]
-    single, repeated = single_and_repeated(both.select(GUID, EDITED, *values))
-    return single.unionByName(repeated.groupBy(GUID).agg(F.max(F.struct(EDITED, *values)).alias("_v")).select(
-        GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]]))
+    had = {earlier: F.when(F.col(GUID).isNotNull(), F.col(EDITED))} if earlier else {}
+    both = current.select(GUID, EDITED, *values).withColumns(had).unionByName(
+        newer.select(GUID, EDITED, *values).withColumns({c: F.lit(None).cast("timestamp") for c in had}))
+    single, repeated = single_and_repeated(both)
+    latest = repeated.groupBy(GUID).agg(F.max(F.struct(EDITED, *values)).alias("_v"), *[F.max(c).alias(c) for c in had])
+    return single.unionByName(latest.select(GUID, *[F.col(f"_v.{c}").alias(c) for c in [EDITED, *values]], *had))
+
+
+def merge_counts(earlier: str) -> dict[str, Column]:
+    """Counts over merged rows: records new to the table, and records whose version changed.
+
+    ``earlier`` names the column with the edit time that a record had before (see ``merge_versions``).
+    """
+    return {"inserted": F.count_if(F.col(earlier).isNull()), "updated": F.count_if(F.col(EDITED) > F.col(earlier))}
 
 
-def merge_counts(current: DataFrame, merged: DataFrame) -> DataFrame:
-    """(inserted, updated): records new to the table, and records whose version changed."""
-    cur = current.select(GUID, F.col(EDITED).alias("_old"))
-    joined = merged.select(GUID, EDITED).join(cur, GUID, "left")
-    return joined.agg(F.count(F.when(F.col("_old").isNull(), 1)).cast("bigint").alias("inserted"),
-                      F.count(F.when(F.col("_old").isNotNull() & (F.col(EDITED) > F.col("_old")), 1))
-                      .cast("bigint").alias("updated"))
+def touched_buckets(newer: DataFrame, buckets: int) -> set[int]:
+    """The buckets that ``newer`` has records in."""
+    if buckets == 1:
+        return set() if newer.isEmpty() else {0}
+    return {r[0] for r in newer.select(bucket_of(buckets)).distinct().collect()}
 
 
 def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=None,
@@ -228,13 +238,14 @@ def merge_into(spark: SparkSession, table_path: str, newer: DataFrame, columns=N
     result. A table that doesn't exist yet gets ``buckets`` buckets.
     """
     before = snapshot(spark, table_path)
-    buckets = before.buckets if before else buckets
-    touched = {r[0] for r in newer.select(bucket_of(buckets)).distinct().collect()}
-    current = read_records(spark, table_path, touched) if before else newer.limit(0)
-    kept = {b: v for b, v in before.versions.items() if int(b) not in touched} if before else {}
-    write_records(spark, merge_versions(current, newer, columns), table_path, buckets, kept)
-    counts = merge_counts(current, read_records(spark, table_path, touched)).first()
-    return {"inserted": counts["inserted"], "updated": counts["updated"]}
+    current, kept = newer.limit(0), {}
+    if before:
+        buckets = before.buckets
+        touched = touched_buckets(newer, buckets)
+        current = read_records(spark, table_path, touched)
+        kept = {b: v for b, v in before.versions.items() if int(b) not in touched}
+    merged = merge_versions(current, newer, columns, "_earlier")
+    return write_records(spark, merged, table_path, buckets, kept, merge_counts("_earlier"), ["_earlier"])
 
 
 def merge_export(spark: SparkSession, table_path: str, export: DataFrame) -> dict:

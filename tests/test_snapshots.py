@@ -99,6 +99,40 @@ def test_merges_of_exports_shuffle_little_and_write_few_files(spark, scratch):
     assert len(months) < 2 * obs.select(F.date_trunc("month", "observation_date")).distinct().count()
 
 
+def _read(spark):
+    """Bytes that the session has read from files, without shuffles."""
+    return sum(s.getBytesRead() for s in spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def test_a_merge_reads_its_rows_few_times(spark, scratch):
+    obs, cut = read_table(spark, data_dir("sf0.01"), "observations"), F.lit(dt.datetime(2022, 1, 1))
+    ingest.merge_export(spark, f"{scratch}/clean", obs.where(F.col("last_edited_date") < cut))
+    before = _read(spark)
+    ingest.merge_export(spark, f"{scratch}/clean", obs.where(F.col("last_edited_date") >= cut))
+    read, start = _read(spark) - before, _read(spark)
+    for table in (obs, ingest.read_records(spark, f"{scratch}/clean")):
+        table.write.format("noop").mode("overwrite").save()
+    assert read < 3 * (_read(spark) - start)
+
+
+def test_merge_counts_of_odd_records(spark, scratch):
+    # made-up records: an edit, another value of the same time, one without id, one without time, and a new one twice
+    day = [dt.datetime(2024, 1, n) for n in (1, 2, 3)]
+    old = [("a", day[0], "S1", "1"), ("b", day[0], "S1", "1"), (None, day[0], "S1", "1"), ("c", None, "S1", "1"), ("e", day[1], "S1", "1")]
+    new = [("a", day[1], "S1", "2"), ("a", day[2], "S1", "3"), ("b", day[0], "S1", "2"), (None, day[1], "S1", "2"),
+           ("c", day[0], "S1", "2"), ("d", day[0], "S1", "2"), ("d", day[0], "S1", "2"), ("e", day[0], "S1", "2")]
+    schema = read_table(spark, data_dir("odd"), "observations").select(*COLS).schema
+    old, new = (spark.createDataFrame(rows, schema) for rows in (old, new))
+    for buckets in (1, 8):
+        table = f"{scratch}/{buckets}"
+        assert ingest.merge_into(spark, table, old.limit(0), buckets=buckets) == {"inserted": 0, "updated": 0}
+        assert ingest.merge_into(spark, table, old, buckets=buckets) == {"inserted": 5, "updated": 0}
+        assert ingest.merge_into(spark, table, new) == {"inserted": 3, "updated": 1}
+        assert sorted(map(tuple, ingest.read_records(spark, table).collect()), key=str) == sorted([
+            ("a", day[2], "S1", "3"), ("b", day[0], "S1", "2"), (None, day[1], "S1", "2"), ("c", day[0], "S1", "2"),
+            ("d", day[0], "S1", "2"), ("e", day[1], "S1", "1")], key=str)
+
+
 def test_scorecard_of_all_events_shuffles_no_whole_rows(spark):
     before, rows = _shuffled(spark), read_table(spark, data_dir("sf0.1"), "observations").count()
     queries.all_events_scorecard(spark, data_dir("sf0.1")).collect()
