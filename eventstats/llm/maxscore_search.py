op10_top_k_search: score vectors as exact floats, column by column

Symptom: the search spent nearly all its time in Python, summing scores.
Evidence: 1307 Python CPU seconds per GB of 1483 in all on 51,282 vectors. A profile of one shard puts over nine tenths of that into products of integers, which numpy multiplies slowly, and into picking components out of rows.
Fix: a shard keeps one contiguous column per component, as floats. Where a sum could pass 2^52 the search goes on with integers, so every score stays exact. Bounds and pruning are the same; while many vectors still compete, whole columns are summed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 179 -> 138 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 6122 -> 1574 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 531 -> 123 s, peak JVM execution memory of a task 210 -> 210 MB; with hot keys, at 0.6 GB of input CPU 164 -> 125 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -23,6 +23,7 @@ from eventstats.llm.batches import stored
 SHARD_VECTORS = 8_192
 FIRST_VECTORS = 256
 PROBED_TERMS = 8
+EXACT = 2**52  # floats hold whole numbers up to twice this size, so a rounded bound is safe
 FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -36,38 +37,51 @@ def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 
 class Shard:
-    """The vectors of one shard with the bounds of their terms."""
+    """The vectors of one shard, a column for each term, with the bounds of the terms.
+
+    Columns are floats where these hold every term exactly, since numpy multiplies floats much faster than integers.
+    """
 
     def __init__(self, ids: np.ndarray, terms: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.terms = ids[order], terms[order]
+        self.ids = ids[order]
         self.high, self.low = terms.max(axis=0), terms.min(axis=0)
+        self.size = np.abs(np.stack([self.high, self.low]).astype(float)).max(axis=0)
+        self.columns = np.empty(terms.T.shape, float if self.size.max(initial=0) < EXACT else np.int64)
+        for column, term in zip(self.columns, terms.T):
+            column[:] = term[order]
         self.vectors_of_an_id = int(np.unique(ids, return_counts=True)[1].max())
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k best ids other than the query's own, each with its best vector's score, ties to the smaller id."""
         rows = (k - 1) * self.vectors_of_an_id + 1  # so many vectors have k ids among them
-        width = min(len(query), self.terms.shape[1])  # a component that one side lacks adds nothing
-        query, terms = query[:width], self.terms[:, :width]
+        width = min(len(query), len(self.columns))  # a component that one side lacks adds nothing
+        query, columns = query[:width], self.columns[:width]
         ends = np.stack([query * self.high[:width], query * self.low[:width]])
         high, low = ends.max(axis=0), ends.min(axis=0)
+        if np.abs(query.astype(float)) @ self.size[:width] >= EXACT:
+            columns = columns.astype(np.int64)  # a float could round the score
+        query = query.astype(columns.dtype)
         others = self.ids != query_id
         first = np.flatnonzero(others)[:FIRST_VECTORS]
-        least = np.sort(terms[first] @ query)[-rows] if len(first) >= rows else None
+        least = np.sort(query @ columns[:, first])[-rows] if len(first) >= rows else None
         order = np.argsort(high - low, kind="stable")
         reach = low.sum() + np.cumsum((high - low)[order])
         split = 0 if least is None else int(np.searchsorted(reach, least, "left"))
         essential, rest = order[split:], order[:split][::-1]
-        scores = terms[:, essential] @ query[essential]
+        scores = query[essential] @ columns[essential]
         alive, bound = np.flatnonzero(others), high[rest].sum()
         for at in range(0, len(rest), PROBED_TERMS):
             alive = alive[scores[alive] + bound >= least]
             probed = rest[at:at + PROBED_TERMS]
-            scores[alive] += terms[np.ix_(alive, probed)] @ query[probed]
+            if len(alive) > len(scores) // 4:  # whole columns are quicker than picking many vectors
+                scores += query[probed] @ columns[probed]
+            else:
+                scores[alive] += query[probed] @ columns[np.ix_(probed, alive)]
             bound -= high[probed].sum()
         top = alive[np.lexsort([self.ids[alive], -scores[alive]])[:rows]]
         top = top[np.sort(np.unique(self.ids[top], return_index=True)[1])[:k]]
-        return self.ids[top], scores[top]
+        return self.ids[top], scores[top].astype(np.int64)
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -192,6 +192,21 @@ def test_search_equals_brute_force(spark):
     assert maxscore_search.top_matches(spark, whole.limit(0), whole, 5).count() == 0
 
 
+@pytest.mark.parametrize("size, kind", [(200, float), (2**28, float), (2**53, np.int64)])
+def test_a_shard_multiplies_floats_and_keeps_scores_exact(size, kind):
+    """Scores that a float would round are whole numbers too."""
+    chance = np.random.default_rng(6)
+    ids, terms = chance.permutation(900), chance.integers(-size, size + 1, (900, 20))
+    terms[0] = size
+    shard = maxscore_search.Shard(ids, terms)
+    assert shard.columns.dtype == kind
+    for asked in range(0, 900, 90):
+        query = terms[asked] if size < 2**53 else terms[asked] // 2**48  # scores fit 64 bits
+        want = sorted((-int(s), int(i)) for i, s in zip(ids, terms @ query) if i != ids[asked])[:5]
+        found, scores = shard.best(int(ids[asked]), query, 5)
+        assert [(-s, i) for i, s in zip(found.tolist(), scores.tolist())] == want
+
+
 def test_search_with_repeated_rows_and_ids_of_several_vectors(spark):
     """Every id's best vector counts, and each query still gets k different ids."""
     chance = np.random.default_rng(5)
