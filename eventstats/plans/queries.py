checklist_summary: shuffle the rows of a checklist once instead of twice

Symptom: the query shuffled six times as much as its input of 0.04 GB.
Evidence: the distinct count of species sent every row, with all the checklist's attributes, through one exchange by checklist and species and a second one by checklist: 143 and 89 MB of 268 MB for 2.9 million rows.
Fix: the names of a checklist are gathered as a set, which tasks combine before a single exchange by checklist. A set never holds more names than there are species.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 607 -> 433 s, shuffle 3.47 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 619 -> 302 MB; at 6 GB of input CPU 2294 -> 1530 s, shuffle 22.68 -> 5.75 GB, spill 3.89 -> 3.43 GB, read 2.36 -> 2.36 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 1053 -> 571 MB; with hot keys, at 1 GB of input CPU 540 -> 399 s, shuffle 3.13 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 619 -> 302 MB.

@@ -116,7 +116,9 @@ def checklist_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row per checklist of the whole snapshot with its effort and species count.
 
     A checklist's rows share its attributes; the smallest value is taken so the
-    result is deterministic even where an export disagrees with itself.
+    result is deterministic even where an export disagrees with itself. The names
+    of a checklist, never more than there are species, are gathered as a set, so
+    its rows are shuffled once; a distinct count would shuffle them twice.
     """
     cols = [SEI, "observer_id", "group_identifier", "observation_date", "locality_id", "protocol_type", "duration_minutes", "number_observers",
             "all_species_reported", "category", "common_name"]
@@ -131,7 +133,7 @@ def checklist_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("number_observers").alias("number_observers"),
         F.min("all_species_reported").alias("all_species_reported"),
         F.min("group_id").alias("group_id"),
-        F.count_distinct(F.when(F.col("category").isin("species", "issf"), F.col("common_name")))
+        F.size(F.collect_set(F.when(F.col("category").isin("species", "issf"), F.col("common_name"))))
         .cast("bigint").alias("species"),
     )
 

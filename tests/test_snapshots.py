@@ -139,6 +139,25 @@ def test_scorecard_of_all_events_shuffles_no_whole_rows(spark):
     assert _shuffled(spark) - before < 40 * rows
 
 
+def test_checklist_summary_shuffles_a_row_once(spark):
+    before, rows = _shuffled(spark), read_table(spark, data_dir("sf0.1"), "observations").count()
+    queries.checklist_summary(spark, data_dir("sf0.1")).collect()
+    assert _shuffled(spark) - before < 50 * rows
+
+
+def test_checklist_summary_counts_names_of_odd_rows(spark, scratch):
+    # made-up rows: a repeated name, another category, missing names and categories, and rows without a checklist id
+    names = [("S1", "species", "Crow"), ("S1", "issf", "Crow"), ("S1", "species", "Kite"), ("S1", "spuh", "duck sp."),
+             ("S1", "species", None), ("S2", "spuh", "duck sp."), ("S2", None, "Kite"), (None, "species", "Kite"), (None, "issf", "Crow")]
+    row = {name: None for name in SCHEMAS["observations"].names} | {"last_edited_date": dt.datetime(2024, 1, 1)}
+    made = [row | {"global_unique_identifier": f"G{i}", "sampling_event_identifier": sei, "category": category, "common_name": name}
+            for i, (sei, category, name) in enumerate(names)]
+    spark.createDataFrame(made, SCHEMAS["observations"]).write.parquet(f"{scratch}/observations.parquet")
+    found = queries.checklist_summary(spark, scratch)
+    assert {r[0]: r.species for r in found.collect()} == {"S1": 2, "S2": 0, None: 2}
+    assert found.schema["species"].dataType.simpleString() == "bigint"
+
+
 def test_ids_that_share_a_mark_keep_their_rows(spark, monkeypatch):
     obs = read_table(spark, data_dir("odd"), "observations").select(*COLS)
     want = _rows(clean.latest_versions(obs))
