@@ -53,7 +53,9 @@ def stripped(column: str) -> Column:
 
 def normalise(export: DataFrame) -> DataFrame:
     """Blank text becomes null; breeding codes are trimmed. Nothing else changes."""
-    text = {c: F.when(stripped(c) != "", stripped(c) if c == "breeding_code" else F.col(c)) for c in TEXT_FIELDS}
+    # a text is blank if nothing is left behind its leading white space: cheaper than a trim of both ends
+    text = {c: F.when(F.ltrim(F.col(c), F.lit(WHITE_SPACE)) != "", stripped(c) if c == "breeding_code" else F.col(c))
+            for c in TEXT_FIELDS}
     return export.withColumns(text)
 
 

@@ -199,6 +199,17 @@ def test_a_stopped_write_stays_unseen(spark, scratch, monkeypatch):
     assert _rows(ingest.read_records(spark, table)) == _rows(ingest.merge_versions(obs, obs.limit(0), COLS))
 
 
+def test_only_blank_text_becomes_null(spark):
+    # made-up texts: every kind of white space alone, around and inside text, and spaces that aren't trimmed
+    texts = [None, "", " ", "\t\n\r\x0b\x0c ", " \n a b\t ", "a ", "\u00a0", "\u3000 ", " é"]
+    found = ingest.normalise(spark.createDataFrame([{c: t for c in ingest.TEXT_FIELDS} for t in texts], ", ".join(
+        f"{c} string" for c in ingest.TEXT_FIELDS)))
+    kept = [t if t and t.strip(ingest.WHITE_SPACE) else None for t in texts]
+    for text, row in zip(kept, found.collect(), strict=True):
+        assert row.breeding_code == (text and text.strip(ingest.WHITE_SPACE))
+        assert {row[c] for c in ingest.TEXT_FIELDS if c != "breeding_code"} == {text}
+
+
 def test_quality_report_fails_on_missing_fields(spark):
     # a made-up export row without its checklist id
     obs = read_table(spark, data_dir("odd"), "observations").limit(1).withColumn(
